@@ -90,6 +90,7 @@ def chunked_scan(
     scans: Sequence[Scan],
     descending: bool = False,
     order_key: Column | None = None,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``Scan``, computed per key in ``order``.
 
@@ -98,6 +99,12 @@ def chunked_scan(
     then the reversed order and earlier chunks are the larger ones.
     ``order_key`` (a struct growing along the ascending order) is needed
     by 'last' scans only.
+
+    ``seed`` optionally holds a starting value per key: the key columns
+    plus a column named after each seeded scan. It is joined to the
+    per-(key, chunk) carries, which are small, rather than to the rows,
+    so a hot key is never shuffled whole; keys absent from ``seed`` are
+    dropped.
     """
     keys = list(keys)
     ch = "__chunk"
@@ -112,6 +119,19 @@ def chunked_scan(
         ch,
         *[_window_agg(s.op, F.col(f"__tot_{s.name}"), wc).alias(f"__carry_{s.name}") for s in scans],
     )
+    if seed is not None:
+        seeded = [sc for sc in scans if sc.name in seed.columns]
+        init = seed.select(*keys, *[F.col(sc.name).alias(f"__seed_{sc.name}") for sc in seeded])
+        carries = carries.join(init, keys, "inner").select(
+            *keys,
+            ch,
+            *[
+                _combine(sc.op, F.col(f"__seed_{sc.name}"), F.col(f"__carry_{sc.name}")).alias(f"__carry_{sc.name}")
+                if sc in seeded
+                else F.col(f"__carry_{sc.name}")
+                for sc in scans
+            ],
+        )
     joined = base.join(carries, [*keys, ch], "inner")
     w_incl = Window.partitionBy(*keys, ch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     w_excl = Window.partitionBy(*keys, ch).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -170,7 +190,7 @@ def _guarded_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         keys = pdf["key"].to_numpy()
         deltas = pdf["delta"].to_numpy(dtype=np.int64)
-        opening = pdf["opening"].to_numpy(dtype=np.int64)
+        opening = pdf["opening"].fillna(0).to_numpy(dtype=np.int64)
         n = len(pdf)
         accepted = np.empty(n, dtype=bool)
         after = np.empty(n, dtype=np.int64)
@@ -204,7 +224,8 @@ def guarded_balance(legs: DataFrame) -> DataFrame:
 
     ``legs`` has columns ``key long, ord_a timestamp_ntz, ord_b long,
     ord_c int, delta long, opening long``; (ord_a, ord_b, ord_c) is a
-    total order per key. Rows are hash-partitioned by key and sorted
+    total order per key and ``opening`` is read from each key's first
+    row only. Rows are hash-partitioned by key and sorted
     within partitions, so each key is one sequential pass; memory stays
     bounded by one Arrow batch because the balance is carried across
     batches rather than collecting a key's rows.

@@ -27,6 +27,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) >= 1e9:
+            return float(f"{v:.12g}")
         return round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits) + 0.0
