@@ -58,3 +58,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def append_rows(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Append ``df`` to the stored table at ``path`` and return what is stored there.
+
+    Without a path the table is a fresh location below the shared root.
+    """
+    spark = df.sparkSession
+    target = path or new_location(spark, "tables", table)
+    df.write.mode("append").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
