@@ -107,9 +107,15 @@ def apply_summary(students: DataFrame, summary: DataFrame) -> DataFrame:
     return j.filter(exists | new_row).select(*[pick(c) for c in cols])
 
 
-def decide_changes(students: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every deduplicated change with ``applied`` and, if refused, ``reason``."""
-    summary = summarize_changes(changes).select("student_id", "first_insert")
+def decide_changes(students: DataFrame, changes: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Every deduplicated change with ``applied`` and, if refused, ``reason``.
+
+    ``summary`` defaults to the summary of ``changes`` itself; a stream
+    passes the summary of everything that has arrived so far.
+    """
+    if summary is None:
+        summary = summarize_changes(changes)
+    summary = summary.select("student_id", "first_insert")
     known = students.select("student_id", F.lit(True).alias("__exists"))
     j = changes.join(summary, "student_id", "left").join(known, "student_id", "left")
     exists = F.coalesce(F.col("__exists"), F.lit(False))
