@@ -67,8 +67,8 @@ def parse_date_layouts(text: str | Column) -> Column:
     shape first, then parsed strictly, so 31-02-24 gives NULL.
     """
     t = _c(text)
-    ymd = F.try_to_date(t, F.lit("y-M-d"))
-    dmy = F.try_to_date(t, F.lit("dd-MM-yy"))
+    ymd = F.try_to_date(t, "y-M-d")
+    dmy = F.try_to_date(t, "dd-MM-yy")
     return (
         F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), ymd)
         .when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"), dmy)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tabwright.operators.ordering import head_tail
 from tabwright.sources.tables import read_table
 from tabwright.storage import append_rows, write_version
 
@@ -305,3 +306,26 @@ def class_staging_table(
 
 
 CLASS_STAGING_TABLE_SQL = "SELECT student_id AS id, first_name AS name, marks FROM students WHERE class_no = 6"
+
+
+def change_feed_head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """First and last ``n`` distinct changes in (changed_at, change_id) order.
+
+    Both ends are bounded top-n selections: each task keeps n rows, so
+    nothing but 2n rows per task is shuffled.
+    """
+    feed = _changes(spark, root).select("change_id", "op", "student_id", "changed_at")
+    asc = [F.col("changed_at").asc(), F.col("change_id").asc()]
+    desc = [F.col("changed_at").desc(), F.col("change_id").desc()]
+    both = head_tail(feed, asc, desc, n)
+    return both.select("end", F.col("position").cast("int"), "change_id", "op", "student_id", "changed_at")
+
+
+CHANGE_FEED_HEAD_TAIL_SQL = """
+WITH c AS (SELECT DISTINCT change_id, op, student_id, changed_at FROM student_changes)
+SELECT 'head' AS "end", CAST(ROW_NUMBER() OVER (ORDER BY changed_at, change_id) AS INTEGER) AS position, *
+FROM c QUALIFY position <= 5
+UNION ALL
+SELECT 'tail', CAST(ROW_NUMBER() OVER (ORDER BY changed_at DESC, change_id DESC) AS INTEGER), *
+FROM c QUALIFY ROW_NUMBER() OVER (ORDER BY changed_at DESC, change_id DESC) <= 5
+"""
