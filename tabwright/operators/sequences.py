@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -176,59 +177,118 @@ def record_breaks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
 
 # ---------------------------------------------------------------- guarded balance
 
-GUARDED_SCHEMA = (
-    "key long, ord_a timestamp_ntz, ord_b long, ord_c int, delta long, accepted boolean, balance_after long"
-)
-
-
-def _guarded_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by (key, order); carry the balance across batches."""
-    current_key = None
-    balance = 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["key"].to_numpy()
-        deltas = pdf["delta"].to_numpy(dtype=np.int64)
-        opening = pdf["opening"].fillna(0).to_numpy(dtype=np.int64)
-        n = len(pdf)
-        accepted = np.empty(n, dtype=bool)
-        after = np.empty(n, dtype=np.int64)
-        for i in range(n):
-            k = keys[i]
-            if k != current_key:
-                current_key = k
-                balance = int(opening[i])
-            d = int(deltas[i])
-            if d >= 0 or balance >= -d:
-                balance += d
-                accepted[i] = True
-            else:
-                accepted[i] = False
-            after[i] = balance
-        yield pd.DataFrame(
-            {
-                "key": keys,
-                "ord_a": pdf["ord_a"],
-                "ord_b": pdf["ord_b"],
-                "ord_c": pdf["ord_c"],
-                "delta": deltas,
-                "accepted": accepted,
-                "balance_after": after,
-            }
-        )
-
 
-def guarded_balance(legs: DataFrame) -> DataFrame:
+def _guarded_batches(key: str, delta: str, opening: str, out_cols: list[str]):
+    """Walk rows sorted by (key, order); carry the balance across Arrow batches."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current_key = None
+        balance = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            deltas = pdf[delta].to_numpy(dtype=np.int64)
+            start = pdf[opening].fillna(0).to_numpy(dtype=np.int64)
+            n = len(pdf)
+            accepted = np.empty(n, dtype=bool)
+            after = np.empty(n, dtype=np.int64)
+            for i in range(n):
+                k = keys[i]
+                if k != current_key:
+                    current_key = k
+                    balance = int(start[i])
+                d = int(deltas[i])
+                if d >= 0 or balance >= -d:
+                    balance += d
+                    accepted[i] = True
+                else:
+                    accepted[i] = False
+                after[i] = balance
+            out = pdf[[c for c in out_cols if c in pdf.columns]].copy()
+            out["accepted"] = accepted
+            out["balance_after"] = after
+            yield out
+
+    return run
+
+
+def guarded_balance(
+    legs: DataFrame,
+    key: str = "key",
+    order: Sequence[str] = ("ord_a", "ord_b", "ord_c"),
+    delta: str = "delta",
+    opening: str = "opening",
+) -> DataFrame:
     """Accept a withdrawal only when the running balance covers it.
 
-    ``legs`` has columns ``key long, ord_a timestamp_ntz, ord_b long,
-    ord_c int, delta long, opening long``; (ord_a, ord_b, ord_c) is a
-    total order per key and ``opening`` is read from each key's first
-    row only. Rows are hash-partitioned by key and sorted
-    within partitions, so each key is one sequential pass; memory stays
-    bounded by one Arrow batch because the balance is carried across
-    batches rather than collecting a key's rows.
+    ``legs`` holds ``key``, the ``order`` columns (a total order per key),
+    ``delta`` and ``opening``, which is read from each key's first row
+    only. Rows are hash-partitioned by key and sorted within partitions,
+    so each key is one sequential pass; memory stays bounded by one Arrow
+    batch because the balance is carried across batches rather than
+    collecting a key's rows. Adds ``accepted`` and ``balance_after``.
+    """
+    keep = [c for c in legs.columns if c != opening]
+    out_schema = StructType(
+        [legs.schema[c] for c in keep]
+        + [StructField("accepted", BooleanType()), StructField("balance_after", LongType())]
+    )
+    ordered = legs.repartition(key).sortWithinPartitions(key, *order)
+    return ordered.mapInPandas(_guarded_batches(key, delta, opening, keep), out_schema)
+
+
+def seq_guarded_balance(
+    df: DataFrame,
+    opening: DataFrame,
+    keys: str,
+    order_by: Sequence[str],
+    c: str,
+    chunk: Column | None = None,
+) -> DataFrame:
+    """Per key in ``order_by``: accept a withdrawal (``c < 0``) only if the balance covers it.
+
+    ``opening`` holds ``keys`` and ``opening`` (the starting balance);
+    keys absent from it are dropped. Until a key's first leg that would
+    overdraw, the guarded and the unguarded balances agree, so that
+    prefix comes from a parallel chunked prefix sum. A second chunked scan
+    marks the legs at or after the first overdraw; only those are
+    replayed sequentially per key, from the balance just before it. A key
+    that never overdraws never reaches the sequential pass. Adds
+    ``accepted`` and ``balance_after``.
+    """
+    key = keys
+    ch = chunk if chunk is not None else default_chunk(df, order_by[0])
+    order = [F.col(o).asc() for o in order_by]
+    seed = opening.select(key, F.col("opening").cast("bigint").alias("balance_after"))
+    run = chunked_scan(df, [key], order, ch, [Scan("balance_after", "sum", c, inclusive=True)], seed=seed)
+    run = run.withColumn("balance_after", F.col("balance_after").cast("bigint"))
+    run = run.withColumn("__bad", ((F.col(c) < 0) & (F.col("balance_after") < 0)).cast("int"))
+    marked = chunked_scan(
+        run, [key], order, ch,
+        [Scan("__bad_to_here", "max", "__bad", inclusive=True), Scan("__bad_before", "max", "__bad")],
+    )
+    cols = df.columns
+    head = marked.filter(F.col("__bad_to_here") == 0).select(
+        *cols, F.lit(True).alias("accepted"), "balance_after"
+    )
+    first = F.coalesce(F.col("__bad_before"), F.lit(0)) == 0
+    tail = marked.filter(F.col("__bad_to_here") == 1).select(
+        *cols, F.when(first, F.col("balance_after") - F.col(c)).alias("__opening")
+    )
+    replayed = guarded_balance(tail, key, order_by, c, "__opening")
+    return head.unionByName(replayed)
+
+
+def default_chunk(df: DataFrame, first_order: str) -> Column:
+    """A coarse, order-preserving bucket of the leading order column.
+
+    Hours of a timestamp, days of a date, blocks of 4096 of a number.
     """
-    ordered = legs.repartition("key").sortWithinPartitions("key", "ord_a", "ord_b", "ord_c")
-    return ordered.mapInPandas(_guarded_batches, GUARDED_SCHEMA)
+    t = df.schema[first_order].dataType.typeName()
+    col = F.col(first_order)
+    if t.startswith("timestamp"):
+        return F.date_trunc("hour", col)
+    if t == "date":
+        return col
+    return F.floor(col / F.lit(4096))

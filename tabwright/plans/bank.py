@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.sequences import Scan, chunked_scan, guarded_balance, max_gain, max_run_sum
+from tabwright.operators.sequences import Scan, chunked_scan, max_gain, max_run_sum, seq_guarded_balance
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
 
@@ -141,45 +141,23 @@ FROM ({_EFFECTIVE_LEGS_SQL}) l JOIN accounts a ON a.account_id = l.account_id
 
 
 def guarded_withdrawals(legs: DataFrame, opening: DataFrame) -> DataFrame:
-    """Replay legs per account, declining a withdrawal the balance does not cover.
-
-    Until an account's first leg that would overdraw, the guarded and the
-    unguarded balances agree, so that prefix comes from the parallel
-    running sum. A second chunked scan marks every leg at or after the
-    first overdraw; only those legs are replayed sequentially per
-    account, starting from the balance just before it. Accounts that
-    never overdraw (such as a well-funded clearing account with a large
-    share of all legs) never reach the sequential pass, and no step joins
-    all legs on the account key alone.
+    """Replay legs per known account, declining a withdrawal the balance does not cover.
+
+    ``seq_guarded_balance`` keeps the work parallel up to each account's
+    first overdraw, so accounts that never overdraw (such as a
+    well-funded clearing account with a large share of all legs) never
+    reach the sequential pass, and no step joins all legs on the account
+    key alone.
     """
-    run = running_balance(legs, opening).withColumn(
-        "__bad", ((F.col("delta") < 0) & (F.col("balance_after") < 0)).cast("int")
-    )
-    marked = chunked_scan(
-        run, ["account_id"], _leg_order(), _leg_chunk(),
-        [Scan("__bad_to_here", "max", "__bad", inclusive=True), Scan("__bad_before", "max", "__bad")],
-    )
-    head = marked.filter(F.col("__bad_to_here") == 0).select(
-        "txn_id", "seq", "account_id", "delta", F.lit(True).alias("accepted"), "balance_after"
-    )
-    first = F.coalesce(F.col("__bad_before"), F.lit(0)) == 0
-    replay_in = marked.filter(F.col("__bad_to_here") == 1).select(
-        F.col("account_id").alias("key"),
-        F.col("logged_at").alias("ord_a"),
-        F.col("txn_id").alias("ord_b"),
-        F.col("seq").alias("ord_c"),
-        "delta",
-        F.when(first, F.col("balance_after") - F.col("delta")).alias("opening"),
-    )
-    replayed = guarded_balance(replay_in).select(
-        F.col("ord_b").alias("txn_id"),
-        F.col("ord_c").alias("seq"),
-        F.col("key").alias("account_id"),
+    out = seq_guarded_balance(
+        legs.select("txn_id", "seq", "account_id", "delta", "logged_at"),
+        opening,
+        "account_id",
+        ["logged_at", "txn_id", "seq"],
         "delta",
-        "accepted",
-        "balance_after",
+        chunk=_leg_chunk(),
     )
-    return head.unionByName(replayed)
+    return out.select("txn_id", "seq", "account_id", "delta", "accepted", "balance_after")
 
 
 def account_guarded_withdrawals(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.plans.changes import insert_marks
-from tabwright.sources.tables import read_table
-from tabwright.streaming.epochs import EpochStore, run_to_end, table_stream
+from tabwright.streaming.epochs import EpochStore, table_stream
+from tabwright.streaming.generic import stream_ingest_rules
 
 
 def stored_marks(rows: DataFrame) -> DataFrame:
@@ -32,19 +32,5 @@ def exam_marks_stream_ingest(
     neither loses nor duplicates rows.
     """
     store = EpochStore(spark, out, "exam_marks_ingest")
-    schema = stored_marks(read_table(spark, source_root or root, "exam_marks")).schema
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(stored_marks(batch), "exam_marks", epoch)
-        audit = store.read("exam_marks", epoch, schema).select(
-            "exam_id", "student_id", F.lit("INSERT").alias("action"), F.current_timestamp().alias("arrived_at")
-        )
-        store.write(audit, "audit", epoch)
-        store.commit(epoch)
-
     stream = table_stream(spark, source_root or root, "exam_marks", max_files)
-    run_to_end(stream, handle, checkpoint or store.path("_checkpoint"))
-    last = store.last_epoch()
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return store.read_all("exam_marks", schema).filter(F.col("epoch") <= last).drop("epoch")
+    return stream_ingest_rules(stream, stored_marks, ["exam_id", "student_id"], store, checkpoint)
