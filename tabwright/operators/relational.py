@@ -169,6 +169,20 @@ def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000)
     return left.crossJoin(F.broadcast(right))
 
 
+def join_small(
+    df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000
+) -> DataFrame:
+    """Join to a side expected to be small, such as one row per group.
+
+    The side is counted first and broadcast only when it holds at most
+    ``max_rows`` rows; beyond that the join is a shuffled one, which AQE
+    can still split for skewed keys.
+    """
+    if small.count() <= max_rows:
+        return df.join(F.broadcast(small), on, how)
+    return df.join(small, on, how)
+
+
 def join_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Each row with its group's aggregates (a join to the grouped table)."""
     return df.join(df.groupBy(*keys).agg(*aggs), list(keys), "inner")

@@ -109,8 +109,7 @@ FROM employees GROUP BY 1
 def dept_of_top_salary(spark: SparkSession, root: str) -> DataFrame:
     """Departments of the employees earning the company's highest salary."""
     emp = _emp(spark, root)
-    top = emp.agg(F.max("salary").alias("top"))
-    at_top = emp.crossJoin(F.broadcast(top)).filter(F.col("salary") == F.col("top"))
+    at_top = emp.filter(F.col("salary") == emp.select(F.max("salary")).scalar())
     return at_top.join(_dept(spark, root), "dept_id").select("emp_id", "dept_id", "dept_name")
 
 
@@ -178,12 +177,9 @@ FROM employees ORDER BY salary DESC NULLS LAST, emp_id LIMIT 3
 def salary_above_mean(spark: SparkSession, root: str) -> DataFrame:
     """Employees paid strictly more than the exact company-wide mean."""
     emp = _emp(spark, root)
-    stats = emp.agg(F.sum("salary").alias("total"), F.count("salary").alias("n"))
-    return (
-        emp.crossJoin(F.broadcast(stats))
-        .filter(F.col("salary") * F.col("n") > F.col("total"))
-        .select("emp_id", "emp_name", "salary")
-    )
+    total = emp.select(F.sum("salary")).scalar()
+    n = emp.select(F.count("salary")).scalar()
+    return emp.filter(F.col("salary") * n > total).select("emp_id", "emp_name", "salary")
 
 
 SALARY_ABOVE_MEAN_SQL = """

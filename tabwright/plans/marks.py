@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import full_name
+from tabwright.operators.charts import chart_histogram
 from tabwright.operators.ordering import positions
 from tabwright.operators.sequences import Scan, chunked_scan, max_gain, record_breaks
 from tabwright.sources.tables import read_table
@@ -188,21 +189,7 @@ SELECT CAST(NULL AS INTEGER) AS exam_id, COUNT(marks) AS n, AVG(marks) AS mean,
 
 def marks_histogram(spark: SparkSession, root: str, bins: int = 5) -> DataFrame:
     """Equal-width bins from the lowest to the highest mark; empty bins kept."""
-    m = _marks(spark, root).filter(F.col("marks").isNotNull()).select(F.col("marks").cast("double").alias("v"))
-    span = m.agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
-    span = span.select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    b = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)).cast("int")
-    counts = m.crossJoin(F.broadcast(span)).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(span))
-    return grid.join(counts, "bin", "left").select(
-        "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_lo"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_hi"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-    )
+    return chart_histogram(_marks(spark, root), "marks", bins)
 
 
 MARKS_HISTOGRAM_SQL = """
@@ -311,8 +298,9 @@ FROM (SELECT DISTINCT * FROM exam_marks)
 def marks_above_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mark rows strictly above the mean of all marks, for existing students."""
     m = _marks(spark, root)
-    stats = m.agg(F.sum("marks").alias("total"), F.count("marks").alias("n"))
-    above = m.crossJoin(F.broadcast(stats)).filter(F.col("marks") * F.col("n") > F.col("total"))
+    total = m.select(F.sum("marks")).scalar()
+    n = m.select(F.count("marks")).scalar()
+    above = m.filter(F.col("marks") * n > total)
     students = read_table(spark, root, "students").select("student_id", "first_name", "last_name")
     return above.join(students, "student_id").select("student_id", "first_name", "last_name", "exam_id", "marks")
 

@@ -33,6 +33,7 @@ from tabwright.functions.text import (
     zero_pad_number,
 )
 from tabwright.operators.ordering import positions
+from tabwright.operators.relational import join_cross
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
 
@@ -389,7 +390,7 @@ def invoice_calendar_grid(spark: SparkSession, root: str) -> DataFrame:
     span = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     genres = counts.select("genre").distinct()
-    grid = genres.crossJoin(months)
+    grid = join_cross(genres, months, max_right_rows=100_000)
     return grid.join(counts, ["genre", "month"], "left").select(
         "genre", "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_invoices")
     )
@@ -657,9 +658,9 @@ def genre_revenue_shares(spark: SparkSession, root: str) -> DataFrame:
     )
     mov = _t(spark, root, "movies").select("movie_id", fold_key("type").alias("genre"))
     per_genre = per_movie.join(mov, "movie_id").groupBy("genre").agg(F.sum("rev").cast("decimal(20,2)").alias("revenue"))
-    total = per_genre.agg(F.sum("revenue").alias("total"))
-    share = F.round(F.col("revenue") * F.lit(100) / F.when(F.col("total") != 0, F.col("total")), 1).cast("double")
-    return per_genre.crossJoin(F.broadcast(total)).select("genre", "revenue", share.alias("share"))
+    total = per_genre.select(F.sum("revenue")).scalar()
+    share = F.round(F.col("revenue") * F.lit(100) / F.when(total != 0, total), 1).cast("double")
+    return per_genre.select("genre", "revenue", share.alias("share"))
 
 
 GENRE_REVENUE_SHARES_SQL = f"""

@@ -16,6 +16,7 @@ from tabwright.functions.dates import age_years, weekday_name
 from tabwright.functions.numeric import pass_fail, round_up_near
 from tabwright.functions.text import count_literal, fold_key, full_name, strip_ws
 from tabwright.operators.ordering import positions
+from tabwright.operators.relational import join_cross, join_small
 from tabwright.plans.marks import latest_marks
 from tabwright.sources.tables import read_table
 
@@ -59,10 +60,8 @@ FROM students
 def marks_fill_mean(spark: SparkSession, root: str) -> DataFrame:
     """NULL marks replaced by the mean of all known marks."""
     s = _students(spark, root)
-    mean = s.agg(F.avg("marks").alias("mean"))
-    return s.crossJoin(F.broadcast(mean)).select(
-        "student_id", F.coalesce(F.col("marks").cast("double"), F.col("mean")).alias("marks_filled")
-    )
+    mean = s.select(F.avg("marks")).scalar()
+    return s.select("student_id", F.coalesce(F.col("marks").cast("double"), mean).alias("marks_filled"))
 
 
 MARKS_FILL_MEAN_SQL = """
@@ -79,10 +78,8 @@ def class_fill_mode(spark: SparkSession, root: str) -> DataFrame:
     """NULL class numbers replaced by the most common class (smallest on ties)."""
     s = _students(spark, root)
     counts = s.filter(F.col("class_no").isNotNull()).groupBy("class_no").agg(F.count(F.lit(1)).alias("n"))
-    mode = counts.agg(_mode_struct("n", "class_no").alias("m")).select((-F.col("m.neg")).cast("int").alias("mode"))
-    return s.crossJoin(F.broadcast(mode)).select(
-        "student_id", F.coalesce("class_no", "mode").cast("int").alias("class_filled")
-    )
+    mode = counts.agg(_mode_struct("n", "class_no").alias("m")).select((-F.col("m.neg")).cast("int")).scalar()
+    return s.select("student_id", F.coalesce(F.col("class_no"), mode).cast("int").alias("class_filled"))
 
 
 CLASS_FILL_MODE_SQL = """
@@ -134,7 +131,7 @@ def marks_pivot_split(spark: SparkSession, root: str) -> DataFrame:
     )
     pivots = s.groupBy("class_no").agg(F.min_by("marks", "student_id").alias("pivot"))
     part = F.signum(F.col("marks") - F.col("pivot"))
-    tagged = s.join(F.broadcast(pivots), "class_no").withColumn("__part", part).drop("pivot")
+    tagged = join_small(s, pivots, "class_no").withColumn("__part", part).drop("pivot")
     placed = positions(tagged, [F.col("__part").asc(), F.col("student_id").asc()], partition_by=["class_no"])
     return placed.select("class_no", "student_id", "marks", F.col("position").cast("int"))
 
@@ -151,34 +148,25 @@ FROM s JOIN p ON s.class_no = p.class_no
 def marks_transfer(spark: SparkSession, root: str, src: int | None = None, dst: int | None = None) -> DataFrame:
     """Move five marks from ``src`` to ``dst`` as one unit: both or neither.
 
-    The default pair is the two smallest student ids. The decision is a
-    one-row table joined to every row, so nothing passes the driver.
+    The default pair is the two smallest student ids. The pair and the
+    decision are scalar subqueries, so nothing passes the driver and no
+    row is joined to a decision table.
     """
     s = _students(spark, root)
-    if src is None or dst is None:
-        two = s.select("student_id").orderBy("student_id").limit(2)
-        pair = two.agg(F.min("student_id").alias("src"), F.max("student_id").alias("dst"))
-        if src is not None or dst is not None:
-            pair = pair.select(
-                (F.lit(src) if src is not None else F.col("src")).cast("bigint").alias("src"),
-                (F.lit(dst) if dst is not None else F.col("dst")).cast("bigint").alias("dst"),
-            )
-    else:
-        pair = spark.range(1).select(F.lit(src).cast("bigint").alias("src"), F.lit(dst).cast("bigint").alias("dst"))
-    known = s.filter(F.col("marks").isNotNull()).crossJoin(F.broadcast(pair)).agg(
-        F.count_if(F.col("student_id") == F.col("src")).alias("has_src"),
-        F.count_if(F.col("student_id") == F.col("dst")).alias("has_dst"),
-    )
-    decision = pair.crossJoin(known).select(
-        "src", "dst", ((F.col("has_src") == 1) & (F.col("has_dst") == 1) & (F.col("src") != F.col("dst"))).alias("ok")
-    )
+    two = s.select("student_id").orderBy("student_id").limit(2)
+    src_c = F.lit(src).cast("bigint") if src is not None else two.select(F.min("student_id")).scalar()
+    dst_c = F.lit(dst).cast("bigint") if dst is not None else two.select(F.max("student_id")).scalar()
+    known = s.filter(F.col("marks").isNotNull())
+    has_src = known.filter(F.col("student_id") == src_c).select(F.count(F.lit(1))).scalar()
+    has_dst = known.filter(F.col("student_id") == dst_c).select(F.count(F.lit(1))).scalar()
+    ok = (has_src == 1) & (has_dst == 1) & (src_c != dst_c)
     sid = F.col("student_id")
     moved = (
-        F.when(F.col("ok") & (sid == F.col("src")), F.col("marks") - 5)
-        .when(F.col("ok") & (sid == F.col("dst")), F.col("marks") + 5)
+        F.when(ok & (sid == src_c), F.col("marks") - 5)
+        .when(ok & (sid == dst_c), F.col("marks") + 5)
         .otherwise(F.col("marks"))
     )
-    return s.crossJoin(F.broadcast(decision)).select("student_id", moved.alias("marks"))
+    return s.select("student_id", moved.alias("marks"))
 
 
 MARKS_TRANSFER_SQL = """
@@ -401,7 +389,7 @@ def course_department_grid(spark: SparkSession, root: str) -> DataFrame:
     """
     d = read_table(spark, root, "departments").select("dept_id", "dept_name")
     c = read_table(spark, root, "courses").select("course_id", "course_name", "department_id")
-    return d.crossJoin(F.broadcast(c)).select(
+    return join_cross(d, c, max_right_rows=1_000_000).select(
         "dept_id",
         "course_id",
         "dept_name",
