@@ -391,7 +391,9 @@ def invoice_calendar_grid(spark: SparkSession, root: str) -> DataFrame:
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     genres = counts.select("genre").distinct()
     grid = join_cross(genres, months, max_right_rows=100_000)
-    return grid.join(counts, ["genre", "month"], "left").select(
+    c = counts.select(F.col("genre").alias("__g"), F.col("month").alias("__m"), "n")
+    on = F.col("genre").eqNullSafe(F.col("__g")) & (F.col("month") == F.col("__m"))
+    return grid.join(c, on, "left").select(
         "genre", "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_invoices")
     )
 

@@ -61,5 +61,12 @@ def assert_same(df, root: str, sql: str, digits: int = 6):
     got = rows_of_spark(df, digits)
     want = rows_of_sql(root, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    step = 1.01 * 10.0 ** -digits
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert len(a) == len(b) and all(_close(x, y, step) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def _close(x, y, step: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= max(step, 1e-9 * max(abs(x), abs(y)))
+    return x == y

@@ -24,3 +24,9 @@ def _pairs():
 @pytest.mark.parametrize("job,sql", list(_pairs()))
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql, digits=4)
+
+
+@pytest.mark.parametrize("job,sql", list(_pairs()))
+def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
+    """The same check over the small tables with NULLs, repeated rows and repeated keys."""
+    assert_same(job(spark, odd), odd, sql, digits=4)
