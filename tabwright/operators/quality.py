@@ -3,7 +3,7 @@
 Parquet tables are immutable, so every change returns the table's next
 state as a DataFrame (``tabwright.storage.write_version`` stores it as a
 new version). Checks return the offending rows instead of raising, so a
-whole batch is judged before anything is written. Write rules are
+whole batch is checked before anything is written. Write rules are
 column expressions applied to the rows a statement touches, and audit
 rows are plain projections of those rows.
 """
