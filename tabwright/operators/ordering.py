@@ -6,6 +6,12 @@ rows inside each sorted partition, and adds the row counts of earlier
 partitions, which come from a table with one row per partition (and
 group). The sort order must be total, so callers append a unique
 tie-break column.
+
+The numbered rows are checkpointed once into the shared checkpoint
+folder: partition ids and row ids are not deterministic expressions, so
+both branches that use them (the per-partition counts and the rows
+themselves) must read the same stored numbering rather than recompute
+the whole input, which would also repeat its scan and shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.storage import cut_lineage
+
 _PID = "__pos_pid"
 _MID = "__pos_mid"
 
@@ -39,8 +47,8 @@ def positions(
     keys = list(partition_by)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_as_col(c) for c in order]
     ranged = df.repartitionByRange(*sort_exprs).sortWithinPartitions(*sort_exprs)
-    tagged = ranged.withColumns(
-        {_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()}
+    tagged = cut_lineage(
+        ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
     )
     per_part = tagged.groupBy(_PID, *keys).agg(
         F.count(F.lit(1)).alias("__pos_n"), F.min(_MID).alias("__pos_first")
