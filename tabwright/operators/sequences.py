@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tabwright.storage import cut_lineage
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -254,8 +256,10 @@ def seq_guarded_balance(
     prefix comes from a parallel chunked prefix sum. A second chunked scan
     marks the legs at or after the first overdraw; only those are
     replayed sequentially per key, from the balance just before it. A key
-    that never overdraws never reaches the sequential pass. Adds
-    ``accepted`` and ``balance_after``.
+    that never overdraws never reaches the sequential pass. The marked
+    legs are checkpointed once, so the accepted prefix and the replayed
+    tail read them instead of repeating both scans. Adds ``accepted`` and
+    ``balance_after``.
     """
     key = keys
     ch = chunk if chunk is not None else default_chunk(df, order_by[0])
@@ -264,9 +268,11 @@ def seq_guarded_balance(
     run = chunked_scan(df, [key], order, ch, [Scan("balance_after", "sum", c, inclusive=True)], seed=seed)
     run = run.withColumn("balance_after", F.col("balance_after").cast("bigint"))
     run = run.withColumn("__bad", ((F.col(c) < 0) & (F.col("balance_after") < 0)).cast("int"))
-    marked = chunked_scan(
-        run, [key], order, ch,
-        [Scan("__bad_to_here", "max", "__bad", inclusive=True), Scan("__bad_before", "max", "__bad")],
+    marked = cut_lineage(
+        chunked_scan(
+            run, [key], order, ch,
+            [Scan("__bad_to_here", "max", "__bad", inclusive=True), Scan("__bad_before", "max", "__bad")],
+        )
     )
     cols = df.columns
     head = marked.filter(F.col("__bad_to_here") == 0).select(
