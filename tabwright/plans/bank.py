@@ -390,3 +390,33 @@ SELECT account_id, CAST(ABS(balance) AS BIGINT) AS abs_balance,
        EXP(balance / 1000000.0) AS exp_scaled
 FROM accounts
 """
+
+
+def account_balance_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per known account with legs: replayed end balance against opening plus net change.
+
+    The end balance is the running balance after the account's last leg
+    (a ``max_by`` over the leg order, a partial aggregate); the net change
+    is the plain sum of its effective legs. ``consistent`` is False where
+    the two ways disagree, which would point at a lost or doubled leg.
+    """
+    legs, opening = _legs(spark, root), _opening(spark, root)
+    run = running_balance(legs, opening)
+    end = run.groupBy("account_id").agg(
+        F.max_by("balance_after", F.struct("logged_at", "txn_id", "seq")).alias("end_balance"),
+        F.sum("delta").cast("bigint").alias("net_delta"),
+        F.count(F.lit(1)).alias("n_legs"),
+    )
+    out = end.join(opening, "account_id").select(
+        "account_id", "opening", "net_delta", "end_balance", "n_legs",
+        ((F.col("opening") + F.col("net_delta")) == F.col("end_balance")).alias("consistent"),
+    )
+    return out
+
+
+ACCOUNT_BALANCE_RECONCILE_SQL = f"""
+WITH l AS ({_EFFECTIVE_LEGS_SQL})
+SELECT a.account_id, COALESCE(a.balance, 0) AS opening, CAST(SUM(l.delta) AS BIGINT) AS net_delta,
+       CAST(COALESCE(a.balance, 0) + SUM(l.delta) AS BIGINT) AS end_balance, COUNT(*) AS n_legs, TRUE AS consistent
+FROM l JOIN accounts a ON a.account_id = l.account_id GROUP BY a.account_id, a.balance
+"""

@@ -405,3 +405,29 @@ SELECT student_id, CAST(COUNT(*) FILTER (WHERE marks > pmax) AS INTEGER) AS new_
   WINDOW w AS (PARTITION BY student_id ORDER BY entered_at, exam_id, marks ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 GROUP BY student_id
 """
+
+
+def exam_marks_late_entries(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Mark entries keyed in more than ``days`` days after their exam, per exam and entry month.
+
+    Exams are a small lookup joined to the marks; the report is a partial
+    aggregate per (exam, month), so the large exam is combined map-side.
+    """
+    exams = read_table(spark, root, "exams").filter(F.col("exam_date").isNotNull()).select(
+        "exam_id", "exam_name", "exam_date"
+    )
+    late = _marks(spark, root).join(exams, "exam_id").withColumn(
+        "__days", F.datediff(F.to_date("entered_at"), F.col("exam_date"))
+    ).filter(F.col("__days") > days)
+    return late.groupBy("exam_id", "exam_name", F.trunc(F.to_date("entered_at"), "month").alias("entry_month")).agg(
+        F.count(F.lit(1)).alias("n_late"), F.max("__days").alias("max_days_late")
+    )
+
+
+EXAM_MARKS_LATE_ENTRIES_SQL = """
+SELECT m.exam_id, e.exam_name, CAST(date_trunc('month', m.entered_at) AS DATE) AS entry_month,
+       COUNT(*) AS n_late, MAX(date_diff('day', e.exam_date, CAST(m.entered_at AS DATE))) AS max_days_late
+FROM exam_marks m JOIN exams e ON e.exam_id = m.exam_id
+WHERE e.exam_date IS NOT NULL AND date_diff('day', e.exam_date, CAST(m.entered_at AS DATE)) > 30
+GROUP BY 1, 2, 3
+"""
