@@ -1,12 +1,14 @@
 """The student change feed as a stream: students state, audit and class counts.
 
-Per micro-batch the batch is summarised (earliest INSERT, latest UPDATE
-per student) and merged with the summary stored by the previous batch.
-Min and max do not care about arrival order or copies, so late and
-redelivered rows give the same state as the batch job. The merged
-summary, the students state it implies, the audit rows of changes seen
-for the first time and, if asked, the class counts are stored under the
-batch id and replaced if the batch is retried.
+Whether a change applies depends on its student's earliest INSERT, which
+may arrive later than the change itself. So each micro-batch stores its
+arrivals, and for every student the batch touches it rebuilds, from all
+of that student's stored changes, the summary (earliest INSERT, latest
+UPDATE), the student's current row and the audit rows of its applied
+changes. Those are stored under the batch id and replaced if the batch
+is retried. The current state takes, per student, the rows of the latest
+batch that touched it, so late and redelivered rows give exactly the
+batch job's result, and each batch writes only what it touched.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from tabwright.plans.changes import (
     audit_rows,
     class_counts,
     decide_changes,
-    merge_summaries,
+    dedup_changes,
     summarize_changes,
 )
 from tabwright.sources.tables import read_table
@@ -35,6 +37,19 @@ AUDIT_SCHEMA = StructType(
     ]
 )
 
+_TOUCHED = StructType([StructField("student_id", LongType())])
+
+
+def _latest(store: EpochStore, table: str, schema: StructType, last: int) -> DataFrame:
+    """Rows of ``table`` from the latest batch that touched each student."""
+    touched = store.read_all("touched", _TOUCHED).filter(F.col("epoch") <= last)
+    newest = touched.groupBy("student_id").agg(F.max("epoch").alias("__last")).withColumnRenamed(
+        "student_id", "__sid"
+    )
+    rows = store.read_all(table, schema).filter(F.col("epoch") <= last)
+    cond = (F.col("student_id") == F.col("__sid")) & (F.col("epoch") == F.col("__last"))
+    return rows.join(newest, cond, "left_semi").select(*schema.fieldNames())
+
 
 def _run(
     spark: SparkSession,
@@ -43,39 +58,64 @@ def _run(
     checkpoint: str | None,
     source_root: str | None,
     max_files: int,
-    with_class_summary: bool,
+    with_counts: bool = False,
 ) -> int | None:
     students = read_table(spark, root, "students")
     raw_schema = read_table(spark, source_root or root, "student_changes").schema
-    summary_schema = summarize_changes(spark.createDataFrame([], raw_schema)).schema
-    seen_schema = spark.createDataFrame([], raw_schema).select("change_id").schema
+    counts_schema = class_counts(students).schema
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.dropDuplicates(["change_id"]).persist()
-        prev = store.last_epoch(before=epoch)
-        summary = summarize_changes(batch)
-        if prev is not None:
-            summary = merge_summaries(store.read("summary", prev, summary_schema), summary)
-        store.write(summary, "summary", epoch)
-        summary = store.read("summary", epoch, summary_schema)
-        current = apply_summary(students, summary)
-        store.write(current, "students", epoch)
-        fresh = batch
-        if prev is not None:
-            seen = store.read_all("seen", seen_schema).filter(F.col("epoch") < epoch).select("change_id")
-            fresh = batch.join(seen, "change_id", "left_anti")
-        store.write(audit_rows(decide_changes(students, fresh, summary)), "audit", epoch)
-        store.write(batch.select("change_id"), "seen", epoch)
-        if with_class_summary:
-            store.write(class_counts(store.read("students", epoch, students.schema)), "class_summary", epoch)
+        store.write(dedup_changes(batch), "changes", epoch)
+        store.write(store.read("changes", epoch, raw_schema).select("student_id").distinct(), "touched", epoch)
+        touched = store.read("touched", epoch, _TOUCHED).withColumnRenamed("student_id", "__sid")
+        mine = dedup_changes(
+            store.read_all("changes", raw_schema)
+            .filter(F.col("epoch") <= epoch)
+            .drop("epoch")
+            .join(touched, F.col("student_id") == F.col("__sid"), "left_semi")
+        )
+        summary = summarize_changes(mine)
+        base = students.join(touched, F.col("student_id") == F.col("__sid"), "left_semi")
+        store.write(apply_summary(base, summary), "students", epoch)
+        store.write(audit_rows(decide_changes(students, mine, summary)), "audit", epoch)
+        if with_counts:
+            store.write(_next_counts(epoch), "class_summary", epoch)
         store.commit(epoch)
-        batch.unpersist()
+
+    def _next_counts(epoch: int) -> DataFrame:
+        """Previous batch's counts plus this batch's moves: +1 new class, -1 previous class."""
+        prev = store.last_epoch(before=epoch)
+        touched = store.read("touched", epoch, _TOUCHED)
+        now = store.read("students", epoch, students.schema).select("class_no", F.lit(1).alias("d"))
+        if prev is None:
+            before = students.join(touched, "student_id", "left_semi")
+            prev_counts = class_counts(students)
+        else:
+            seen = store.read_all("touched", _TOUCHED).filter(F.col("epoch") <= prev).select("student_id").distinct()
+            fresh = touched.join(seen, "student_id", "left_anti")
+            before = students.join(fresh, "student_id", "left_semi").unionByName(
+                _latest(store, "students", students.schema, prev).join(touched, "student_id", "left_semi")
+            )
+            prev_counts = store.read("class_summary", prev, counts_schema)
+        moves = now.unionByName(before.select("class_no", F.lit(-1).alias("d")))
+        both = prev_counts.select("class_no", F.col("total").alias("d")).unionByName(moves)
+        return both.groupBy("class_no").agg(F.sum("d").cast("bigint").alias("total")).filter(F.col("total") > 0)
 
     stream = table_stream(spark, source_root or root, "student_changes", max_files)
     run_to_end(stream, handle, checkpoint or store.path("_checkpoint"))
     return store.last_epoch()
 
 
+def current_students(spark: SparkSession, root: str, store: EpochStore, last: int | None) -> DataFrame:
+    """Students as of the latest finished batch: untouched rows plus each touched student's latest row."""
+    students = read_table(spark, root, "students")
+    if last is None:
+        return students
+    touched = store.read_all("touched", _TOUCHED).filter(F.col("epoch") <= last).select("student_id").distinct()
+    untouched = students.join(touched, "student_id", "left_anti")
+    return untouched.unionByName(_latest(store, "students", students.schema, last))
+
+
 def student_changes_stream(
     spark: SparkSession,
     root: str,
@@ -91,19 +131,17 @@ def student_changes_stream(
     last finished batch.
     """
     store = EpochStore(spark, out, "student_changes")
-    last = _run(spark, root, store, checkpoint, source_root, max_files, False)
-    students = read_table(spark, root, "students")
-    if last is None:
-        return students
-    return store.read("students", last, students.schema)
+    last = _run(spark, root, store, checkpoint, source_root, max_files)
+    return current_students(spark, root, store, last)
 
 
 def student_changes_stream_audit(spark: SparkSession, out: str) -> DataFrame:
-    """All audit rows a student feed stream stored below ``out``."""
+    """Audit rows of every applied change, as of the latest finished batch stored below ``out``."""
     store = EpochStore(spark, out, "student_changes")
     last = store.last_epoch()
-    rows = store.read_all("audit", AUDIT_SCHEMA)
-    return rows.filter(F.col("epoch") <= F.lit(last if last is not None else -1)).drop("epoch")
+    if last is None:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+    return _latest(store, "audit", AUDIT_SCHEMA, last)
 
 
 def class_summary_stream(
@@ -114,9 +152,15 @@ def class_summary_stream(
     source_root: str | None = None,
     max_files: int = 1,
 ) -> DataFrame:
-    """Per-class student counts kept current while the change feed streams in."""
+    """Per-class student counts kept current while the change feed streams in.
+
+    Each batch stores the counts after its changes: the previous batch's
+    counts, plus one for each touched student's class now and minus one
+    for its class before the batch.
+    """
     store = EpochStore(spark, out, "class_summary")
-    last = _run(spark, root, store, checkpoint, source_root, max_files, True)
+    last = _run(spark, root, store, checkpoint, source_root, max_files, with_counts=True)
+    students = read_table(spark, root, "students")
     if last is None:
-        return class_counts(read_table(spark, root, "students"))
-    return store.read("class_summary", last, class_counts(read_table(spark, root, "students")).schema)
+        return class_counts(students)
+    return store.read("class_summary", last, class_counts(students).schema)

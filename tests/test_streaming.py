@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.plans import bank, changes
 from tabwright.sources.tables import read_table
 from tabwright.streaming.bank import account_guarded_withdrawals_stream
-from tabwright.streaming.changes import class_summary_stream, student_changes_stream
+from tabwright.streaming.changes import class_summary_stream, student_changes_stream, student_changes_stream_audit
 from tabwright.streaming.marks import exam_marks_stream_ingest
 from tests.oracle import rows_of_spark
 
@@ -78,3 +78,15 @@ def test_marks_ingest_keeps_every_row_once(spark, sf001):
 def test_single_file_table_streams_as_one_batch(spark, sf0001):
     got = exam_marks_stream_ingest(spark, sf0001)
     assert got.count() == read_table(spark, sf0001, "exam_marks").count()
+
+
+def test_student_stream_audit_matches_batch(spark, sf001):
+    source, rest = _stage(spark, sf001, "student_changes", 4)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kwargs = dict(source_root=source, out=f"{out}/out", checkpoint=f"{out}/cp")
+    student_changes_stream(spark, sf001, **kwargs)
+    rest()
+    student_changes_stream(spark, sf001, **kwargs)
+    got = student_changes_stream_audit(spark, f"{out}/out")
+    want = changes.students_audit_trail(spark, sf001)
+    assert rows_of_spark(got) == rows_of_spark(want)
