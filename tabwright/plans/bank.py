@@ -25,8 +25,15 @@ LOG_OPS = ("UPDATE", "SAVEPOINT", "ROLLBACK_TO", "COMMIT", "ROLLBACK")
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
-    """One row per ``(txn_id, seq)``; copies are identical, so any one is kept."""
-    return log.dropDuplicates(["txn_id", "seq"])
+    """One row per ``(txn_id, seq)``.
+
+    Rows sharing ``(txn_id, seq)`` are identical copies, so removing
+    repeated whole rows keeps exactly one per statement. Grouping on the
+    whole row needs no aggregate buffer, so it runs as a hash aggregate
+    combined map-side, where keeping "any one" of the other columns would
+    force a sort-based aggregate.
+    """
+    return log.distinct()
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:

@@ -34,8 +34,12 @@ _IMAGE = ("first_name", "last_name", "class_no", "marks")
 
 
 def dedup_changes(changes: DataFrame) -> DataFrame:
-    """Each change_id once; rows with equal change_id are copies."""
-    return changes.dropDuplicates(["change_id"])
+    """Each change_id once.
+
+    Rows with equal change_id are identical copies, so removing repeated
+    whole rows keeps one per change as a buffer-free hash aggregate.
+    """
+    return changes.distinct()
 
 
 def insert_marks(m: Column) -> Column:
