@@ -137,3 +137,51 @@ def test_rental_seed_results(spark, seed):
     assert sorted(r.name for r in rental.renter_name_patterns(spark, seed, pattern="_a%").collect()) == ["Pankaj", "Raj", "Sandy"]
     dates = {r.inv_no: r.formatted for r in rental.invoice_date_render(spark, seed).collect()}
     assert dates[1] == "15-07-23"
+
+
+# School: (student_id, first_name, last_name, dob, admission_date, department_id, department_name).
+STUDENTS = [
+    (1, "Alice", "Johnson", "2000-05-12", "2023-01-15", 1, None),
+    (2, "Bob", "Smith", "1999-07-22", "2022-12-10", 2, "Electronics"),
+    (3, "Charlie", "Davis", "2001-02-03", "2023-03-20", 1, None),
+]
+COURSES = [(101, "Database Systems", 1, 4), (102, "Circuit Analysis", 2, 3), (103, "Thermodynamics", 3, 4)]
+EXAMS = [(1, "Midterm Exam", "2023-05-15", 101), (2, "Final Exam", "2023-06-10", 102), (3, "Final Exam", "2023-06-20", 103)]
+EXAM_MARKS = [(1, 1, 85), (2, 2, 78), (3, 3, 88)]
+
+
+@pytest.fixture(scope="module")
+def school_seed(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(
+        [(i, f, l, f"{f.lower()}@mail.test", _d(b), _d(a), d, n, None, None) for i, f, l, b, a, d, n in STUDENTS],
+        "student_id bigint, first_name string, last_name string, email string, dob date, admission_date date, "
+        "department_id int, department_name string, class_no int, marks int",
+    ).write.parquet(f"{root}/students.parquet")
+    spark.createDataFrame(COURSES, "course_id int, course_name string, department_id int, credits int").write.parquet(
+        f"{root}/courses.parquet"
+    )
+    spark.createDataFrame(
+        [(i, n, _d(d), c) for i, n, d, c in EXAMS], "exam_id int, exam_name string, exam_date date, course_id int"
+    ).write.parquet(f"{root}/exams.parquet")
+    spark.createDataFrame(
+        [(e, s, m, dt.datetime(2023, 7, 1, 9, 0)) for e, s, m in EXAM_MARKS],
+        "exam_id int, student_id bigint, marks int, entered_at timestamp_ntz",
+    ).write.parquet(f"{root}/exam_marks.parquet")
+    return root
+
+
+def test_school_seed_results(spark, school_seed):
+    from tabwright.plans import marks, school
+
+    by_name = {r.department_name: r.n_students for r in school.students_by_department_name(spark, school_seed).collect()}
+    assert by_name[None] == 2 and sum(by_name.values()) == 3
+    above = sorted((r.first_name, r.marks) for r in marks.marks_above_mean(spark, school_seed).collect())
+    assert above == [("Alice", 85), ("Charlie", 88)]
+    days = {r.exam_id: r.day_of_week for r in school.exam_weekdays(spark, school_seed).collect()}
+    assert days == {1: "Monday", 2: "Saturday", 3: "Tuesday"}
+    top = sorted((r.rank, r.name) for r in marks.exam_rank_top(spark, school_seed).collect())
+    assert top == [(1, "Charlie Davis"), (2, "Alice Johnson")]
+    bonus = {r.exam_id: r.marks for r in marks.marks_bonus(spark, school_seed).collect()}
+    assert bonus == {1: 90, 2: 78, 3: 88}
+    assert school.students_without_marks(spark, school_seed).count() == 0
