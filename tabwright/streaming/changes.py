@@ -5,7 +5,8 @@ may arrive later than the change itself. So each micro-batch stores its
 arrivals, and for every student the batch touches it rebuilds, from all
 of that student's stored changes, the summary (earliest INSERT, latest
 UPDATE), the student's current row and the audit rows of its applied
-changes. Those are stored under the batch id and replaced if the batch
+changes. Arrivals are stored in buckets of student ids, so a batch reads
+only the buckets its students fall in. Those are stored under the batch id and replaced if the batch
 is retried. The current state takes, per student, the rows of the latest
 batch that touched it, so late and redelivered rows give exactly the
 batch job's result, and each batch writes only what it touched.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tabwright.plans.changes import (
     apply_summary,
@@ -39,6 +40,14 @@ AUDIT_SCHEMA = StructType(
 
 _TOUCHED = StructType([StructField("student_id", LongType())])
 
+# Stored arrivals are split into this many buckets of student ids, so a
+# batch reads only the buckets of the students it touches.
+BUCKETS = 64
+
+
+def _bucket(col: str = "student_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
 
 def _latest(store: EpochStore, table: str, schema: StructType, last: int) -> DataFrame:
     """Rows of ``table`` from the latest batch that touched each student."""
@@ -64,15 +73,19 @@ def _run(
     raw_schema = read_table(spark, source_root or root, "student_changes").schema
     counts_schema = class_counts(students).schema
 
+    stored_schema = StructType(list(raw_schema.fields) + [StructField("bucket", IntegerType())])
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(dedup_changes(batch), "changes", epoch)
-        store.write(store.read("changes", epoch, raw_schema).select("student_id").distinct(), "touched", epoch)
+        store.write(dedup_changes(batch).withColumn("bucket", _bucket()), "changes", epoch, ["bucket"])
+        arrived = store.read_all("changes", stored_schema).filter(F.col("epoch") == epoch)
+        store.write(arrived.select("student_id").distinct(), "touched", epoch)
         touched = store.read("touched", epoch, _TOUCHED).withColumnRenamed("student_id", "__sid")
+        buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        history = store.read_all("changes", stored_schema).filter(
+            (F.col("epoch") <= epoch) & F.col("bucket").isin(buckets)
+        )
         mine = dedup_changes(
-            store.read_all("changes", raw_schema)
-            .filter(F.col("epoch") <= epoch)
-            .drop("epoch")
-            .join(touched, F.col("student_id") == F.col("__sid"), "left_semi")
+            history.drop("epoch", "bucket").join(touched, F.col("student_id") == F.col("__sid"), "left_semi")
         )
         summary = summarize_changes(mine)
         base = students.join(touched, F.col("student_id") == F.col("__sid"), "left_semi")

@@ -41,9 +41,12 @@ class EpochStore:
         base = f"{self.out}/{table}"
         return base if epoch is None else f"{base}/epoch={epoch}"
 
-    def write(self, df: DataFrame, table: str, epoch: int) -> None:
+    def write(self, df: DataFrame, table: str, epoch: int, partition_by: list[str] | None = None) -> None:
         """Write ``df`` as batch ``epoch`` of ``table``, replacing any earlier attempt."""
-        df.write.mode("overwrite").parquet(self.path(table, epoch))
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(self.path(table, epoch))
 
     def read(self, table: str, epoch: int, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table, epoch))
