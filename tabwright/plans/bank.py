@@ -91,7 +91,13 @@ def _leg_order() -> list[Column]:
 
 
 def _leg_chunk() -> Column:
-    return F.date_trunc("hour", "logged_at")
+    """Minute of the leg: a chunk of one account's sequence.
+
+    Minutes bound both levels of the scans whatever the data volume: the
+    carry across chunks has at most one row per minute of the log's span,
+    and one chunk holds only one minute of a hot account's legs.
+    """
+    return F.date_trunc("minute", "logged_at")
 
 
 def account_changelog_net(spark: SparkSession, root: str) -> DataFrame:
@@ -120,10 +126,10 @@ SELECT account_id, CAST(SUM(delta) AS BIGINT) AS net_delta FROM ({_EFFECTIVE_LEG
 def running_balance(legs: DataFrame, opening: DataFrame) -> DataFrame:
     """Unguarded balance after each leg of a known account.
 
-    A chunked prefix sum: per (account, hour) totals are combined
-    map-side, carried across hours from the opening balance, then
-    finished inside each hour. The opening balance and the known-account
-    filter meet the per-hour totals, not the legs.
+    A chunked prefix sum: per (account, minute) totals are combined
+    map-side, carried across minutes from the opening balance, then
+    finished inside each minute. The opening balance and the known-account
+    filter meet the per-minute totals, not the legs.
     """
     seed = opening.select("account_id", F.col("opening").alias("balance_after"))
     return chunked_scan(
