@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.dates import age_years, weekday_name
 from tabwright.functions.numeric import pass_fail, round_up_near
-from tabwright.functions.text import count_literal, fold_key, full_name, strip_ws
+from tabwright.functions.text import count_literal, fold_key, full_name
 from tabwright.operators.ordering import positions
 from tabwright.operators.relational import join_cross, join_small
 from tabwright.plans.marks import latest_marks
