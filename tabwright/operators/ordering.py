@@ -79,15 +79,25 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "pos
 
 def head_tail(
     df: DataFrame,
-    asc: Sequence[Column],
-    desc: Sequence[Column],
-    n: int,
+    order_by: Sequence[str],
+    n: int = 5,
+    end: str = "both",
+    ascending: bool | Sequence[bool] = True,
 ) -> DataFrame:
-    """First ``n`` rows (``end='head'``) and last ``n`` rows (``end='tail'``).
+    """First ``n`` rows (``end='head'``), last ``n`` rows (``'tail'``) or both.
 
-    ``asc`` and ``desc`` are the same total order in both directions.
-    Both ends are bounded top-k selections; nothing is collected.
+    ``order_by`` must be a total order. Each end is a bounded top-n
+    selection, numbered from 1 at that end; nothing is collected.
     """
-    head = top_k(df, asc, n).withColumn("end", F.lit("head"))
-    tail = top_k(df, desc, n).withColumn("end", F.lit("tail"))
-    return head.unionByName(tail)
+    asc = [ascending] * len(order_by) if isinstance(ascending, bool) else list(ascending)
+    up = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in zip(order_by, asc)]
+    down = [F.col(c).desc_nulls_last() if a else F.col(c).asc_nulls_first() for c, a in zip(order_by, asc)]
+    parts = []
+    if end in ("head", "both"):
+        parts.append(top_k(df, up, n).withColumn("end", F.lit("head")))
+    if end in ("tail", "both"):
+        parts.append(top_k(df, down, n).withColumn("end", F.lit("tail")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -151,8 +151,10 @@ def check_unique(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
 
 
-def check_columns(df: DataFrame, key: Sequence[str], spec: Mapping[str, Mapping[str, object]]) -> DataFrame:
-    """``(key..., rule)`` for every column rule a row breaks.
+def check_columns(
+    df: DataFrame, spec: Mapping[str, Mapping[str, object]], key: Sequence[str] | None = None
+) -> DataFrame:
+    """``(key..., rule)`` for every column rule a row breaks (the whole row when no ``key``).
 
     ``spec`` maps a column to rules: ``not_null`` (True), ``max_length``
     (characters), ``precision`` (``(p, s)``: the value must fit
@@ -174,7 +176,8 @@ def check_columns(df: DataFrame, key: Sequence[str], spec: Mapping[str, Mapping[
         if "max" in r:
             rules.append((f"{c}_max", col > F.lit(r["max"])))
     broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(n)) for n, cond in rules]))
-    return df.select(*key, F.explode(broken).alias("rule"))
+    keep = list(key) if key is not None else df.columns
+    return df.select(*keep, F.explode(broken).alias("rule"))
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: str | Sequence[str], parent_on: Sequence[str] | None = None) -> DataFrame:

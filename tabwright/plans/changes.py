@@ -319,9 +319,7 @@ def change_feed_head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFra
     nothing but 2n rows per task is shuffled.
     """
     feed = _changes(spark, root).select("change_id", "op", "student_id", "changed_at")
-    asc = [F.col("changed_at").asc(), F.col("change_id").asc()]
-    desc = [F.col("changed_at").desc(), F.col("change_id").desc()]
-    both = head_tail(feed, asc, desc, n)
+    both = head_tail(feed, ["changed_at", "change_id"], n)
     return both.select("end", F.col("position").cast("int"), "change_id", "op", "student_id", "changed_at")
 
 

@@ -114,7 +114,7 @@ def test_checks(df, spark):
     pk = quality.check_primary_key(df, ["id"]).collect()
     assert [(r.id, r.rows) for r in pk] == [(5, 2)]
     assert _set(quality.check_unique(df, ["g"]), "g") == [("a",), ("b",)]
-    broken = quality.check_columns(df, ["id"], {"g": {"not_null": True}, "v": {"min": 0, "precision": (2, 0)}})
+    broken = quality.check_columns(df, {"g": {"not_null": True}, "v": {"min": 0, "precision": (2, 0)}}, key=["id"])
     assert _set(broken, "id", "rule") == [(4, "g_not_null"), (6, "v_min")]
     parent = spark.createDataFrame([("a",), ("b",)], "g string")
     assert _set(quality.check_foreign_key(df, parent, "g"), "id") == [(6,)]
