@@ -431,3 +431,25 @@ FROM exam_marks m JOIN exams e ON e.exam_id = m.exam_id
 WHERE e.exam_date IS NOT NULL AND date_diff('day', e.exam_date, CAST(m.entered_at AS DATE)) > 30
 GROUP BY 1, 2, 3
 """
+
+
+def marks_clean_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Clean, then chart: exact repeats dropped, missing marks filled with the mean, equal-width bins.
+
+    Built from the cleaning and chart operators: ``dedup_rows``,
+    ``fill_mean`` (a scalar subquery, not a join) and ``chart_histogram``.
+    """
+    from tabwright.operators.cleaning import dedup_rows, fill_mean
+
+    cleaned = fill_mean(dedup_rows(_marks(spark, root)), "marks")
+    return chart_histogram(cleaned, "marks", bins)
+
+
+MARKS_CLEAN_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM exam_marks),
+f AS (SELECT CAST(COALESCE(marks, CAST(TRUNC((SELECT AVG(marks) FROM d)) AS INTEGER)) AS DOUBLE) AS v FROM d),
+s AS (SELECT MIN(v) AS lo, MAX(v) AS hi, (MAX(v) - MIN(v)) / 10.0 AS w FROM f),
+c AS (SELECT CAST(LEAST(FLOOR((v - lo) / w) + 1, 10) AS INTEGER) AS bin, COUNT(*) AS n FROM f, s GROUP BY 1)
+SELECT g.bin, lo + (g.bin - 1) * w AS bin_lo, lo + g.bin * w AS bin_hi, COALESCE(c.n, 0) AS n
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11)) g CROSS JOIN s LEFT JOIN c ON c.bin = g.bin
+"""
