@@ -19,8 +19,9 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1)
     """The raw table ``name`` below ``root`` as a file stream.
 
     A table stored as a folder streams its files as they arrive; a table
-    stored as one file streams that file from its folder. ``max_files``
-    bounds the files per micro-batch.
+    stored as one local file streams that file from its folder. Paths on a
+    remote store are read as folders of files, the layout Spark writes.
+    ``max_files`` bounds the files per micro-batch.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
