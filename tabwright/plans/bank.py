@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.relational import join_small
 from tabwright.operators.sequences import Scan, chunked_scan, max_gain, max_run_sum, seq_guarded_balance
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
@@ -240,10 +241,17 @@ def transfers_apply(log: DataFrame, accounts: DataFrame) -> tuple[DataFrame, Dat
     A transaction is rejected whole when any effective leg names an
     unknown account. Returns ``(next_accounts, rejected)`` where
     ``rejected`` has one row per (txn_id, unknown account_id).
+
+    Accounts are checked once each (the distinct accounts the legs name
+    against ``accounts``), and the unknown ones go back to the legs as a
+    size-checked broadcast, so the legs of a hot account are never
+    shuffled together.
     """
     legs = effective_legs(log)
     known = accounts.select("account_id")
-    rejected = legs.join(known, "account_id", "left_anti").select("txn_id", "account_id").distinct()
+    named = legs.select("account_id").distinct()
+    unknown = named.join(known, "account_id", "left_anti")
+    rejected = join_small(legs, unknown, "account_id", "left_semi").select("txn_id", "account_id").distinct()
     applied = legs.join(rejected.select("txn_id").distinct(), "txn_id", "left_anti")
     per_account = applied.groupBy("account_id").agg(F.sum("delta").alias("__applied"))
     nxt = accounts.join(per_account, "account_id", "left").select(
@@ -303,11 +311,19 @@ TXN_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM txn_log"
 
 
 def log_violations(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``(txn_id, seq, rule)`` for every rule a deduplicated log row breaks."""
+    """``(txn_id, seq, rule)`` for every rule a deduplicated log row breaks.
+
+    Each named account is checked against ``accounts`` once; only the
+    unknown ones meet the log rows, as a size-checked broadcast, so a hot
+    account's rows are not shuffled together.
+    """
     op = F.col("op")
     upd = op == "UPDATE"
-    known = accounts.select(F.col("account_id").alias("__known")).distinct()
-    rows = log.join(known, F.col("account_id") == F.col("__known"), "left")
+    named = log.filter(upd & F.col("account_id").isNotNull()).select("account_id").distinct()
+    unknown = named.join(accounts.select("account_id"), "account_id", "left_anti").select(
+        F.col("account_id").alias("__unknown")
+    )
+    rows = join_small(log, unknown, F.col("account_id") == F.col("__unknown"), "left")
     ends = transaction_ends(log).filter(F.col("has_commit") & F.col("has_rollback")).select(
         "txn_id", F.lit(True).alias("__both")
     )
@@ -324,7 +340,7 @@ def log_violations(log: DataFrame, accounts: DataFrame) -> DataFrame:
     rows = rows.join(has_sp, ["txn_id", "seq"], "left")
     checks = [
         ("null_delta", upd & (F.col("delta").isNull() | F.col("account_id").isNull())),
-        ("unknown_account", upd & F.col("account_id").isNotNull() & F.col("__known").isNull()),
+        ("unknown_account", upd & F.col("__unknown").isNotNull()),
         ("unknown_op", ~op.isin(*LOG_OPS)),
         ("missing_savepoint", (op == "ROLLBACK_TO") & F.col("__has_sp").isNull()),
         ("both_ends", F.coalesce(F.col("__both"), F.lit(False))),
