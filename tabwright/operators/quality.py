@@ -15,6 +15,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.operators.relational import join_small
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -181,11 +183,19 @@ def check_columns(
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: str | Sequence[str], parent_on: Sequence[str] | None = None) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent row."""
+    """Child rows whose non-NULL reference matches no parent row.
+
+    Each distinct reference is checked against the parent once; only the
+    missing ones meet the child rows again, broadcast when a count shows
+    they are few, so a key referenced by very many rows is never
+    shuffled together.
+    """
     on = [on] if isinstance(on, str) else list(on)
     parent_on = list(parent_on or on)
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_on, on)]).distinct()
-    return child.dropna(subset=on).join(keys, on, "left_anti")
+    rows = child.dropna(subset=on)
+    missing = rows.select(*on).distinct().join(keys, on, "left_anti")
+    return join_small(rows, missing, on, "left_semi")
 
 
 # ------------------------------------------------------------------ write rules

@@ -16,6 +16,7 @@ from tabwright.functions.dates import year_range
 from tabwright.functions.numeric import share_percent
 from tabwright.functions.text import fold_key
 from tabwright.operators.ordering import top_k
+from tabwright.operators.quality import check_foreign_key
 from tabwright.sources.tables import read_table
 
 
@@ -265,16 +266,11 @@ ANNUAL_PAY_SQL = "SELECT emp_id, emp_name, salary * 12 AS annual_salary FROM emp
 def employee_manager_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Employees pointing at a manager or department that does not exist."""
     emp = _emp(spark, root)
-    managers = emp.select(F.col("emp_id").alias("manager_id"))
-    bad_mgr = (
-        emp.filter(F.col("manager_id").isNotNull())
-        .join(managers, "manager_id", "left_anti")
-        .select("emp_id", F.lit("manager").alias("reference"), F.col("manager_id").alias("missing_id"))
+    bad_mgr = check_foreign_key(emp, emp, "manager_id", ["emp_id"]).select(
+        "emp_id", F.lit("manager").alias("reference"), F.col("manager_id").alias("missing_id")
     )
-    bad_dept = (
-        emp.filter(F.col("dept_id").isNotNull())
-        .join(_dept(spark, root).select("dept_id"), "dept_id", "left_anti")
-        .select("emp_id", F.lit("department").alias("reference"), F.col("dept_id").cast("bigint").alias("missing_id"))
+    bad_dept = check_foreign_key(emp, _dept(spark, root), "dept_id").select(
+        "emp_id", F.lit("department").alias("reference"), F.col("dept_id").cast("bigint").alias("missing_id")
     )
     return bad_mgr.unionByName(bad_dept)
 

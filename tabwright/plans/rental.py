@@ -33,6 +33,7 @@ from tabwright.functions.text import (
     zero_pad_number,
 )
 from tabwright.operators.ordering import positions
+from tabwright.operators.quality import check_foreign_key
 from tabwright.operators.relational import join_cross
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
@@ -355,15 +356,11 @@ FROM invoices i JOIN movies m ON i.issue_date = m.issue_date
 def invoice_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Invoices pointing at a renter or movie that does not exist."""
     inv = _t(spark, root, "invoices")
-    bad_r = (
-        inv.filter(F.col("renter_id").isNotNull())
-        .join(_t(spark, root, "renters").select("renter_id"), "renter_id", "left_anti")
-        .select("inv_no", F.lit("renter").alias("reference"), F.col("renter_id").alias("missing_id"))
+    bad_r = check_foreign_key(inv, _t(spark, root, "renters"), "renter_id").select(
+        "inv_no", F.lit("renter").alias("reference"), F.col("renter_id").alias("missing_id")
     )
-    bad_m = (
-        inv.filter(F.col("movie_id").isNotNull())
-        .join(_t(spark, root, "movies").select("movie_id"), "movie_id", "left_anti")
-        .select("inv_no", F.lit("movie").alias("reference"), F.col("movie_id").cast("bigint").alias("missing_id"))
+    bad_m = check_foreign_key(inv, _t(spark, root, "movies"), "movie_id").select(
+        "inv_no", F.lit("movie").alias("reference"), F.col("movie_id").cast("bigint").alias("missing_id")
     )
     return bad_r.unionByName(bad_m)
 
