@@ -160,8 +160,12 @@ SELECT renter_id, name, address FROM renters WHERE lower(address) IN ('delta hei
 
 
 def renters_never_rented(spark: SparkSession, root: str) -> DataFrame:
-    """Renters with no invoice at all (an anti join, not an outer join)."""
-    inv = _t(spark, root, "invoices").select("renter_id").filter(F.col("renter_id").isNotNull())
+    """Renters with no invoice at all (an anti join, not an outer join).
+
+    The invoices side is reduced to distinct renter ids first (a partial
+    aggregate), so a renter with very many invoices is one row.
+    """
+    inv = _t(spark, root, "invoices").select("renter_id").filter(F.col("renter_id").isNotNull()).distinct()
     return _t(spark, root, "renters").join(inv, "renter_id", "left_anti").select("renter_id", "name")
 
 

@@ -266,8 +266,8 @@ def students_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed
 
 
 def students_without_marks(spark: SparkSession, root: str) -> DataFrame:
-    """Students with no exam mark entry at all."""
-    marks = read_table(spark, root, "exam_marks").select("student_id")
+    """Students with no exam mark entry at all; the marks side is reduced to distinct ids first."""
+    marks = read_table(spark, root, "exam_marks").select("student_id").distinct()
     return _students(spark, root).join(marks, "student_id", "left_anti").select(
         "student_id", full_name("first_name", "last_name").alias("student_name")
     )
