@@ -4,7 +4,9 @@ Whether a leg counts depends on rows of its transaction that may arrive
 later (the COMMIT, a ROLLBACK, a ROLLBACK_TO), and a late leg changes
 every later decision of its account. So each micro-batch stores its
 arrivals, works out which accounts the batch's transactions touch, and
-re-decides only those accounts from the stored log. Decisions and the
+re-decides only those accounts from the stored log, working out the
+effective legs only of the transactions that involve them (a leg's effect
+depends on its own transaction's rows alone). Decisions and the
 set of touched accounts are stored per batch; the current result takes,
 for each account, the rows of the latest batch that touched it.
 """
@@ -64,7 +66,13 @@ def account_guarded_withdrawals_stream(
         )
         store.write(touched, "touched", epoch)
         touched = store.read("touched", epoch, _TOUCHED)
-        legs = effective_legs(log).join(touched, "account_id", "left_semi")
+        relevant = (
+            log.filter(F.col("op") == "UPDATE")
+            .join(touched, "account_id", "left_semi")
+            .select("txn_id")
+            .distinct()
+        )
+        legs = effective_legs(log.join(relevant, "txn_id", "left_semi")).join(touched, "account_id", "left_semi")
         store.write(guarded_withdrawals(legs, opening), "decided", epoch)
         store.commit(epoch)
 
