@@ -3,28 +3,32 @@
 Jobs that change a table never overwrite what they read: they write the
 next state as a new version directory and read it back. The root for
 those directories is the cluster's shared checkpoint folder, taken from
-the session (``spark.checkpoint.dir``). Only when the session names no
-folder at all (a local session, as in tests) is a private one created.
+the session (``spark.checkpoint.dir``). Only a session on one machine
+(``local[...]``, as in tests) may leave it unset; it then gets a private one.
 """
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH: list[tuple[SparkSession, str]] = []
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder; a private one on a local session that names none."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tabwright-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -69,3 +73,25 @@ def append_rows(df: DataFrame, table: str, path: str | None = None) -> DataFrame
     target = path or new_location(spark, "tables", table)
     df.write.mode("append").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once, below the shared folder, and read it back.
+
+    Later steps read the stored rows instead of working them out again,
+    survive lost executors, and let the planner see the real size. The
+    folder is removed when the Python process that made it ends.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, "scratch", name)
+    _SCRATCH.append((spark, path))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def _remove_scratch() -> None:
+    for spark, path in _SCRATCH:
+        with contextlib.suppress(Exception):  # the session may be gone already
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

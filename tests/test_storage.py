@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabwright.storage import append_rows, new_location, shared_root, write_version
+from tabwright.storage import append_rows, new_location, shared_root, store, write_version
 
 
 def test_locations_follow_the_session_setting(spark):
@@ -33,3 +33,10 @@ def test_a_used_location_is_refused(spark):
     spark.range(1).write.parquet(path)
     with pytest.raises(Exception):
         spark.range(1).write.mode("errorifexists").parquet(path)
+
+
+def test_stored_rows_are_read_back_with_their_schema(spark):
+    df = spark.createDataFrame([(1, None), (None, "a")], "n long, s string")
+    back = store(df, "store_test")
+    assert back.schema == df.schema and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert all("/scratch/store_test/" in f for f in back.inputFiles())
