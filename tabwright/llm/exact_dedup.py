@@ -68,7 +68,8 @@ def copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
     )
     alone, maybe = split_repeats(digests, words)
     rows = maybe.groupBy(_SHA, "id").agg(F.count(F.lit(1)).alias("n"))
-    groups = rows.groupBy(_SHA).agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
+    # Stored, so that the join below deals out both sides anew and a large group can be split among tasks.
+    groups = store(rows.groupBy(_SHA).agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size")), "copy_groups")
     decided = (
         rows.join(groups, _SHA)
         .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), "n")))

@@ -5,10 +5,12 @@ Every job is ``job(spark, root)`` over a folder of parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm import exact_dedup, mixing, sharding
+from tabwright.llm import exact_dedup, mixing, packing, sharding
 from tabwright.sources.tables import read_table
 from tabwright.storage import store
 
@@ -53,3 +55,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens go in sequences of 2048.
+
+    The vocabulary file lies in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read_table(spark, root, "documents"), vocabulary)
+    return packing.pack(store(pieces, "token_pieces"))
