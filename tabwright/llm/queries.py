@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm import exact_dedup, mixing, packing, sharding
+from tabwright.llm import exact_dedup, mixing, packing, sharding, simhash, toxicity
 from tabwright.sources.tables import read_table
 from tabwright.storage import store
 
+TOXIC_FROM = 0.3
+
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
@@ -65,3 +67,34 @@ def document_packing(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(read_table(spark, root, "documents"), vocabulary)
     return packing.pack(store(pieces, "token_pieces"))
+
+
+def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose fingerprints of four-word shingles link at four bits or fewer."""
+    found = simhash.near_components(read_table(spark, root, "documents"), shingle=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out() -> Column:
+    """Documents that no toxicity model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
+    """The model of the labelled documents that are not held out."""
+    labels = read_table(spark, root, "labels").filter("toxic is not null").filter(~held_out())
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    # Chosen before the texts are read, so that only these are.
+    labels = store(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.FIT_ROWS), "toxicity_labels")
+    return toxicity.fit(read_table(spark, root, "documents").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, and whether it counts as such."""
+    scored = toxicity.with_scores(read_table(spark, root, "documents").select("doc_id", "text"), toxicity_model(spark, root))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
