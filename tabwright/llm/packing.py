@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from tabwright.storage import store
 
 END_ID = 1
-_MEMORY = 400_000
+# Words whose ids a worker remembers, at most.
+_MEMORY = 200_000
 _words: dict[str, bytes] = {}
 
 

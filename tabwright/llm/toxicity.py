@@ -145,11 +145,23 @@ def is_quoted(text: str, start: int, end: int) -> bool:
     return bool(_OPENING.search(left) and _CLOSING.search(right) or _REPORTED.search(left))
 
 
+def _in_blocks(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts lowered, in blocks of about a million letters; a text is never cut."""
+    block, size = [], 0
+    for t in texts:
+        block.append((t or "").lower())
+        size += len(block[-1])
+        if size > 1_000_000:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 def features(texts: list[str | None], automaton: Automaton) -> np.ndarray:
     """Per text: abuse by exact terms, by misspelt ones, quoted hits, and the densest window."""
-    lowered = [(t or "").lower() for t in texts]
     out = np.zeros((len(texts), 4))
-    for row, text, hits in zip(out, lowered, find_terms(lowered, automaton)):
+    found = ((text, hits) for block in _in_blocks(texts) for text, hits in zip(block, find_terms(block, automaton)))
+    for row, (text, hits) in zip(out, found):
         own = [(a, exact) for a, b, exact in hits if not is_quoted(text, a, b)]
         exact = np.array([a for a, e in own if e])
         crowd = (np.searchsorted(exact, exact + 2 * _NEAR) - np.arange(len(exact))).max(initial=0)
