@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm import exact_dedup, mixing, packing, sharding, simhash, toxicity
+from tabwright.llm import (
+    exact_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from tabwright.sources.tables import read_table
 from tabwright.storage import store
 
@@ -98,3 +109,46 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+# What the crawl allows and blocks; a rule fits subdomains too.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the crawl may keep, by rule or by what the rules teach."""
+    judged = url_filter.judge(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", *[F.col(f"url_{c}").alias(c) for c in ("host", "path", "rule", "verdict")])
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document is by weak labels, and whether it is kept."""
+    scored = quality.with_quality(read_table(spark, root, "documents").select("doc_id", "text"))
+    return scored.select(
+        "doc_id", F.col("quality_votes").alias("votes"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).alias("kept")
+    )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets: counts by pattern, a digest of these spans, and all spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(docs, secret_scan.fit(docs)).select("doc_id", "secrets")
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[of_kind(k) for k in ("assign", "access", "hex")],
+        F.sha2(told(F.filter("secrets", lambda s: s["kind"] != "model")), 256).alias("base_sha256"),
+        told(F.col("secrets")).alias("spans"),
+    )
