@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
 # Vectors that the rotation and the radius are learned from, at most.
@@ -128,7 +129,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     empty = "query_id long, rank int, vec_id long, score double"
     if usual is None:
         return rows.sparkSession.createDataFrame([], empty)
-    some = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").toPandas()["v"]
+    some = bounded_sample(rows, F.xxhash64("id", "v"), sample).select("v").toPandas()["v"]
     codes = learn_codes(np.stack(some.to_list()), k)
     blocks = rows.count() // block + 1
 

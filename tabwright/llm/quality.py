@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
 # Documents that the scorer is fitted to, at most.
@@ -101,7 +102,7 @@ def with_quality(docs: DataFrame, text: str = "text", rows: int = FIT_ROWS) -> D
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("quality_text", r"\p{Lu}+", "A"), r"\p{Ll}+", "a"), r"\p{N}+", "9")
     steps = [F.concat(F.lit(f"{n} "), F.round(F.log1p(F.col(f"trait.{n}") * 100) * 2).cast("string")) for n in names]
     rated = voted.withColumn("tokens", F.concat(F.array_distinct(F.split(shape, r"\s+")), F.array(*steps))).join(soft, "vote")
-    sample = store(rated.select("tokens", "quality_votes", "quality_text").orderBy(F.xxhash64("quality_text")).limit(rows).repartition(8).drop("quality_text"), "quality_sample")
+    sample = store(bounded_sample(rated, F.xxhash64("quality_row"), rows).select("tokens", "quality_votes").repartition(8), "quality_sample")
     sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("quality_votes").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("quality_votes")).alias("weight")))
     sample = sample.withColumn("side", F.explode(sides)).select("tokens", "side.*").filter("weight > 0.001")
     if sample.select("label").distinct().count() < 2:

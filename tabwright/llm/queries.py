@@ -22,6 +22,7 @@ from tabwright.llm import (
     toxicity,
     url_filter,
 )
+from tabwright.llm.sampling import bounded_sample
 from tabwright.sources.tables import read_table
 from tabwright.storage import store
 
@@ -96,7 +97,7 @@ def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
     labels = read_table(spark, root, "labels").filter("toxic is not null").filter(~held_out())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     # Chosen before the texts are read, so that only these are.
-    labels = store(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.FIT_ROWS), "toxicity_labels")
+    labels = store(bounded_sample(labels, F.xxhash64("doc_id"), toxicity.FIT_ROWS), "toxicity_labels")
     return toxicity.fit(read_table(spark, root, "documents").join(labels, "doc_id"))
 
 

@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.sampling import bounded_sample
 
 # Documents, and of these runs of words, that the model is fitted to, at most.
 FIT_DOCS, FIT_RUNS = 20_000, 4_000
@@ -192,8 +193,7 @@ def fit(docs: DataFrame, text: str = "text", rows: int = FIT_DOCS, most: int = F
             yield pd.DataFrame(out, columns=["features", "tags"])
 
     chosen = docs.filter(F.col(text).rlike("[0-9]")).select(F.col(text).alias("text"), F.xxhash64(text).alias("place"))
-    share = chosen.count() // rows + 1
-    found = chosen.filter(F.pmod("place", F.lit(share)) == 0).select("text").mapInPandas(work, "features array<long>, tags array<long>")
+    found = bounded_sample(chosen, F.col("place"), rows).select("text").mapInPandas(work, "features array<long>, tags array<long>")
     found = found.distinct().orderBy(F.xxhash64("features")).limit(most).toPandas()
     field = Field()
     if len(found):

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.components import connected_components
+from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
 # Fingerprints for building trees, and about how many of them share a leaf.
@@ -160,10 +161,11 @@ def near_links(prints: DataFrame, max_bits: int = 4, sample: int = SAMPLE, asker
     leaf are dealt to several tasks when there are very many; the leaf's
     own go to each.
     """
-    some = prints.orderBy(F.xxhash64("fingerprint")).limit(sample).toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
+    some = bounded_sample(prints, F.xxhash64("fingerprint"), sample).toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
     parts = slices(max_bits)
     leaves = min(plant(p, some) for p in parts)
-    shares = 1 + prints.count() // (askers * leaves)
+    total = prints.count()
+    shares = 1 + total // (askers * leaves)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -182,7 +184,9 @@ def near_links(prints: DataFrame, max_bits: int = 4, sample: int = SAMPLE, asker
         a, b = _linked(shard["fingerprint"].to_numpy(np.int64).view(np.uint64), shard["home"].to_numpy(bool), max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    shards = prints.select("fingerprint").mapInPandas(route, "leaf long, fingerprint long, home boolean")
+    # One fingerprint becomes some thirty rows, so tasks get few of them.
+    spread = prints.select("fingerprint").repartition(1 + total // 20_000, "fingerprint")
+    shards = spread.mapInPandas(route, "leaf long, fingerprint long, home boolean")
     return shards.groupBy("leaf").applyInPandas(compare, "a long, b long")
 
 

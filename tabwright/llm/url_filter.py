@@ -24,6 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
 # Labelled URLs that the trees are fitted to, at most.
@@ -89,7 +90,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url",
     parts = pages.withColumns({"url_host": host_of(url), "url_path": path_of(url)})
     parts = parts.withColumn("url_match", matched_rule(F.col("url_host"), F.col("url_path"), rules))
     known = parts.filter("url_match is not null").select(url, "url_host", "url_path", (F.col("url_match.verdict") == "block").cast("double").alias("label"))
-    known = store(_lexical(known.orderBy(F.xxhash64(url), url).limit(rows).repartition(8), url), "labelled_urls")
+    known = store(_lexical(bounded_sample(known, F.xxhash64(url), rows).repartition(8), url), "labelled_urls")
     total, base = known.agg(F.count(F.lit(1)), F.avg("label")).first()
     rule, verdict = F.col("url_match.rule").alias("url_rule"), F.col("url_match.verdict")
     kept = [*pages.columns, "url_host", "url_path", rule]
