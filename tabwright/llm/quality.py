@@ -105,10 +105,11 @@ def with_quality(docs: DataFrame, text: str = "text", rows: int = FIT_ROWS) -> D
     sample = store(bounded_sample(rated, F.xxhash64("quality_row"), rows).select("tokens", "quality_votes").repartition(8), "quality_sample")
     sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("quality_votes").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("quality_votes")).alias("weight")))
     sample = sample.withColumn("side", F.explode(sides)).select("tokens", "side.*").filter("weight > 0.001")
+    wordless = F.col("trait.words") == 0
     if sample.select("label").distinct().count() < 2:
-        return rated.select("quality_row.*", "quality_votes", F.col("quality_votes").alias("quality_score"))
+        return rated.select("quality_row.*", "quality_votes", F.when(wordless, 0.0).otherwise(F.col("quality_votes")).alias("quality_score"))
     hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     linear = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=40)
     scored = Pipeline(stages=[hashed, linear]).fit(sample).transform(rated)
-    score = F.when(F.trim("quality_text") == "", 0.0).otherwise(vector_to_array("probability")[1])
+    score = F.when(wordless, 0.0).otherwise(vector_to_array("probability")[1])
     return scored.select("quality_row.*", "quality_votes", score.alias("quality_score"))
