@@ -49,9 +49,21 @@ def age_years(c: str | Column, as_of: str | dt.date | None = None) -> Column:
     return F.datediff(as_of_date(as_of), _c(c)).cast("double") / F.lit(365.0)
 
 
+def minute_number(ts: str | Column) -> Column:
+    """Minutes since 1970 of a timestamp without time zone, by its own clock.
+
+    ``date_trunc`` would move it through the session's zone, where an
+    hour may be missing or come twice.
+    """
+    day = F.datediff(F.to_date(_c(ts)), F.lit("1970-01-01").cast("date")).cast("long")
+    return day * 1440 + F.hour(_c(ts)) * 60 + F.minute(_c(ts))
+
+
 def clock12(ts: str | Column) -> Column:
-    """Time of a timestamp as 'hh:mm:ssAM' or 'hh:mm:ssPM'."""
-    return F.date_format(_c(ts), "hh:mm:ssa")
+    """Time of a timestamp without time zone as 'hh:mm:ssAM' or 'hh:mm:ssPM'."""
+    hour, two = F.hour(_c(ts)), lambda n: F.lpad(n.cast("string"), 2, "0")
+    clock = F.concat_ws(":", two((hour + 11) % 12 + 1), two(F.minute(_c(ts))), two(F.second(_c(ts)).cast("int")))
+    return F.when(hour.isNotNull(), F.concat(clock, F.when(hour < 12, "AM").otherwise("PM")))
 
 
 def clock12_to_24(text: str | Column) -> Column:

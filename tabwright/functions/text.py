@@ -121,15 +121,15 @@ def char_signature(c: str | Column) -> Column:
 
 
 def is_digits(c: str | Column) -> Column:
-    return F.coalesce(_c(c).rlike(r"^\p{N}+$"), F.lit(False))
+    return F.coalesce(_c(c).rlike(r"\A\p{Nd}+\z"), F.lit(False))
 
 
 def is_letters(c: str | Column) -> Column:
-    return F.coalesce(_c(c).rlike(r"^\p{L}+$"), F.lit(False))
+    return F.coalesce(_c(c).rlike(r"\A\p{L}+\z"), F.lit(False))
 
 
 def is_alnum(c: str | Column) -> Column:
-    return F.coalesce(_c(c).rlike(r"^[\p{L}\p{N}]+$"), F.lit(False))
+    return F.coalesce(_c(c).rlike(r"\A[\p{L}\p{N}]+\z"), F.lit(False))
 
 
 def is_upper(c: str | Column) -> Column:

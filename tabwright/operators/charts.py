@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def chart_series(df: DataFrame, x: str, y: str | None = None, agg: str = "count", max_points: int = 1000) -> DataFrame:
-    """Ordered ``(x, y)`` points, ``y`` aggregated per ``x``; at most ``max_points`` points.
-
-    The cap is the chart's resolution, not a sample of the data: every
-    row is aggregated before the first ``max_points`` x values are kept.
-    """
+def chart_series(df: DataFrame, x: str, y: str | None = None, agg: str = "count", max_points: int | None = None) -> DataFrame:
+    """Ordered ``(x, y)`` points, ``y`` aggregated per ``x``; only the first ``max_points`` if that is given."""
     value: Column = F.count(F.lit(1)) if agg == "count" else getattr(F, agg)(y)
-    return df.groupBy(x).agg(value.alias("y")).orderBy(x).limit(max_points)
+    points = df.groupBy(x).agg(value.alias("y")).orderBy(x)
+    return points if max_points is None else points.limit(max_points)
 
 
 def chart_histogram(df: DataFrame, c: str, bins: int = 5) -> DataFrame:

@@ -93,9 +93,9 @@ def fill_backward(
 
 
 def fill_mean(df: DataFrame, c: str) -> DataFrame:
-    """Missing values of ``c`` replaced with the column mean (a scalar subquery)."""
+    """Missing values of ``c`` replaced with the column mean (a scalar subquery), as doubles."""
     mean = df.select(F.avg(c)).scalar()
-    return df.withColumn(c, F.coalesce(F.col(c), mean.cast(df.schema[c].dataType)))
+    return df.withColumn(c, F.coalesce(F.col(c).cast("double"), mean.cast("double")))
 
 
 def fill_mode(df: DataFrame, c: str) -> DataFrame:

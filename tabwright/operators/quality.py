@@ -89,10 +89,10 @@ def transfer_apply(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``(transfer_id, src, dst, amount)`` moves: both legs or neither.
 
-    A transfer naming an account absent from ``df`` is rejected whole, so
-    the total of ``value`` is conserved. Returns ``(next_state, rejected)``.
+    A transfer naming an account that is absent from ``df`` or has no
+    value is rejected whole, so the total of ``value`` is conserved. Returns ``(next_state, rejected)``.
     """
-    known = df.select(F.col(key).alias("__k"))
+    known = df.filter(F.col(value).isNotNull()).select(F.col(key).alias("__k"))
     legs = transfers.select(
         "transfer_id",
         F.explode(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.dates import year_range
+from tabwright.storage import store
 
 Cols = Sequence[str | Column]
 
@@ -152,35 +153,18 @@ def join_anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "left_anti")
 
 
-class UnboundedProduct(ValueError):
-    """A Cartesian product was asked for with a side larger than its bound."""
+def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every left row with every right row."""
+    return left.crossJoin(right)
 
 
-def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
-    """Every left row with every right row, for a right side of checked size.
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join to a derived side that is likely small, such as one row per group.
 
-    The right side is counted first and broadcast only when it holds at
-    most ``max_right_rows`` rows; otherwise ``UnboundedProduct`` is raised
-    rather than planning a product that grows with both inputs.
+    The side is stored once, so the planner knows its bytes and chooses
+    between a broadcast and a shuffle by them.
     """
-    n = right.count()
-    if n > max_right_rows:
-        raise UnboundedProduct(f"right side has {n} rows, more than {max_right_rows}")
-    return left.crossJoin(F.broadcast(right))
-
-
-def join_small(
-    df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000
-) -> DataFrame:
-    """Join to a side expected to be small, such as one row per group.
-
-    The side is counted first and broadcast only when it holds at most
-    ``max_rows`` rows; beyond that the join is a shuffled one, which AQE
-    can still split for skewed keys.
-    """
-    if small.count() <= max_rows:
-        return df.join(F.broadcast(small), on, how)
-    return df.join(small, on, how)
+    return df.join(store(small, "join_side"), on, how)
 
 
 def join_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tabwright.functions.dates import minute_number
 from tabwright.storage import cut_lineage
 
 
@@ -293,8 +294,10 @@ def default_chunk(df: DataFrame, first_order: str) -> Column:
     """
     t = df.schema[first_order].dataType.typeName()
     col = F.col(first_order)
-    if t.startswith("timestamp"):
-        return F.date_trunc("hour", col)
+    if t == "timestamp_ntz":
+        return F.floor(minute_number(col) / 60)
+    if t == "timestamp":
+        return F.floor(F.unix_seconds(col) / 3600)
     if t == "date":
         return col
     return F.floor(col / F.lit(4096))

@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.dates import minute_number
 from tabwright.operators.relational import join_small
 from tabwright.operators.sequences import Scan, chunked_scan, max_gain, max_run_sum, seq_guarded_balance
 from tabwright.sources.tables import read_table
-from tabwright.storage import write_version
+from tabwright.storage import store, write_version
 
 # Statement kinds a transaction log may hold.
 LOG_OPS = ("UPDATE", "SAVEPOINT", "ROLLBACK_TO", "COMMIT", "ROLLBACK")
@@ -98,7 +99,7 @@ def _leg_chunk() -> Column:
     carry across chunks has at most one row per minute of the log's span,
     and one chunk holds only one minute of a hot account's legs.
     """
-    return F.date_trunc("minute", "logged_at")
+    return minute_number("logged_at")
 
 
 def account_changelog_net(spark: SparkSession, root: str) -> DataFrame:
@@ -353,9 +354,10 @@ def txn_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write broken rows apart from the clean, deduplicated log; return the broken rules."""
     log = _log(spark, root)
     bad = log_violations(log, read_table(spark, root, "accounts"))
-    stored_bad = write_version(bad, "txn_log_quarantine")
-    clean = log.join(stored_bad.select("txn_id", "seq").distinct(), ["txn_id", "seq"], "left_anti")
-    write_version(clean, "txn_log_clean")
+    stored_bad = store(bad, "txn_log_rules")
+    rules = stored_bad.groupBy("txn_id", "seq").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    write_version(log.join(rules, ["txn_id", "seq"]), "txn_log_quarantine")
+    write_version(log.join(rules, ["txn_id", "seq"], "left_anti"), "txn_log_clean")
     return stored_bad
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tabwright.operators.ordering import head_tail
 from tabwright.sources.tables import read_table
-from tabwright.storage import append_rows, write_version
+from tabwright.storage import append_rows, new_location, store, write_version
 
 # Statement kinds of the change feed.
 CHANGE_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -218,8 +218,10 @@ def change_violations(changes: DataFrame) -> DataFrame:
 def student_changes_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write rule-breaking feed rows apart from the clean ones; return the broken rules."""
     raw = read_table(spark, root, "student_changes")
-    bad = write_version(change_violations(raw), "student_changes_quarantine")
-    write_version(raw.join(bad.select("change_id").distinct(), "change_id", "left_anti"), "student_changes_clean")
+    bad = store(change_violations(raw), "student_change_rules")
+    rules = bad.groupBy("change_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    write_version(raw.join(rules, "change_id"), "student_changes_quarantine")
+    write_version(raw.join(rules, "change_id", "left_anti"), "student_changes_clean")
     return bad
 
 
@@ -301,11 +303,14 @@ def class_staging_table(
     view: str = "class_staging",
 ) -> DataFrame:
     """A session-scoped table holding literal rows plus one class's students."""
-    literal = spark.createDataFrame(list(rows), STAGING_SCHEMA)
+    path = new_location(spark, "staging", view)
+    spark.createDataFrame(list(rows), STAGING_SCHEMA).write.parquet(path)
+    # A temporary view of files takes inserts and ends with the session.
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` (id LONG, name STRING, marks INT) USING parquet OPTIONS (path '{path}')")
     picked = _students(spark, root).filter(F.col("class_no") == class_no).select(
         F.col("student_id").alias("id"), F.col("first_name").alias("name"), F.col("marks").cast("int").alias("marks")
     )
-    literal.unionByName(picked).createOrReplaceTempView(view)
+    picked.write.insertInto(view)
     return spark.table(view)
 
 

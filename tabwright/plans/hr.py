@@ -353,13 +353,13 @@ SALARY_EXTREMES_SQL = "SELECT COUNT(*) AS n_employees, MAX(salary), MIN(salary)
 def employee_name_filters(
     spark: SparkSession, root: str, prefix: str | None = "n", suffix: str | None = "a"
 ) -> DataFrame:
-    """Employees whose name starts and/or ends with given text, ignoring case."""
-    name = F.lower(F.col("emp_name"))
+    """Employees whose name starts and/or ends with given text, ignoring the case of whole characters."""
+    name = F.col("emp_name")
     cond = F.lit(True)
     if prefix is not None:
-        cond = cond & name.startswith(prefix.lower())
+        cond = cond & (F.lower(F.left(name, F.lit(len(prefix)))) == F.lower(F.lit(prefix)))
     if suffix is not None:
-        cond = cond & name.endswith(suffix.lower())
+        cond = cond & (F.lower(F.right(name, F.lit(len(suffix)))) == F.lower(F.lit(suffix)))
     return _emp(spark, root).filter(cond).select("emp_id", "emp_name")
 
 

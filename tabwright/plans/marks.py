@@ -360,7 +360,7 @@ def marks_fill_forward(spark: SparkSession, root: str, direction: str = "forward
         m,
         ["student_id"],
         _entry_order(desc=backward),
-        F.date_trunc("day", "entered_at"),
+        F.to_date("entered_at"),
         [Scan("marks_filled", "last", "marks", inclusive=True)],
         descending=backward,
         order_key=_entry_key(),
@@ -379,7 +379,7 @@ FROM exam_marks
 def student_marks_max_gain(spark: SparkSession, root: str) -> DataFrame:
     """Per student, the best rise from an earlier mark entry to a later one."""
     m = _marks(spark, root).filter(F.col("marks").isNotNull())
-    out = max_gain(m, ["student_id"], _entry_order(), F.date_trunc("day", "entered_at"), "marks")
+    out = max_gain(m, ["student_id"], _entry_order(), F.to_date("entered_at"), "marks")
     return out.select("student_id", F.col("max_gain").cast("int"))
 
 
@@ -394,7 +394,7 @@ SELECT student_id, CAST(GREATEST(COALESCE(MAX(marks - prev_min), 0), 0) AS INTEG
 def student_marks_record_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Per student, entries that set a strict new personal best or worst."""
     m = _marks(spark, root).filter(F.col("marks").isNotNull())
-    return record_breaks(m, ["student_id"], _entry_order(), F.date_trunc("day", "entered_at"), "marks")
+    return record_breaks(m, ["student_id"], _entry_order(), F.to_date("entered_at"), "marks")
 
 
 STUDENT_MARKS_RECORD_BREAKS_SQL = """

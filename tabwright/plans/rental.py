@@ -34,6 +34,7 @@ from tabwright.functions.text import (
 )
 from tabwright.operators.ordering import positions
 from tabwright.operators.quality import check_foreign_key
+from tabwright.functions.dates import year_range
 from tabwright.operators.relational import join_cross
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
@@ -77,10 +78,10 @@ FROM invoices i JOIN renters r ON i.renter_id = r.renter_id JOIN movies m ON i.m
 
 
 def renter_name_patterns(spark: SparkSession, root: str, pattern: str = "p%", column: str = "name") -> DataFrame:
-    """Renters whose name (or address) matches a LIKE pattern, ignoring case."""
+    """Renters whose name (or address) matches a LIKE pattern, ignoring case; a backslash stands for itself."""
     if column not in ("name", "address"):
         raise ValueError(column)
-    return _t(spark, root, "renters").filter(F.col(column).ilike(pattern))
+    return _t(spark, root, "renters").filter(F.col(column).ilike(pattern.replace("\\", "\\\\")))
 
 
 RENTER_NAME_PATTERNS_SQL = "SELECT * FROM renters WHERE name ILIKE 'p%'"
@@ -134,7 +135,9 @@ def renters_both_years(spark: SparkSession, root: str, year_a: int = 2023, year_
     sets, so the invoices are read and shuffled once.
     """
     y = F.year("issue_date")
-    inv = _t(spark, root, "invoices").filter(F.col("renter_id").isNotNull() & y.isin(year_a, year_b))
+    inv = _t(spark, root, "invoices").filter(
+        F.col("renter_id").isNotNull() & (year_range("issue_date", year_a) | year_range("issue_date", year_b))
+    )
     flags = inv.groupBy("renter_id").agg(
         F.max((y == year_a).cast("int")).alias("in_a"), F.max((y == year_b).cast("int")).alias("in_b")
     )
@@ -391,7 +394,7 @@ def invoice_calendar_grid(spark: SparkSession, root: str) -> DataFrame:
     span = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     genres = counts.select("genre").distinct()
-    grid = join_cross(genres, months, max_right_rows=100_000)
+    grid = join_cross(genres, months)
     c = counts.select(F.col("genre").alias("__g"), F.col("month").alias("__m"), "n")
     on = F.col("genre").eqNullSafe(F.col("__g")) & (F.col("month") == F.col("__m"))
     return grid.join(c, on, "left").select(

@@ -19,6 +19,7 @@ from tabwright.operators.ordering import positions
 from tabwright.operators.relational import join_cross, join_small
 from tabwright.plans.marks import latest_marks
 from tabwright.sources.tables import read_table
+from tabwright.storage import write_version
 
 SQL_KEY = r"lower(regexp_replace({c}, '^\s+|\s+$', '', 'g'))"
 
@@ -305,7 +306,10 @@ STUDENT_AGE_YEARS_SQL = "SELECT student_id, CAST(current_date - dob AS DOUBLE) /
 
 
 def students_column_check(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (student, rule) broken: text lengths and the marks range."""
+    """One row per (student, rule) broken: text lengths and the marks range.
+
+    Failing students are stored whole with their rules, apart from passing ones.
+    """
     s = _students(spark, root)
     rules = [
         ("first_name_length", F.char_length("first_name") > 50),
@@ -318,7 +322,10 @@ def students_column_check(spark: SparkSession, root: str) -> DataFrame:
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
         lambda x: x.isNotNull(),
     )
-    return s.select("student_id", F.explode(broken).alias("rule"))
+    checked = s.withColumn("rules", broken)
+    write_version(checked.filter(F.size("rules") > 0), "students_failing")
+    write_version(checked.filter(F.size("rules") == 0).drop("rules"), "students_passing")
+    return checked.select("student_id", F.explode("rules").alias("rule"))
 
 
 STUDENTS_COLUMN_CHECK_SQL = """
@@ -389,7 +396,7 @@ def course_department_grid(spark: SparkSession, root: str) -> DataFrame:
     """
     d = read_table(spark, root, "departments").select("dept_id", "dept_name")
     c = read_table(spark, root, "courses").select("course_id", "course_name", "department_id")
-    return join_cross(d, c, max_right_rows=1_000_000).select(
+    return join_cross(d, c).select(
         "dept_id",
         "course_id",
         "dept_name",

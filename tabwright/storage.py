@@ -13,6 +13,7 @@ import atexit
 import contextlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, *parts: str) -> str:
-    """A fresh, never used path below the shared root."""
-    leaf = uuid.uuid4().hex
+    """A fresh, never used path below the shared root; later ones sort after earlier ones."""
+    leaf = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     return "/".join([shared_root(spark), "tabwright", *parts, leaf])
 
 
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of ``table`` and return the stored rows."""
+    """Write ``df`` as the new version of ``table`` and return the stored rows.
+
+    It becomes the current version in one step, when Spark marks it complete.
+    """
     spark = df.sparkSession
     path = new_location(spark, "tables", table)
     writer = df.write.mode("errorifexists")
@@ -49,6 +53,14 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
+def current_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of a stored table, also one that an earlier session wrote."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/tabwright/tables/{table}/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    paths = sorted(f.getPath().getParent().toString() for f in found or [])
+    return spark.read.parquet(paths[-1]) if paths else None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, for long change chains."""
     shared_root(df.sparkSession)
@@ -65,14 +77,22 @@ def local_path(path: str) -> str:
 
 
 def append_rows(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Append ``df`` to the stored table at ``path`` and return what is stored there.
+    """Append ``df`` to a stored table.
 
-    Without a path the table is a fresh location below the shared root.
+    With a path, returns all that is stored there. Without, the table is
+    the one of that name below the shared root, which ``appended_rows``
+    reads, and the rows of this call are returned.
     """
     spark = df.sparkSession
-    target = path or new_location(spark, "tables", table)
-    df.write.mode("append").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    if path is None:
+        return write_version(df, f"{table}/appended")
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def appended_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that calls without a path have appended to ``table``."""
+    return spark.read.parquet(f"{shared_root(spark)}/tabwright/tables/{table}/appended/*")
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

@@ -84,12 +84,10 @@ def test_sets(spark):
     assert _set(relational.set_fill_missing(counts, expected, "k"), "k", "count") == [("x", 2), ("y", 0)]
 
 
-def test_join_cross_checks_size(spark):
-    small = spark.range(3)
-    big = spark.range(50)
-    assert relational.join_cross(small, small.withColumnRenamed("id", "j")).count() == 9
-    with pytest.raises(relational.UnboundedProduct):
-        relational.join_cross(small, big, max_right_rows=10)
+def test_products_and_small_joins_have_no_size_limit(spark):
+    big = spark.range(1_100_000)
+    assert relational.join_cross(spark.range(2).withColumnRenamed("id", "j"), big).count() == 2_200_000
+    assert relational.join_small(big, big, "id").count() == 1_100_000
 
 
 def test_changes_and_rules(df, spark):
@@ -143,7 +141,7 @@ def test_append_checked(spark):
 def test_cleaning(df, spark):
     prof = {r.column_name: (r.n_non_null, r.n_null) for r in cleaning.profile_schema(df).collect()}
     assert prof == {"id": (7, 0), "g": (6, 1), "v": (6, 1), "d": (6, 1)}
-    assert _set(cleaning.fill_mean(df, "v").filter("id = 2"), "v") == [(int(sum([10, 30, 30, 0, 0, -5]) / 6),)]
+    assert _set(cleaning.fill_mean(df, "v").filter("id = 2"), "v") == [(sum([10, 30, 30, 0, 0, -5]) / 6,)]
     assert _set(cleaning.fill_mode(df, "g").filter("id = 4"), "g") == [("b",)]
     assert cleaning.dedup_rows(df).count() == 6
     assert cleaning.drop_missing(df).count() == 4

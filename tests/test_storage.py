@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabwright.storage import append_rows, new_location, shared_root, store, write_version
+from tabwright.storage import append_rows, appended_rows, current_version, new_location, shared_root, store, write_version
 
 
 def test_locations_follow_the_session_setting(spark):
@@ -40,3 +40,17 @@ def test_stored_rows_are_read_back_with_their_schema(spark):
     back = store(df, "store_test")
     assert back.schema == df.schema and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert all("/scratch/store_test/" in f for f in back.inputFiles())
+
+
+def test_the_last_complete_version_is_the_current_one(spark):
+    assert current_version(spark, "current_test") is None
+    write_version(spark.range(3), "current_test")
+    write_version(spark.range(5), "current_test")
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(new_location(spark, "tables", "current_test"))
+    assert current_version(spark, "current_test").count() == 5
+
+
+def test_calls_without_a_path_append_to_one_table(spark):
+    assert append_rows(spark.range(2), "appended_test").count() == 2
+    assert append_rows(spark.range(3), "appended_test").count() == 3
+    assert appended_rows(spark, "appended_test").count() == 5
