@@ -59,11 +59,14 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in sixteen shards of nearly equal bytes."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = read_table(spark, root, "documents").select(
+        # Measured before the rows move, so that no text has to.
+        "doc_id", "text", sharding.text_size("text").alias("size"), sharding.text_crc("text").alias("text_crc32")
+    )
     return sharding.into_shards(docs).select(
         "doc_id",
-        sharding.text_size("text").alias("size"),
-        sharding.text_crc("text").alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
