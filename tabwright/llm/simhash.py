@@ -168,17 +168,19 @@ def near_links(prints: DataFrame, max_bits: int = 4, sample: int = SAMPLE, asker
     shares = 1 + total // (askers * leaves)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in filter(len, batches):
             own = b["fingerprint"].to_numpy(np.int64).view(np.uint64)
+            turn = (own % np.uint64(shares)).astype(int)
             for i, part in enumerate(parts):
                 at_home = np.empty(len(own), int)
                 for leaf, at in part.leaves(own, 0):
                     at_home[at] = leaf
-                for leaf, at in part.leaves(own, part.radius):
-                    home, turn = at_home[at] == leaf, (own[at] % np.uint64(shares)).astype(int)
-                    for share in range(shares):
-                        here = home | (turn == share)
-                        yield pd.DataFrame({"leaf": (i << 40) + (leaf << 16) + share, "fingerprint": own[at][here].view(np.int64), "home": home[here]})
+                # One table for each tree: a table for each leaf would have a few rows only.
+                reached, at = map(np.concatenate, zip(*[(np.full(len(at), leaf), at) for leaf, at in part.leaves(own, part.radius)]))
+                home = at_home[at] == reached
+                for share in range(shares):
+                    here = home | (turn[at] == share)
+                    yield pd.DataFrame({"leaf": (i << 40) + (reached[here] << 16) + share, "fingerprint": own[at[here]].view(np.int64), "home": home[here]})
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         a, b = _linked(shard["fingerprint"].to_numpy(np.int64).view(np.uint64), shard["home"].to_numpy(bool), max_bits)
