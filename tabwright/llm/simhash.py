@@ -39,7 +39,8 @@ from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
 # Fingerprints for building trees, and about how many of them share a leaf.
-SAMPLE, LEAF = 20_000, 32
+# The sample is a fiftieth of all fingerprints, so that leaves stay small, but within these two numbers.
+SAMPLE, MOST_SAMPLED, LEAF = 20_000, 500_000, 32
 _CELLS = 4_000_000
 
 
@@ -161,10 +162,11 @@ def near_links(prints: DataFrame, max_bits: int = 4, sample: int = SAMPLE, asker
     leaf are dealt to several tasks when there are very many; the leaf's
     own go to each.
     """
+    total = prints.count()
+    sample = max(sample, min(total // 50, MOST_SAMPLED))
     some = bounded_sample(prints, F.xxhash64("fingerprint"), sample).toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
     parts = slices(max_bits)
     leaves = min(plant(p, some) for p in parts)
-    total = prints.count()
     shares = 1 + total // (askers * leaves)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
