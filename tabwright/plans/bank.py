@@ -13,7 +13,7 @@ window per account.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.dates import minute_number
@@ -451,3 +451,42 @@ SELECT a.account_id, COALESCE(a.balance, 0) AS opening, CAST(SUM(l.delta) AS BIG
        CAST(COALESCE(a.balance, 0) + SUM(l.delta) AS BIGINT) AS end_balance, COUNT(*) AS n_legs, TRUE AS consistent
 FROM l JOIN accounts a ON a.account_id = l.account_id GROUP BY a.account_id, a.balance
 """
+
+
+def account_month_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Opening balance, credits, debits and closing balance per known account and month with effective legs.
+
+    Legs are added up per month first, so the running balance of a busy
+    account passes over its months only.
+    """
+    month = F.trunc(F.to_date("logged_at"), "month").alias("month")
+    delta = F.col("delta").cast("bigint")
+    months = _legs(spark, root).groupBy("account_id", month).agg(
+        F.count(F.lit(1)).alias("n_legs"),
+        F.sum(F.greatest(delta, F.lit(0))).alias("credits"),
+        F.sum(F.least(delta, F.lit(0))).alias("debits"),
+    )
+    upto = F.sum(F.col("credits") + F.col("debits")).over(Window.partitionBy("account_id").orderBy("month"))
+    closing = F.col("opening") + F.col("upto")
+    return months.withColumn("upto", upto).join(_opening(spark, root), "account_id").select(
+        "account_id",
+        "month",
+        "n_legs",
+        (closing - F.col("credits") - F.col("debits")).alias("opening"),
+        "credits",
+        "debits",
+        closing.alias("closing"),
+    )
+
+
+ACCOUNT_MONTH_STATEMENTS_SQL = f"""
+WITH m AS (SELECT account_id, CAST(date_trunc('month', logged_at) AS DATE) AS month, COUNT(*) AS n_legs,
+                  COALESCE(SUM(delta) FILTER (delta > 0), 0) AS credits, COALESCE(SUM(delta) FILTER (delta < 0), 0) AS debits
+           FROM ({_EFFECTIVE_LEGS_SQL}) GROUP BY ALL)
+SELECT m.account_id, m.month, m.n_legs, COALESCE(a.balance, 0) + e.earlier AS opening, m.credits, m.debits,
+       COALESCE(a.balance, 0) + e.earlier + m.credits + m.debits AS closing
+FROM m JOIN accounts a ON a.account_id = m.account_id
+JOIN (SELECT x.account_id, x.month, COALESCE(SUM(y.credits + y.debits), 0) AS earlier
+      FROM m x LEFT JOIN m y ON y.account_id = x.account_id AND y.month < x.month GROUP BY ALL) e
+  ON e.account_id = m.account_id AND e.month = m.month
+"""

@@ -23,7 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tabwright.functions.dates import minute_number
 from tabwright.operators.ordering import head_tail
+from tabwright.operators.sequences import Scan, chunked_scan
+from tabwright.operators.tables import view_create
 from tabwright.sources.tables import read_table
 from tabwright.storage import append_rows, new_location, store, write_version
 
@@ -336,3 +339,60 @@ UNION ALL
 SELECT 'tail', CAST(ROW_NUMBER() OVER (ORDER BY changed_at DESC, change_id DESC) AS INTEGER), *
 FROM c QUALIFY ROW_NUMBER() OVER (ORDER BY changed_at DESC, change_id DESC) <= 5
 """
+
+
+def class_size_shift(spark: SparkSession, root: str, view: str = "class_sizes_before") -> DataFrame:
+    """Class sizes before and after the change feed; the earlier ones are kept in a session table."""
+    students, changes = _students(spark, root), _changes(spark, root)
+    view_create(store(class_counts(students), view), view)
+    after = class_counts(apply_summary(students, summarize_changes(changes)))
+    sizes = spark.table(view).select("class_no", F.col("total").alias("before"), F.lit(0).alias("after")).unionByName(
+        after.select("class_no", F.lit(0).alias("before"), F.col("total").alias("after"))
+    )
+    total = sizes.groupBy("class_no").agg(F.sum("before").alias("total_before"), F.sum("after").alias("total_after"))
+    return total.withColumn("change", F.col("total_after") - F.col("total_before"))
+
+
+CLASS_SIZE_SHIFT_SQL = f"""
+WITH a AS (SELECT class_no, COUNT(*) AS n FROM ({STUDENT_CHANGES_APPLY_SQL}) GROUP BY class_no),
+b AS (SELECT class_no, COUNT(*) AS n FROM students GROUP BY class_no)
+SELECT COALESCE(a.class_no, b.class_no) AS class_no, COALESCE(b.n, 0) AS total_before, COALESCE(a.n, 0) AS total_after,
+       COALESCE(a.n, 0) - COALESCE(b.n, 0) AS change
+FROM a FULL JOIN b ON a.class_no IS NOT DISTINCT FROM b.class_no
+"""
+
+
+def student_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each student's row under the change feed, with its time span.
+
+    Versions are counted and linked by chunked scans, so a student with
+    very many changes is spread over tasks.
+    """
+    students, changes = _students(spark, root), _changes(spark, root)
+    applied = store(decide_changes(students, changes).filter("applied").withColumn("one", F.lit(1)), "applied_changes")
+    when, minute = F.struct("changed_at", "change_id"), minute_number("changed_at")
+    order = [F.col("changed_at"), F.col("change_id")]
+    counted = chunked_scan(applied, ["student_id"], order, minute, [Scan("earlier", "sum", "one")])
+    linked = chunked_scan(
+        counted, ["student_id"], [c.desc() for c in order], minute, [Scan("valid_to", "last", "changed_at")], descending=True, order_key=when
+    )
+    stored = students.select("student_id", F.lit(1).alias("stored"))
+    marks = F.when(F.col("op") == "INSERT", insert_marks(F.col("marks"))).otherwise(update_marks(F.col("marks")))
+    later = linked.join(stored, "student_id", "left").select(
+        "student_id",
+        (F.coalesce("earlier", F.lit(0)) + F.coalesce("stored", F.lit(0))).cast("int").alias("version"),
+        "first_name", "last_name", "class_no", marks.alias("marks"), F.col("changed_at").alias("valid_from"), "valid_to",
+    )
+    first = students.join(applied.groupBy("student_id").agg(F.min("changed_at").alias("valid_to")), "student_id", "left")
+    none = F.lit(None).cast("timestamp_ntz").alias("valid_from")
+    return first.select("student_id", F.lit(0).alias("version"), *_IMAGE, none, "valid_to").unionByName(later)
+
+
+STUDENT_VERSION_HISTORY_SQL = _FEED_SQL + """,
+v AS (SELECT student_id, first_name, last_name, class_no, marks, NULL::TIMESTAMP AS valid_from, -1 AS change_id FROM students
+      UNION ALL
+      SELECT student_id, first_name, last_name, class_no,
+             CASE WHEN marks > 100 THEN 100 WHEN op = 'INSERT' AND (marks IS NULL OR marks < 0) THEN 0 ELSE marks END, changed_at, change_id FROM applied)
+SELECT student_id, row_number() OVER w - 1 AS version, first_name, last_name, class_no, marks, valid_from, lead(valid_from) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY student_id ORDER BY valid_from NULLS FIRST, change_id)
+"""

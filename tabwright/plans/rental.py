@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.dates import as_of_date, render_dmy
@@ -33,11 +33,11 @@ from tabwright.functions.text import (
     zero_pad_number,
 )
 from tabwright.operators.ordering import positions
-from tabwright.operators.quality import check_foreign_key
+from tabwright.operators.quality import audit_delete, check_foreign_key
 from tabwright.functions.dates import year_range
 from tabwright.operators.relational import join_cross
 from tabwright.sources.tables import read_table
-from tabwright.storage import write_version
+from tabwright.storage import append_rows, store, write_version
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -694,3 +694,95 @@ def mean_price_by_type(spark: SparkSession, root: str, min_price: float | None =
 MEAN_PRICE_BY_TYPE_SQL = f"""
 SELECT {_sql_key('type')} AS genre, COUNT(*) AS n_movies, AVG(price), MAX(price), MIN(price) FROM movies GROUP BY 1
 """
+
+
+def movie_peak_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The most copies of each movie out on one day, the first such day, and the copies still out.
+
+    Issues and returns are netted per movie and day first, so the running
+    count of a popular movie passes over days, not invoices.
+    """
+    inv = _t(spark, root, "invoices").filter(
+        F.col("issue_date").isNotNull() & (F.col("return_date").isNull() | (F.col("return_date") >= F.col("issue_date")))
+    )
+    moves = F.array(
+        F.struct(F.col("issue_date").alias("day"), F.lit(1).alias("copies"), F.col("return_date").isNull().cast("int").alias("open")),
+        F.struct(F.col("return_date").alias("day"), F.lit(-1).alias("copies"), F.lit(0).alias("open")),
+    )
+    days = (
+        inv.select("movie_id", F.inline(moves)).filter("day is not null")
+        .groupBy("movie_id", "day").agg(F.sum("copies").alias("copies"), F.sum("open").alias("open"))
+    )
+    held = F.sum("copies").over(Window.partitionBy("movie_id").orderBy("day"))
+    peaks = days.withColumn("held", held).groupBy("movie_id").agg(
+        F.max(F.struct("held", (-F.unix_date("day")).alias("early"))).alias("peak"), F.sum("open").alias("open")
+    )
+    copies = F.coalesce(F.col("peak.held"), F.lit(0))
+    return _t(spark, root, "movies").select("movie_id", "title").join(peaks, "movie_id", "left").select(
+        "movie_id",
+        "title",
+        copies.alias("peak_copies"),
+        F.when(copies > 0, F.date_from_unix_date(-F.col("peak.early"))).alias("peak_day"),
+        F.coalesce("open", F.lit(0)).alias("still_out"),
+    )
+
+
+MOVIE_PEAK_COPIES_SQL = """
+WITH i AS (SELECT movie_id, issue_date, return_date FROM invoices
+           WHERE issue_date IS NOT NULL AND (return_date IS NULL OR return_date >= issue_date)),
+d AS (SELECT DISTINCT movie_id, issue_date AS day FROM i),
+n AS (SELECT d.movie_id, d.day, COUNT(*) AS held FROM d JOIN i ON i.movie_id = d.movie_id
+      AND i.issue_date <= d.day AND (i.return_date IS NULL OR i.return_date > d.day) GROUP BY ALL)
+SELECT m.movie_id, m.title, COALESCE((SELECT MAX(held) FROM n WHERE n.movie_id = m.movie_id), 0) AS peak_copies,
+       (SELECT arg_max(day, (held, -epoch(day))) FROM n WHERE n.movie_id = m.movie_id) AS peak_day,
+       (SELECT COUNT(*) FROM i WHERE i.movie_id = m.movie_id AND return_date IS NULL) AS still_out
+FROM movies m
+"""
+
+
+def movies_rented_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of movies issued to one renter on one day, and how far that exceeds chance."""
+    visit = ["renter_id", "issue_date"]
+    items = store(_t(spark, root, "invoices").select(*visit, "movie_id").dropna().distinct(), "visit_movies")
+    pairs = (
+        items.withColumnRenamed("movie_id", "movie_a").join(items.withColumnRenamed("movie_id", "movie_b"), visit)
+        .filter("movie_a < movie_b").groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_visits"))
+    )
+    visits = items.select(*visit).distinct().select(F.count(F.lit(1))).scalar()
+    seen = store(items.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("n")), "movie_visits")
+    seen = seen.join(_t(spark, root, "movies").select("movie_id", "title"), "movie_id", "left")
+    for side in "ab":
+        pairs = pairs.join(seen.toDF(f"movie_{side}", f"n_{side}", f"title_{side}"), f"movie_{side}")
+    lift = F.col("n_visits") * visits.cast("double") / (F.col("n_a") * F.col("n_b"))
+    return pairs.select("movie_a", "movie_b", "title_a", "title_b", "n_visits", lift.alias("lift"))
+
+
+MOVIES_RENTED_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT renter_id, issue_date, movie_id FROM invoices
+           WHERE renter_id IS NOT NULL AND issue_date IS NOT NULL AND movie_id IS NOT NULL),
+n AS (SELECT movie_id, COUNT(*) AS n FROM v GROUP BY movie_id),
+p AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS n_visits FROM v a
+      JOIN v b ON a.renter_id = b.renter_id AND a.issue_date = b.issue_date AND a.movie_id < b.movie_id GROUP BY ALL)
+SELECT movie_a, movie_b, ma.title AS title_a, mb.title AS title_b, n_visits,
+       n_visits * (SELECT COUNT(*) FROM (SELECT DISTINCT renter_id, issue_date FROM v)) / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.movie_id = movie_a JOIN n nb ON nb.movie_id = movie_b
+LEFT JOIN movies ma ON ma.movie_id = movie_a LEFT JOIN movies mb ON mb.movie_id = movie_b
+"""
+
+
+def renter_retention_purge(spark: SparkSession, root: str, cutoff: str | dt.date = "2024-01-01") -> DataFrame:
+    """Delete renters without business since ``cutoff`` and their invoices; returns the audit rows.
+
+    A film still out keeps its renter. The next states of both tables are
+    stored as new versions, and the audit rows are appended to theirs.
+    """
+    renters, invoices = _t(spark, root, "renters"), _t(spark, root, "invoices")
+    recent = (F.col("issue_date") >= F.lit(cutoff).cast("date")) | F.col("return_date").isNull()
+    gone = renters.join(invoices.filter(recent).select("renter_id"), "renter_id", "left_anti")
+    gone = store(gone.select("renter_id").distinct(), "purged_renters")
+    audit = []
+    for table, rows, key in (("renters", renters, "renter_id"), ("invoices", invoices, "inv_no")):
+        write_version(rows.join(gone, "renter_id", "left_anti").select(*rows.columns), table)
+        deleted = audit_delete(rows.join(gone, "renter_id", "left_semi"), F.lit(True), key, F.localtimestamp())
+        audit.append(deleted.select(F.lit(table).alias("source"), F.col("key").cast("bigint").alias("row_id"), "action", F.col("at").alias("deleted_at")))
+    return append_rows(audit[0].unionByName(audit[1]), "rental_deletes")

@@ -12,12 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import str_contains, str_replace
 from tabwright.functions.dates import age_years, weekday_name
 from tabwright.functions.numeric import pass_fail, round_up_near
 from tabwright.functions.text import count_literal, fold_key, full_name
+from tabwright.operators.cleaning import fill_constant
 from tabwright.operators.ordering import positions
 from tabwright.operators.relational import join_cross, join_small
-from tabwright.plans.marks import latest_marks
+from tabwright.operators.routines import routine_table
+from tabwright.operators.tables import view_alter_drop, view_create
+from tabwright.plans.marks import LATEST_SQL, latest_marks
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
 
@@ -512,3 +516,75 @@ FROM r LEFT JOIN courses c ON r.course_id = c.course_id
 
 
 COURSE_REPORT_CARDS_SQL = _report_cards_sql()
+
+
+def students_fill_zero(spark: SparkSession, root: str, value: int = 0) -> DataFrame:
+    """Missing numbers replaced by ``value``, and a flag for every value that was missing."""
+    students = _students(spark, root)
+    flags = {f"{c}_missing": F.col(c).isNull() for c in students.columns if c != "student_id"}
+    return fill_constant(students.withColumns(flags), value, ["department_id", "class_no", "marks"])
+
+
+STUDENTS_FILL_ZERO_SQL = """
+SELECT student_id, first_name, last_name, email, dob, admission_date, COALESCE(department_id, 0) AS department_id, department_name,
+       COALESCE(class_no, 0) AS class_no, COALESCE(marks, 0) AS marks,
+       first_name IS NULL AS first_name_missing, last_name IS NULL AS last_name_missing, email IS NULL AS email_missing,
+       dob IS NULL AS dob_missing, admission_date IS NULL AS admission_date_missing, department_id IS NULL AS department_id_missing,
+       department_name IS NULL AS department_name_missing, class_no IS NULL AS class_no_missing, marks IS NULL AS marks_missing
+FROM students
+"""
+
+
+def student_names_replace(spark: SparkSession, root: str, pattern: str = "a", old: str = "a", new: str = "A") -> DataFrame:
+    """Whether each first name matches a regular expression, and the name with one text replaced by another."""
+    return _students(spark, root).select(
+        "student_id",
+        str_contains("first_name", pattern).alias("has_pattern"),
+        str_replace("first_name", old, new).alias("name_replaced"),
+    )
+
+
+STUDENT_NAMES_REPLACE_SQL = """
+SELECT student_id, contains(first_name, 'a') AS has_pattern, replace(first_name, 'a', 'A') AS name_replaced FROM students
+"""
+
+
+def class_view_redefine(spark: SparkSession, root: str, class_no: int = 6, view: str = "class_list") -> DataFrame:
+    """A class list as a named view, redefined to show no marks, read, and dropped."""
+    mine = _students(spark, root).filter(F.col("class_no") == class_no)
+    names = mine.select(F.col("student_id").alias("id"), F.col("first_name").alias("name"), "marks")
+    view_create(names, view)
+    rows = view_alter_drop(spark, view, names.drop("marks"))
+    view_alter_drop(spark, view)
+    return rows
+
+
+CLASS_VIEW_REDEFINE_SQL = "SELECT student_id AS id, first_name AS name FROM students WHERE class_no = 6"
+
+# Exam results of one class, for any session that has the three views it reads.
+CLASS_RESULTS = """
+CREATE OR REPLACE TEMPORARY FUNCTION class_results(wanted INT)
+RETURNS TABLE (student_id BIGINT, first_name STRING, last_name STRING, exam_id INT, exam_name STRING, marks INT, result STRING)
+RETURN SELECT s.student_id, s.first_name, s.last_name, m.exam_id, e.exam_name, m.marks,
+              CASE WHEN m.marks >= 40 THEN 'PASS' ELSE 'FAIL' END
+       FROM class_results_students s JOIN class_results_marks m ON m.student_id = s.student_id
+       LEFT JOIN class_results_exams e ON e.exam_id = m.exam_id
+       WHERE s.class_no = wanted
+"""
+
+
+def class_result_sheet(spark: SparkSession, root: str, class_no: int = 6) -> DataFrame:
+    """Current exam results of one class, by the session's table function ``class_results``."""
+    view_create(_students(spark, root), "class_results_students")
+    view_create(latest_marks(read_table(spark, root, "exam_marks")), "class_results_marks")
+    view_create(read_table(spark, root, "exams"), "class_results_exams")
+    spark.sql(CLASS_RESULTS)
+    return routine_table(spark, "SELECT * FROM class_results(:class_no)", class_no=class_no)
+
+
+CLASS_RESULT_SHEET_SQL = f"""
+SELECT s.student_id, s.first_name, s.last_name, m.exam_id, e.exam_name, m.marks,
+       CASE WHEN m.marks >= 40 THEN 'PASS' ELSE 'FAIL' END AS result
+FROM students s JOIN ({LATEST_SQL}) m ON m.student_id = s.student_id LEFT JOIN exams e ON e.exam_id = m.exam_id
+WHERE s.class_no = 6
+"""

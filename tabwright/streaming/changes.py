@@ -177,3 +177,22 @@ def class_summary_stream(
     if last is None:
         return class_counts(students)
     return store.read("class_summary", last, class_counts(students).schema)
+
+
+def students_audit_stream(
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    out: str | None = None,
+    source_root: str | None = None,
+    max_files: int = 1,
+) -> DataFrame:
+    """Audit rows of every applied change, put right when late rows change which earlier ones were applied.
+
+    Each batch stores the audit of the students it touches anew; the latest holds.
+    """
+    store = EpochStore(spark, out, "student_changes")
+    last = _run(spark, root, store, checkpoint, source_root, max_files)
+    if last is None:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+    return _latest(store, "audit", AUDIT_SCHEMA, last)

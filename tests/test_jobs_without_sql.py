@@ -14,6 +14,7 @@ import regex
 
 from tabwright.plans import marks, matrix, rental, school
 from tabwright.sources.tables import read_table
+from tabwright.storage import current_version
 
 _WS = r"\p{White_Space}"
 
@@ -127,3 +128,16 @@ def test_matrix_diagonal_gap_per_block(spark, sf001):
         for r in matrix.marks_matrix_diagonal_gap(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_purge_deletes_idle_renters_with_their_invoices(spark, sf001):
+    audit = rental.renter_retention_purge(spark, sf001)
+    assert audit.select("source", "row_id").distinct().count() == audit.count() > 0 == audit.filter("deleted_at is null").count()
+    renters, invoices = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("renters", "invoices"))
+    kept = {r[0] for r in invoices.filter("issue_date >= '2024-01-01' or return_date is null").select("renter_id").collect()}
+    gone = {r[0] for r in renters.select("renter_id").collect()} - kept
+    assert {r.row_id for r in audit.filter("source = 'renters'").collect()} == gone
+    want = {r.inv_no for r in invoices.collect() if r.renter_id in gone}
+    assert {r.row_id for r in audit.filter("source = 'invoices'").collect()} == want
+    left = current_version(spark, "invoices")
+    assert left.count() + len(want) == invoices.count() and not {r.renter_id for r in left.collect()} & gone

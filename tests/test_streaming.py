@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.plans import bank, changes
 from tabwright.sources.tables import read_table
 from tabwright.streaming.bank import account_guarded_withdrawals_stream
-from tabwright.streaming.changes import class_summary_stream, student_changes_stream, student_changes_stream_audit
+from tabwright.streaming.changes import class_summary_stream, student_changes_stream, student_changes_stream_audit, students_audit_stream
 from tabwright.streaming.marks import exam_marks_stream_ingest
 from tests.oracle import rows_of_spark
 
@@ -88,5 +88,6 @@ def test_student_stream_audit_matches_batch(spark, sf001):
     rest()
     student_changes_stream(spark, sf001, **kwargs)
     got = student_changes_stream_audit(spark, f"{out}/out")
-    want = changes.students_audit_trail(spark, sf001)
-    assert rows_of_spark(got) == rows_of_spark(want)
+    want = rows_of_spark(changes.students_audit_trail(spark, sf001))
+    assert rows_of_spark(got) == want
+    assert rows_of_spark(students_audit_stream(spark, sf001, **kwargs)) == want
