@@ -17,6 +17,7 @@ repeated rows are packed once each; an empty table gives an empty table.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from tabwright.storage import store
 
 END_ID = 1
-# Words whose ids a worker remembers, at most.
-_MEMORY = 200_000
-_words: dict[str, bytes] = {}
+# Words and signs whose ids a worker remembers, at most.
+_MEMORY = 750_000
+_ids: dict[str, bytes] = {}
+# Letters up to an ASCII character that is none, or whatever is left before a space.
+_PART = re.compile(r"[^\W\d_]++(?=[\x00-\x7f]|\Z)|[^ \n]+")
 
 
 def fill_plan(counts: dict[int, int], width: int) -> pd.DataFrame:
@@ -81,23 +84,30 @@ def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     return chosen
 
 
+def _remember(tokenizer, words: list[str]) -> None:
+    """Encode new words together, which costs less than a call for each; their ids are told apart by where they begin."""
+    for start in range(0, len(words), 10_000):
+        some = words[start : start + 10_000]
+        found = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.cumsum([len(w) + 1 for w in some])
+        cuts = (4 * np.searchsorted([begin for begin, _ in found.offsets], ends)).tolist()
+        _ids.update((w, ids[a:b]) for w, a, b in zip(some, [0, *cuts], cuts))
+
+
 def _token_bytes(tokenizer, text: str) -> bytes:
     """The text's ids as little-endian 32-bit numbers.
 
-    The tokenizer never joins across a space, so its answer for each word
-    is remembered.
+    The tokenizer never joins across white space, nor a letter to an ASCII
+    sign after it, so its answer for each part between them is remembered.
     """
-    words = text.split(" ")
-    new = list({w for w in words if w not in _words})
-    if new:
-        if len(_words) + len(new) > _MEMORY:
-            _words.clear()
-            new = list(set(words))
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for word, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                _words[word] = np.array(e.ids, "<u4").tobytes()
-    return b"".join(map(_words.__getitem__, words))
+    parts = _PART.findall(text)
+    new = set(parts).difference(_ids)
+    if len(_ids) + len(new) > _MEMORY:
+        _ids.clear()
+        new = set(parts)
+    _remember(tokenizer, list(new))
+    return b"".join(map(_ids.__getitem__, parts))
 
 
 def token_pieces(
@@ -105,7 +115,7 @@ def token_pieces(
 ) -> DataFrame:
     """Each document's tokens, cut at every ``width``: (key, start, length, ids_crc32, doc_tokens[, ids]).
 
-    ``tokenizer_file`` describes a tokenizer that drops white space.
+    ``tokenizer_file`` describes a tokenizer that drops white space and parts words from signs.
     """
     kind = docs.schema[key].dataType.simpleString()
 

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tabwright.llm import (
     exact_dedup,
@@ -211,6 +214,17 @@ def test_packing_fills_sequences_and_places_every_piece_once(spark):
     assert max(ends.values()) <= 64 and len(ends) <= 1.02 * fewest
 
 
+def test_tokens_are_those_of_the_whole_text(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts that put signs, marks, white space and special tokens next to letters.
+    texts = ["", None, " \n", "don't stop.\n\nNow", "a<|endoftext|>x <|ENDOFTEXT|>", "e\u0301 a\u0301. =\u0338 H\u0331", "\u00bd3x_y\u201d.\u201d", "q\x1cz\t\u03a3\u0391\u03a3,", "word " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer, found = Tokenizer.from_file(vocabulary), {}
+    for r in packing.token_pieces(docs, vocabulary, with_ids=True).orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).extend(struct.unpack(f"<{r.length}I", r.ids))
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("counts,room", [({5: 2, 7: 1}, 11), ({4: 3}, 3), ({}, 9), ({2: 9, 9: 1}, 13)])
 def test_closest_fill_is_the_best_there_is(counts, room):
     chosen = packing.closest_fill(counts, room)
