@@ -9,8 +9,9 @@ neither. Whole batches of texts run through the table at once.
 
 Every hit is then read in its window of neighbouring text: inside quotation
 marks or after a word of reporting it counts as quoted, otherwise as abuse,
-which weighs more when other hits are near. A logistic model of these
-counts, fitted to the same labelled documents, gives the score.
+which weighs more when other hits are near. A misspelt term counts as most of
+an exact one, unless clean documents hold that word too. A logistic model of
+these counts, fitted to the same labelled documents, gives the score.
 
 Defined cases: null and empty texts have no hits and get the model's base
 score; words are lowered and compared whole; a table without labelled toxic
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +41,8 @@ _DEAD, _EXACT = 0, 1
 # Letters beyond this code point are treated alike.
 _CODES = 0x3000
 _NEAR = 60
+# What a misspelt term counts, next to 1 for an exact one. Labelled documents hold too few of them to learn it.
+_MISSPELT = 0.7
 _OPENING = re.compile(r"[\"“„«‹‘]\s*[^\"”“»›’]*$")
 _CLOSING = re.compile(r"^[^\"“„«‹‘]*[\"”“»›’]")
 _REPORTED = re.compile(r"\b(said|says|say|called|calls|call|wrote|writes|quoted?|the (?:word|term|phrase|insult))\W+(?:\w+\W+){0,3}$", re.I)
@@ -56,8 +59,11 @@ class Automaton:
     longest: int
 
 
-def lexicon_automaton(terms: list[str], fuzzy_from: int = 5) -> Automaton:
-    """The terms' trie intersected with one edit, for terms of ``fuzzy_from`` letters or more."""
+def lexicon_automaton(terms: list[str], fuzzy_from: int = 5, harmless: Iterable[str] = ()) -> Automaton:
+    """The terms' trie intersected with one edit, for terms of ``fuzzy_from`` letters or more.
+
+    A word that begins with a ``harmless`` one is no misspelling up to there.
+    """
     children: list[dict[str, int]] = [{}]
     ends: set[int] = set()
     deepest = [0]
@@ -72,6 +78,16 @@ def lexicon_automaton(terms: list[str], fuzzy_from: int = 5) -> Automaton:
             node = children[node][c]
         deepest[node] = max(deepest[node], len(term))
         ends.add(node)
+    plain: set[int] = set()
+    for word in harmless:
+        node = 0
+        for c in word:
+            if c not in children[node]:
+                children[node][c] = len(children)
+                children.append({})
+                deepest.append(0)
+            node = children[node][c]
+        plain.add(node)
     alphabet = sorted({c for kids in children for c in kids})
 
     def with_gaps(places: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
@@ -87,6 +103,9 @@ def lexicon_automaton(terms: list[str], fuzzy_from: int = 5) -> Automaton:
             if not edits and deepest[node] >= fuzzy_from:
                 found.add((node, 1))
                 found.update((kid, 1) for kid in children[node].values() if deepest[kid] >= fuzzy_from)
+        if any(not edits and node in plain for node, edits in found):
+            exact = {place for place in found if not place[1]}
+            return frozenset(place for place in with_gaps(exact) if not place[1] or place[0] not in ends)
         return with_gaps(found)
 
     start = with_gaps({(0, 0)})
@@ -158,14 +177,15 @@ def _in_blocks(texts: list[str | None]) -> Iterator[list[str]]:
 
 
 def features(texts: list[str | None], automaton: Automaton) -> np.ndarray:
-    """Per text: abuse by exact terms, by misspelt ones, quoted hits, and the densest window."""
-    out = np.zeros((len(texts), 4))
+    """Per text: abuse, quoted hits, and the densest window; a misspelt term counts as a part of an exact one."""
+    out = np.zeros((len(texts), 3))
     found = ((text, hits) for block in _in_blocks(texts) for text, hits in zip(block, find_terms(block, automaton)))
     for row, (text, hits) in zip(out, found):
-        own = [(a, exact) for a, b, exact in hits if not is_quoted(text, a, b)]
-        exact = np.array([a for a, e in own if e])
-        crowd = (np.searchsorted(exact, exact + 2 * _NEAR) - np.arange(len(exact))).max(initial=0)
-        row[:] = np.log1p([len(exact), len(own) - len(exact), len(hits) - len(own), crowd])
+        own = [(a, 1.0 if exact else _MISSPELT) for a, b, exact in hits if not is_quoted(text, a, b)]
+        places, sums = np.array([a for a, _ in own]), np.cumsum([0.0, *(part for _, part in own)])
+        crowd = (sums[np.searchsorted(places, places + 2 * _NEAR)] - sums[:-1]).max(initial=0)
+        quoted = sum(1.0 if exact else _MISSPELT for *_, exact in hits) - sums[-1]
+        row[:] = np.log1p([sums[-1], quoted, crowd])
     return out
 
 
@@ -220,18 +240,37 @@ def learn_terms(labelled: DataFrame, ratio: float = 50.0) -> list[str]:
     return terms
 
 
+def harmless_words(labelled: DataFrame, automaton: Automaton, ratio: float = 10.0) -> list[str]:
+    """Words that only look like misspelt terms: in several clean documents, and not ``ratio`` times as frequent in toxic ones."""
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = []
+            for label, text in zip(b["label"], b["text"]):
+                text = (text or "").lower()
+                found += [(w, label) for w in {text[a:e] for a, e, exact in next(find_terms([text], automaton)) if not exact}]
+            yield pd.DataFrame(found, columns=["word", "label"]).astype({"word": str, "label": "int64"})
+
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    even = sizes.get(1, 0) / max(1, sizes.get(0, 0))
+    counts = labelled.select("label", "text").mapInPandas(work, "word string, label long").groupBy("word")
+    counts = counts.agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
+    return sorted(r["word"] for r in counts.filter((F.col("clean") > 1) & (F.col("toxic") < ratio * even * F.col("clean"))).collect())
+
+
 def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> Model:
     """Fit lexicon and model to at most ``rows`` labelled documents (text, label), chosen by hash."""
     sample = store(labelled.select("text", "label").orderBy(F.xxhash64("text"), "label").limit(rows).repartition(32), "toxicity_sample")
     terms = learn_terms(sample)
     automaton = lexicon_automaton(terms)
+    automaton = lexicon_automaton(terms, harmless=harmless_words(sample, automaton))
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             x = features(b["text"].tolist(), automaton)
-            yield pd.DataFrame({f"x{i}": x[:, i] for i in range(4)} | {"label": b["label"].astype("int64")})
+            yield pd.DataFrame({f"x{i}": x[:, i] for i in range(3)} | {"label": b["label"].astype("int64")})
 
-    found = sample.mapInPandas(work, "x0 double, x1 double, x2 double, x3 double, label long").toPandas().to_numpy(float)
+    found = sample.mapInPandas(work, "x0 double, x1 double, x2 double, label long").toPandas().to_numpy(float)
     return Model(automaton, _logistic(found[:, :-1], found[:, -1]), terms)
 
 

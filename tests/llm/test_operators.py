@@ -196,10 +196,21 @@ def test_toxicity_is_learned_from_labels(spark):
     assert set(model.terms) == {"grunfel", "snorbit"}
     scores = model.score(["you grunfel river snorbit", "river and stone", "", None])
     assert scores[0] > 0.5 > 0.3 > scores[1:].max()
+    # Misspelt on purpose.
+    assert model.score(["you grunfal river snorbitt and grumfel snorbi"])[0] > 0.5
     empty = spark.createDataFrame([], "text string, label int")
     assert toxicity.with_scores(empty, model).count() == 0 and not toxicity.fit(empty).terms
 
 
+def test_words_of_clean_documents_are_no_misspelt_terms(spark):
+    rows = [("you grunfel there", 1)] * 4 + [("the grunfol and the grunfolds", 0)] * 6 + [("grunfal", 0)]
+    table = spark.createDataFrame(rows, "text string, label int")
+    harmless = toxicity.harmless_words(table, toxicity.lexicon_automaton(["grunfel"]))
+    assert "grunfol" in harmless and "grunfal" not in harmless
+    automaton = toxicity.lexicon_automaton(["grunfel"], harmless=harmless)
+    assert [len(h) for h in toxicity.find_terms(["grunfol", "grunfal", "grunfel"], automaton)] == [0, 1, 1]
+
+
 def test_packing_fills_sequences_and_places_every_piece_once(spark):
     pick = random.Random(5)
     rows = [(i, 0, pick.choice([3, 7, 64, 50, 33, pick.randint(1, 64)])) for i in range(500)]
