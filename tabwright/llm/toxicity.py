@@ -14,7 +14,8 @@ an exact one, unless clean documents hold that word too. A logistic model of
 these counts, fitted to the same labelled documents, gives the score.
 
 Defined cases: null and empty texts have no hits and get the model's base
-score; words are lowered and compared whole; a table without labelled toxic
+score; words are lowered and compared whole; in scripts without spaces a term may
+begin at any letter; a table without labelled toxic
 documents gives an empty lexicon and scores at the base rate; repeated rows
 are scored each.
 """
@@ -38,13 +39,15 @@ FIT_ROWS = 8_000
 _SHORTEST, _LONGEST = 4, 12
 _WORD = re.compile(r"[^\W\d_]+")
 _DEAD, _EXACT = 0, 1
-# Letters beyond this code point are treated alike.
-_CODES = 0x3000
+# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, bopomofo and Chinese characters.
+_UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x3130), (0x31A0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1B000, 0x1B170), (0x20000, 0x32000))
+# A letter is a syllable or a word in these and in Korean, so two make a term.
+_DENSE = re.compile("[\u1100-\u11ff\u3005-\u9fff\uac00-\ud7a3\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U00031fff]")
 _NEAR = 60
 # What a misspelt term counts, next to 1 for an exact one. Labelled documents hold too few of them to learn it.
 _MISSPELT = 0.7
-_OPENING = re.compile(r"[\"“„«‹‘]\s*[^\"”“»›’]*$")
-_CLOSING = re.compile(r"^[^\"“„«‹‘]*[\"”“»›’]")
+_OPENING = re.compile(r"[\"“„«‹‘「『]\s*[^\"”“»›’」』]*$")
+_CLOSING = re.compile(r"^[^\"“„«‹‘「『]*[\"”“»›’」』]")
 _REPORTED = re.compile(r"\b(said|says|say|called|calls|call|wrote|writes|quoted?|the (?:word|term|phrase|insult))\W+(?:\w+\W+){0,3}$", re.I)
 
 
@@ -126,31 +129,53 @@ def lexicon_automaton(terms: list[str], fuzzy_from: int = 5, harmless: Iterable[
     fuzzy = np.zeros(len(steps), bool)
     for places, n in numbers.items():
         fuzzy[n] = any(node in ends for node, _ in places)
-    letters = np.full(_CODES, len(alphabet), np.int32)
-    for i, c in enumerate(alphabet):
-        letters[min(ord(c), _CODES - 1)] = i
+    # The last place is for all letters beyond the lexicon's own.
+    letters = np.full(max(map(ord, alphabet), default=0) + 2, len(alphabet), np.int32)
+    letters[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
     table = np.array([steps[i] for i in range(len(steps))], np.int32)
     return Automaton(letters, table, fuzzy, 2, max(map(len, terms), default=0))
 
 
-_IS_LETTER = np.array([chr(i).isalpha() for i in range(_CODES)])
+_IS_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
+_IS_UNSPACED = np.zeros(0x110000, bool)
+for _from, _to in _UNSPACED:
+    _IS_UNSPACED[_from:_to] = _IS_LETTER[_from:_to]
 
 
-def find_terms(texts: list[str], automaton: Automaton) -> Iterator[list[tuple[int, int, bool]]]:
-    """For each text its hits: (start, end, exact), by code point of the lowered text."""
-    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.minimum(codes, _CODES - 1)
+def _word_places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; without spaces between them, one may start at any letter."""
     letter = np.concatenate([[False], _IS_LETTER[codes], [False]])
     turns = np.flatnonzero(letter[1:] != letter[:-1])
     starts, ends = turns[::2], turns[1::2]
+    anywhere = np.flatnonzero(_IS_UNSPACED[codes])
+    if len(anywhere):
+        # A word of another script may follow such a letter directly.
+        after = anywhere[letter[anywhere + 2]] + 1
+        starts = np.union1d(starts, np.concatenate([anywhere, after]))
+        ends = ends[np.searchsorted(ends, starts, side="right")]
+    return starts, ends
+
+
+def _apart(starts: np.ndarray, ends: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    """Which hits stay: a misspelt one beside another in the same run of letters is the same term, begun elsewhere."""
+    beside = (np.diff(starts) <= 2) & (ends[1:] == ends[:-1])
+    return exact | ~(np.append(False, beside)[: len(exact)] | np.append(beside & exact[1:], False)[: len(exact)])
+
+
+def find_terms(texts: list[str], automaton: Automaton) -> Iterator[list[tuple[int, int, bool]]]:
+    """For each text its hits: (start, end, exact), by code point of the lowered text."""
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    starts, ends = _word_places(codes)
+    letters = automaton.letters[np.minimum(codes, len(automaton.letters) - 1)]
     state, active = np.full(len(starts), automaton.start, np.int32), np.arange(len(starts))
     for i in range(automaton.longest + 2):
         active = active[(starts[active] + i < ends[active]) & (state[active] > _EXACT)]
         if not len(active):
             break
-        state[active] = automaton.step[state[active], automaton.letters[codes[starts[active] + i]]]
+        state[active] = automaton.step[state[active], letters[starts[active] + i]]
     over = (ends - starts) > automaton.longest + 2
     hit = np.flatnonzero((state == _EXACT) | automaton.fuzzy[state] & ~over)
+    hit = hit[_apart(starts[hit], ends[hit], state[hit] == _EXACT)]
     edges = np.cumsum([0] + [len(t) + 1 for t in texts])
     of = np.searchsorted(starts[hit], edges)
     for i in range(len(texts)):
@@ -199,24 +224,40 @@ class Model:
         return 1 / (1 + np.exp(-(features(texts, self.automaton) @ self.weights[1:] + self.weights[0])))
 
 
+def _first_places(text: str) -> dict[str, str]:
+    """Each word, or what follows a letter where no spaces part words, and what stands before its first place."""
+    first: dict[str, str] = {}
+    before = ""
+    for word in _WORD.findall(text):
+        first.setdefault(word, before)
+        if not word.isascii():
+            for i in range(len(word)):
+                if _IS_UNSPACED[ord(word[i])] or i and _IS_UNSPACED[ord(word[i - 1])]:
+                    first.setdefault(word[i : i + _LONGEST], word[max(0, i - 3) : i] or before)
+        before = word
+    return first
+
+
+def _shortest(word: str) -> int:
+    return 2 if _DENSE.match(word) else _SHORTEST
+
+
 def _contexts(docs: DataFrame, only: set[str] | None = None) -> dict[str, int]:
     """After how many different words each word beginning first occurs in a document.
 
     Unlike a count of documents, copies of one passage do not add to it.
     """
-    heads = {p[:_SHORTEST] for p in only or ()}
+    heads = {p[: _shortest(p)] for p in only or ()}
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = set()
             for t in b["text"]:
-                words = _WORD.findall((t or "").lower())
                 first: dict[str, str] = {}
-                # Read from the end, so that the first place of a word is the one that stays.
-                first_places = dict(zip(reversed(words), reversed(["", *words[:-1]])))
-                for word, before in first_places.items():
-                    if len(word) >= _SHORTEST and (only is None or word[:_SHORTEST] in heads):
-                        first.update((word[:n], before) for n in range(_SHORTEST, min(len(word), _LONGEST) + 1))
+                for word, before in reversed(_first_places((t or "").lower()).items()):
+                    least = _shortest(word)
+                    if len(word) >= least and (only is None or word[:least] in heads):
+                        first.update((word[:n], before) for n in range(least, min(len(word), _LONGEST) + 1))
                 found.update((p, zlib.crc32(w.encode("utf-8", "surrogatepass"))) for p, w in first.items() if only is None or p in only)
             yield pd.DataFrame(list(found), columns=["part", "place"]).astype({"part": str, "place": "int64"})
 

@@ -211,6 +211,22 @@ def test_words_of_clean_documents_are_no_misspelt_terms(spark):
     assert [len(h) for h in toxicity.find_terms(["grunfol", "grunfal", "grunfel"], automaton)] == [0, 1, 1]
 
 
+@pytest.mark.parametrize("text,at", [("你是白痴吗", [2]), ("この馬鹿野郎め。馬鹿", [2, 8]), ("너는 바보야", [3]), ("白天", []), ("一个 idiot", [3]), ("你是idiot吗", [2])])
+def test_terms_are_found_in_every_script(text, at):
+    automaton = toxicity.lexicon_automaton(["白痴", "馬鹿", "바보", "idiot"])
+    assert [a for a, _, exact in next(toxicity.find_terms([text], automaton)) if exact] == at
+
+
+def test_terms_are_learned_where_no_spaces_part_words(spark):
+    pick = random.Random(4)
+    # Made-up sentences of random characters, some with an insult.
+    plain = lambda n: "".join(pick.choices("山水天地人大小中上下日月火木金土", k=n))
+    rows = [(plain(20) + ("白痴" + plain(9) + "白痴" if i % 5 == 0 else "") + plain(20), int(i % 5 == 0)) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    toxic, clean = model.score(["山水白痴天地白痴", "山水天地"])
+    assert "白痴" in model.terms and toxic > 0.5 > clean
+
+
 def test_packing_fills_sequences_and_places_every_piece_once(spark):
     pick = random.Random(5)
     rows = [(i, 0, pick.choice([3, 7, 64, 50, 33, pick.randint(1, 64)])) for i in range(500)]
