@@ -4,8 +4,8 @@ The lexicon is learned from labelled documents: word beginnings that occur
 in many toxic and hardly any other documents. Their trie is intersected
 with a Levenshtein automaton of one edit, and the product is made
 deterministic, so one table lookup per letter decides for a word whether
-it starts with a term, is a term with one letter wrong, missing, added, or
-neither. Whole batches of texts run through the table at once.
+it starts with a term, with a term that has one letter wrong, missing or
+added, or with neither. Whole batches of texts run through the table at once.
 
 Every hit is then read in its window of neighbouring text: inside quotation
 marks or after a word of reporting it counts as quoted, otherwise as abuse,
@@ -39,6 +39,8 @@ FIT_ROWS = 8_000
 _SHORTEST, _LONGEST = 4, 12
 _WORD = re.compile(r"[^\W\d_]+")
 _DEAD, _EXACT = 0, 1
+# A misspelt term has ended, and any ending may follow.
+_ENDING = (-1, 1)
 # Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, bopomofo and Chinese characters.
 _UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x3130), (0x31A0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1B000, 0x1B170), (0x20000, 0x32000))
 # A letter is a syllable or a word in these and in Korean, so two make a term.
@@ -99,16 +101,25 @@ def lexicon_automaton(terms: list[str], fuzzy_from: int = 5, harmless: Iterable[
         return frozenset(places | gaps)
 
     def after(places: frozenset[tuple[int, int]], c: str) -> frozenset[tuple[int, int]]:
-        found = set()
+        if _ENDING in places:
+            # Only an exact term can add to that.
+            places = frozenset(place for place in places if not place[1])
+            found = {_ENDING}
+        else:
+            found = set()
         for node, edits in places:
             if c in children[node]:
                 found.add((children[node][c], edits))
+                if edits and children[node][c] in ends:
+                    found.add(_ENDING)
             if not edits and deepest[node] >= fuzzy_from:
                 found.add((node, 1))
                 found.update((kid, 1) for kid in children[node].values() if deepest[kid] >= fuzzy_from)
         if any(not edits and node in plain for node, edits in found):
             exact = {place for place in found if not place[1]}
             return frozenset(place for place in with_gaps(exact) if not place[1] or place[0] not in ends)
+        if _ENDING in found:
+            return frozenset({_ENDING, *(place for place in found if not place[1])})
         return with_gaps(found)
 
     start = with_gaps({(0, 0)})
@@ -128,7 +139,7 @@ def lexicon_automaton(terms: list[str], fuzzy_from: int = 5, harmless: Iterable[
         steps[numbers[places]] = row
     fuzzy = np.zeros(len(steps), bool)
     for places, n in numbers.items():
-        fuzzy[n] = any(node in ends for node, _ in places)
+        fuzzy[n] = any(node in ends or node == _ENDING[0] for node, _ in places)
     # The last place is for all letters beyond the lexicon's own.
     letters = np.full(max(map(ord, alphabet), default=0) + 2, len(alphabet), np.int32)
     letters[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
@@ -136,6 +147,7 @@ def lexicon_automaton(terms: list[str], fuzzy_from: int = 5, harmless: Iterable[
     return Automaton(letters, table, fuzzy, 2, max(map(len, terms), default=0))
 
 
+_IS_DIGIT = np.array([chr(i).isdecimal() for i in range(0x110000)])
 _IS_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 _IS_UNSPACED = np.zeros(0x110000, bool)
 for _from, _to in _UNSPACED:
@@ -147,6 +159,12 @@ def _word_places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     letter = np.concatenate([[False], _IS_LETTER[codes], [False]])
     turns = np.flatnonzero(letter[1:] != letter[:-1])
     starts, ends = turns[::2], turns[1::2]
+    # One digit between letters belongs to the word, as a wrong letter; more would be too many.
+    joined = np.flatnonzero(starts[1:] - ends[:-1] == 1)
+    joined = joined[_IS_DIGIT[codes[ends[joined]]]]
+    if len(joined):
+        last = np.delete(np.arange(len(ends)), joined)
+        ends = ends[last[np.searchsorted(last, np.arange(len(ends)))]]
     anywhere = np.flatnonzero(_IS_UNSPACED[codes])
     if len(anywhere):
         # A word of another script may follow such a letter directly.
@@ -173,8 +191,7 @@ def find_terms(texts: list[str], automaton: Automaton) -> Iterator[list[tuple[in
         if not len(active):
             break
         state[active] = automaton.step[state[active], letters[starts[active] + i]]
-    over = (ends - starts) > automaton.longest + 2
-    hit = np.flatnonzero((state == _EXACT) | automaton.fuzzy[state] & ~over)
+    hit = np.flatnonzero((state == _EXACT) | automaton.fuzzy[state])
     hit = hit[_apart(starts[hit], ends[hit], state[hit] == _EXACT)]
     edges = np.cumsum([0] + [len(t) + 1 for t in texts])
     of = np.searchsorted(starts[hit], edges)

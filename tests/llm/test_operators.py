@@ -170,7 +170,7 @@ def test_a_long_chain_is_one_component(spark):
     assert len({found[i] for i in range(501)}) == 1 and found[900] == found[901] != found[0]
 
 
-@pytest.mark.parametrize("word,kind", [("idiot", "exact"), ("idiots", "exact"), ("idoit", None), ("idot", "near"), ("idiit", "near"), ("iddiot", "near"), ("scm", None), ("id", None)])
+@pytest.mark.parametrize("word,kind", [("idiot", "exact"), ("idiots", "exact"), ("idoit", None), ("idot", "near"), ("idiit", "near"), ("iddiot", "near"), ("scm", None), ("id", None), ("idjots", "near"), ("id1ot", "near"), ("id1ots", "near"), ("idio", "near"), ("idiom", "near"), ("idioms", None), ("worthlezzness", None), ("worhtless", None), ("wothlessness", "near"), ("id10t", None)])
 def test_automaton_finds_terms_within_one_edit(word, kind):
     automaton = toxicity.lexicon_automaton(["idiot", "scum", "worthless"])
     hits = list(toxicity.find_terms([f"a {word} b"], automaton))[0]
