@@ -8,8 +8,8 @@ substrings; looking up those values finds every such code. What is found
 is ranked by exact distance. The radius is the one that held nearly all
 true neighbours within the sample, and grows for a query that finds too few.
 
-Vectors are indexed in blocks, and queries visit the blocks, so neither
-side is ever held whole.
+Vectors are indexed in blocks, and queries visit them in blocks of the same
+size, so neither side is ever held whole.
 
 Defined cases: vectors that are null, zero, of another length than most, or
 that hold null or non-finite numbers take no part; rows equal in id and
@@ -120,6 +120,16 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & ~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0)
 
 
+def in_blocks(rows: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """All vectors and all queries, once for each pair of a block of vectors and one of queries; both hold about ``block`` rows at most."""
+    blocks, parts = rows.count() // block + 1, rows.filter("asks").count() // block + 1
+    own = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    placed = rows.select(own(blocks).alias("block"), each(parts).alias("part"), "id", "v")
+    asking = rows.filter("asks").select(each(blocks).alias("block"), own(parts).alias("part"), "id", F.xxhash64("v").alias("query"), "v")
+    return placed, asking
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding", block: int = 8192, sample: int = SAMPLE) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` nearest rows of each row that ``is_query`` holds for."""
     rows = vectors.filter(F.coalesce(usable(vector), F.lit(False)) & F.col(key).isNotNull())
@@ -131,7 +141,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
         return rows.sparkSession.createDataFrame([], empty)
     some = bounded_sample(rows, F.xxhash64("id", "v"), sample).select("v").toPandas()["v"]
     codes = learn_codes(np.stack(some.to_list()), k)
-    blocks = rows.count() // block + 1
 
     def search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if index.empty or queries.empty:
@@ -142,8 +151,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
             found.append(pd.DataFrame({"query_id": one, "query": name, "vec_id": ids, "score": away}))
         return pd.concat(found)
 
-    placed = rows.select(F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).alias("block"), "id", "v")
-    asking = rows.filter("asks").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "id", F.xxhash64("v").alias("query"), "v")
-    found = placed.groupBy("block").cogroup(asking.groupBy("block")).applyInPandas(search, "query_id long, query long, vec_id long, score double")
+    placed, asking = in_blocks(rows, block)
+    found = placed.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(search, "query_id long, query long, vec_id long, score double")
     best = Window.partitionBy("query_id", "query").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

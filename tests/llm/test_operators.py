@@ -270,6 +270,15 @@ def test_rules_judge_hosts_subdomains_and_paths(spark):
     assert {r.url_verdict for r in got.values()} <= {"allow", "block"} and url_filter.judge(pages.limit(0), rules).count() == 0
 
 
+def test_blocks_of_vectors_and_of_queries_are_bounded(spark):
+    rows = spark.range(900).select("id", F.array(F.rand(0), F.rand(1)).alias("v"), F.lit(True).alias("asks")).cache()
+    placed, asking = neighbours.in_blocks(rows, 100)
+    for side in (placed, asking):
+        assert side.groupBy("block", "part").count().agg(F.max("count")).first()[0] < 200
+    pairs = placed.withColumnRenamed("id", "other").join(asking.select("block", "part", "id"), ["block", "part"])
+    assert pairs.count() == pairs.select("other", "id").distinct().count() == 900 * 900
+
+
 def test_vectors_find_their_true_neighbours(spark):
     points = np.random.default_rng(0).normal(size=(900, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(points)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [1.0]), (2004, points[0].tolist())]
@@ -285,6 +294,13 @@ def test_vectors_find_their_true_neighbours(spark):
     assert hits >= 0.9 * 45
 
 
+def test_many_queries_get_the_same_neighbours_as_few(spark):
+    points = np.random.default_rng(1).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    few, many = (neighbours.nearest(table, F.col("vec_id") % n == 0, k=3, block=100).filter("query_id % 50 = 0").collect() for n in (50, 1))
+    assert len(few) == 36 and sorted(few) == sorted(many)
+
+
 def test_weak_labels_reveal_which_labellers_are_right():
     pick = np.random.default_rng(0)
     truth = pick.random(4000) < 0.8
