@@ -5,7 +5,8 @@ subdomains; the longest fitting rule wins. The URLs that rules judge are
 the labelled ones from which gradient-boosted trees learn to judge the
 rest, by lexical features: lengths, depth, digit ratio, entropy, parameter
 counts, and how often URLs with the same host ending or first folder are
-blocked.
+blocked. Those shares count all labelled URLs; only the trees are fitted to
+a sample.
 
 Defined cases: a URL that is null or has no ``://`` has an empty host and
 path and fits no rule; when the rules judge no URL, or all alike, the
@@ -73,12 +74,15 @@ def _lexical(urls: DataFrame, url: str) -> DataFrame:
             "digits": F.regexp_count(whole, F.lit("[0-9]")) / F.greatest(F.length(whole), F.lit(1)),
             "entropy": _entropy(whole),
             "parameters": F.regexp_count(whole, F.lit("[?&][^=&#]+=")).cast("double"),
-            "suffix": F.substring_index(host, ".", -1),
-            "folder": F.regexp_extract(path, "^/([^/]*)", 1),
+            **_groups(),
         }
     )
 
 
+def _groups() -> dict[str, Column]:
+    return {"suffix": F.substring_index("url_host", ".", -1), "folder": F.regexp_extract("url_path", "^/([^/]*)", 1)}
+
+
 def _with_rates(urls: DataFrame, rates: dict[str, DataFrame], base: float) -> DataFrame:
     for kind in _KINDS:
         urls = urls.join(rates[kind], kind, "left").fillna(base, [f"{kind}_rate"])
@@ -90,17 +94,19 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url",
     parts = pages.withColumns({"url_host": host_of(url), "url_path": path_of(url)})
     parts = parts.withColumn("url_match", matched_rule(F.col("url_host"), F.col("url_path"), rules))
     known = parts.filter("url_match is not null").select(url, "url_host", "url_path", (F.col("url_match.verdict") == "block").cast("double").alias("label"))
-    known = store(_lexical(bounded_sample(known, F.xxhash64(url), rows).repartition(8), url), "labelled_urls")
-    total, base = known.agg(F.count(F.lit(1)), F.avg("label")).first()
+    groups = known.withColumns(_groups()).groupBy(*_KINDS).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked"))
+    groups = store(groups, "url_groups")
+    total, base = groups.agg(F.sum("n"), F.sum("blocked") / F.sum("n")).first()
     rule, verdict = F.col("url_match.rule").alias("url_rule"), F.col("url_match.verdict")
     kept = [*pages.columns, "url_host", "url_path", rule]
     if not total or base in (0.0, 1.0):
         return parts.select(*kept, F.coalesce(verdict, F.lit("block" if base == 1.0 else "allow")).alias("url_verdict"))
     rates = {
         # Rare endings stay near the overall rate.
-        kind: store(known.groupBy(kind).agg(((F.sum("label") + 5 * base) / (F.count(F.lit(1)) + 5)).alias(f"{kind}_rate")), f"{kind}_rates")
+        kind: store(groups.groupBy(kind).agg(((F.sum("blocked") + 5 * base) / (F.sum("n") + 5)).alias(f"{kind}_rate")), f"{kind}_rates")
         for kind in _KINDS
     }
+    known = store(_lexical(bounded_sample(known, F.xxhash64(url), rows).repartition(8), url), "labelled_urls")
     trees = GBTClassifier(featuresCol="url_features", predictionCol="url_blocked", maxIter=20, maxDepth=4, seed=0)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(_NUMBERS), outputCol="url_features"), trees]).fit(_with_rates(known, rates, base))
     own = F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("url_page")

@@ -270,6 +270,16 @@ def test_rules_judge_hosts_subdomains_and_paths(spark):
     assert {r.url_verdict for r in got.values()} <= {"allow", "block"} and url_filter.judge(pages.limit(0), rules).count() == 0
 
 
+def test_folders_count_beyond_the_fitting_sample(spark):
+    pick = random.Random(6)
+    verdicts = {f"{pick.getrandbits(32):08x}": v for v in ("allow", "block") for _ in range(25)}
+    urls = [f"http://rules.com/{f}/{i}" for f in verdicts for i in range(6)] + [f"http://other.com/{f}/7" for f in verdicts]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    judged = url_filter.judge(pages, [(v, f"rules.com/{f}/") for f, v in verdicts.items()], rows=50).filter("url_rule is null").collect()
+    right = [r.url_verdict == verdicts[r.url.split("/")[3]] for r in judged]
+    assert len(right) == 50 and sum(right) >= 48
+
+
 def test_blocks_of_vectors_and_of_queries_are_bounded(spark):
     rows = spark.range(900).select("id", F.array(F.rand(0), F.rand(1)).alias("v"), F.lit(True).alias("asks")).cache()
     placed, asking = neighbours.in_blocks(rows, 100)
