@@ -6,13 +6,13 @@ what looks and stands alike but fits no pattern. It tags words as the
 beginning, the inside or the outside of a secret by their shape, the words
 before and after, and traits of the whole text, and is decoded by Viterbi.
 
-A word without a digit is outside by definition. That cuts the chain into
-short runs of words with digits, which are decoded one by one, exactly as
-the whole chain would be.
+All words of a text form one chain. Where a word is so plainly outside that
+no neighbour can change it, the chain falls apart; only the short runs
+between such words are decoded, with the same result as the whole chain.
 
 Defined cases: a null text has no secrets; a text is read whole; spans are
 in code points, the end exclusive; where the model's span overlaps that of
-a pattern, the pattern's stays; without any run to learn from, the model
+a pattern, the pattern's stays; without any secret to learn from, the model
 adds nothing.
 """
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,15 +31,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.sampling import bounded_sample
+from tabwright.storage import store
 
-# Documents, and of these runs of words, that the model is fitted to, at most.
+# Documents, and of these windows of words, that the model is fitted to, at most.
 FIT_DOCS, FIT_RUNS = 20_000, 4_000
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_WORD = re.compile(r"(?<!\S)[^\s\d]*\d\S*", re.A)
+_WORD = re.compile(r"\S+")
+_NUMBERED = re.compile(r"(?<!\S)[^\s\d]*\d", re.A)
 _CORE = re.compile(r"[A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_=-]")
-_SIZE, _FEATURES, _LONGEST = 1 << 12, 11, 16
+_SIZE, _FEATURES, _WINDOW = 1 << 12, 11, 8
+# Distinct words whose weights a task remembers.
+_REMEMBERED = 200_000
 _B, _I, _O = range(3)
 SPAN = "array<struct<kind:string,start:long,end:long>>"
 
@@ -53,43 +58,45 @@ def pattern_spans(text: str) -> list[Span]:
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def runs(text: str) -> list[list[tuple[int, int]]]:
-    """Words with a digit, those that only white space separates in one run."""
-    out: list[list[tuple[int, int]]] = []
-    for m in _WORD.finditer(text):
-        if out and text[out[-1][-1][1] : m.start()].isspace():
-            out[-1].append(m.span())
-        else:
-            out.append([m.span()])
-    return out
-
-
 def _shape(word: str) -> str:
     return re.sub(r"(.)\1+", r"\1", re.sub(r"[A-Z]", "A", re.sub(r"[a-z]", "a", re.sub(r"\d", "9", word))))[:8]
 
 
-def word_features(text: str, start: int, end: int, crowd: int) -> list[int]:
-    """Hashed features of one word in its text; ``crowd`` is the number of such words there."""
-    word = text[start:end].strip("\"'`,;.()[]{}<>")
-    before = ["", "", *text[max(0, start - 60) : start].split()][-2:]
-    after = [*text[end : end + 30].split(), ""][0]
+def _hashed(*features: str) -> list[int]:
+    return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % _SIZE for f in features]
+
+
+def _traits(whole: str) -> list[int]:
+    """Hashed features of a word: six for itself, then what it tells the next word, the one after that, and the one before."""
+    word = whole.strip("\"'`,;.()[]{}<>")
     n = max(1, len(word))
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(word).values())
     kinds = "".join(k for k, p in (("A", "[A-Z]"), ("a", "[a-z]"), ("x", "[g-z]"), ("9", r"\d"), (".", r"[^\w]")) if re.search(p, word))
-    named = [
+    return _hashed(
         f"length {min(n, 64) // 4}", f"entropy {entropy:.0f}", f"kinds {kinds}", f"kinds {kinds} {min(n, 64) // 8}", f"shape {_shape(word)}",
-        f"digits {4 * sum(c.isdigit() for c in word) // n}", f"before {before[1].lower()[-12:]}", f"second {before[0].lower()[-12:]}",
-        f"after {_shape(after)}", f"crowd {min(crowd, 255).bit_length()}", f"text {'{' in text} {';' in text}",
-    ]
-    return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % _SIZE for f in named]
-
-
-def _tags(run: list[tuple[int, int]], spans: list[Span]) -> list[int]:
-    tags, last = [], None
-    for start, end in run:
-        inside = next((s for s in spans if s[1] < end and start < s[2]), None)
-        tags.append(_O if inside is None else _I if inside is last else _B)
-        last = inside
+        f"digits {4 * sum(c.isdigit() for c in word) // n}", f"before {whole.lower()[-12:]}", f"second {whole.lower()[-12:]}", f"after {_shape(whole[:30])}",
+    )
+
+
+def _text_traits(text: str) -> list[int]:
+    return _hashed(f"crowd {min(len(_NUMBERED.findall(text)), 255).bit_length()}", f"text {'{' in text} {';' in text}")
+
+
+_NO_WORD = _traits("")
+
+
+def _window_features(words: list[str], start: int, end: int, of_text: list[int]) -> list[int]:
+    near = [_traits(words[i]) if 0 <= i < len(words) else _NO_WORD for i in range(start - 2, end + 1)]
+    return [f for i in range(2, len(near) - 1) for f in (*near[i][:6], near[i - 1][6], near[i - 2][7], near[i + 1][8], *of_text)]
+
+
+def _tags(places: list[tuple[int, int]], text: str) -> np.ndarray:
+    """Tags of all words by what the patterns find; of an assignment only the value is secret."""
+    tags, starts = np.full(len(places), _O), [a for a, _ in places]
+    values = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    for start, end in values + [m.span() for p in (_ACCESS, _HEX) for m in p.finditer(text)]:
+        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end)
+        tags[first], tags[first + 1 : last] = _B, _I
     return tags
 
 
@@ -99,6 +106,42 @@ class Field:
     def __init__(self) -> None:
         self.words = np.zeros((_SIZE, 3))
         self.steps = np.zeros((3, 3))
+        self._forget(0)
+
+    def _forget(self, least: int) -> None:
+        self._places: dict[str, int] = {}
+        self._sums = np.zeros((least, 4, 3))
+
+    def emissions(self, words: list[str], of_text: list[int]) -> np.ndarray:
+        """How well each tag fits each word of a text."""
+        new = set(words) - self._places.keys()
+        if len(self._places) + len(new) > len(self._sums):
+            new = set(words)
+            self._forget(max(_REMEMBERED, len(new)))
+        for word in new:
+            weights = self.words[_traits(word)]
+            place = self._places[word] = len(self._places)
+            self._sums[place, 0], self._sums[place, 1:] = weights[:6].sum(axis=0), weights[6:]
+        sums = self._sums[[self._places[w] for w in words]]
+        none, emit = self.words[_NO_WORD], sums[:, 0] + self.words[of_text].sum(axis=0)
+        emit[1:] += sums[:-1, 1]
+        emit[2:] += sums[:-2, 2]
+        emit[:-1] += sums[1:, 3]
+        emit[0] += none[6]
+        emit[:2] += none[7]
+        emit[-1] += none[8]
+        return emit
+
+    def tag(self, emit: np.ndarray) -> np.ndarray:
+        """The likeliest tags of a whole text."""
+        # Another tag of one word changes three steps at most, and may turn an inside after it into a beginning.
+        turn = np.append(np.maximum(emit[1:, _I] - emit[1:, _B], 0), 0)
+        unsure = emit[:, _O] - emit[:, [_B, _I]].max(axis=1) <= 3 * np.ptp(self.steps) + turn
+        tags, edges = np.full(len(emit), _O), np.flatnonzero(np.diff(np.concatenate([[False], unsure, [False]])))
+        for start, end in zip(edges[::2], edges[1::2]):
+            # With the plain word that follows, for the step to it.
+            tags[start : end + 1] = self.decode(emit[start : end + 1])
+        return tags
 
     def _after(self) -> np.ndarray:
         """An inside only follows a beginning or an inside."""
@@ -106,9 +149,9 @@ class Field:
         steps[_O, _I] = -1e9
         return steps
 
-    def decode(self, features: np.ndarray) -> list[int]:
+    def decode(self, emit: np.ndarray) -> list[int]:
         """The likeliest tags of one run, by Viterbi."""
-        emit, steps = self.words[features].sum(axis=1), self._after()
+        steps = self._after()
         best, back = emit[0] + steps[_O], []
         for e in emit[1:]:
             ways = best[:, None] + steps
@@ -146,7 +189,8 @@ class Field:
         total = np.logaddexp.reduce(ahead[-1], axis=1)
         for i in range(length):
             wrong = one[t[:, i]] - np.exp(ahead[i] + behind[i] - total[:, None])
-            np.add.at(words, f[:, i].ravel(), np.repeat(wrong, f.shape[2], axis=0))
+            for tag in (_B, _I, _O):
+                words[:, tag] += np.bincount(f[:, i].ravel(), np.repeat(wrong[:, tag], f.shape[2]), _SIZE)
             if i:
                 pair = np.exp(ahead[i - 1][:, :, None] + after + (emit[:, i] + behind[i])[:, None] - total[:, None, None])
                 steps += np.einsum("na,nb->ab", one[t[:, i - 1]], one[t[:, i]]) - pair.sum(axis=0)
@@ -158,18 +202,15 @@ def all_spans(text: str | None, field: Field) -> list[Span]:
     """The patterns' spans and those that the model adds, by start."""
     text = text or ""
     fixed = pattern_spans(text)
-    found, own = runs(text), []
-    crowd = sum(map(len, found))
-    for run in found:
-        begun = None
-        for (start, end), tag in zip(run, field.decode(np.array([word_features(text, a, b, crowd) for a, b in run]))):
-            if tag == _O:
-                begun = None
-            elif tag == _I and begun is not None:
-                own[begun] = (own[begun][0], end)
-            else:
-                begun = len(own)
-                own.append((start, end))
+    places, own = [m.span() for m in _WORD.finditer(text)], []
+    if not places:
+        return fixed
+    tags = field.tag(field.emissions([text[a:b] for a, b in places], _text_traits(text)))
+    for i in np.flatnonzero(tags != _O):
+        if tags[i] == _I:
+            own[-1] = (own[-1][0], places[i][1])
+        else:
+            own.append(places[i])
     added = []
     for start, end in own:
         core = max(_CORE.finditer(text, start, end), key=lambda m: m.end() - m.start(), default=None)
@@ -179,24 +220,30 @@ def all_spans(text: str | None, field: Field) -> list[Span]:
 
 
 def fit(docs: DataFrame, text: str = "text", rows: int = FIT_DOCS, most: int = FIT_RUNS) -> Field:
-    """A field fitted to runs of at most ``rows`` documents, chosen by hash, and what the patterns find there."""
+    """A field fitted to windows of at most ``rows`` documents, chosen by hash, and what the patterns find there."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for t in b["text"]:
-                spans, found = pattern_spans(t), runs(t)
-                crowd = sum(map(len, found))
-                for run in found:
-                    run = run[:_LONGEST]
-                    out.append((np.concatenate([word_features(t, a, e, crowd) for a, e in run]), _tags(run, spans)))
+                places = [m.span() for m in _WORD.finditer(t)]
+                words, tags, of_text = [t[a:e] for a, e in places], _tags(places, t), _text_traits(t)
+                secret = {int(i) // _WINDOW for i in np.flatnonzero(tags != _O)}
+                # Of the plain windows one a text, anywhere in it.
+                plain = {zlib.crc32(t.encode("utf-8", "surrogatepass")) % (len(words) // _WINDOW + 1)} - secret
+                for start in (_WINDOW * i for i in sorted(secret | plain)):
+                    end = min(start + _WINDOW, len(words))
+                    if start < end:
+                        out.append((_window_features(words, start, end, of_text), tags[start:end].tolist()))
             yield pd.DataFrame(out, columns=["features", "tags"])
 
-    chosen = docs.filter(F.col(text).rlike("[0-9]")).select(F.col(text).alias("text"), F.xxhash64(text).alias("place"))
+    chosen = docs.filter(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.xxhash64(text).alias("place"))
     found = bounded_sample(chosen, F.col("place"), rows).select("text").mapInPandas(work, "features array<long>, tags array<long>")
-    found = found.distinct().orderBy(F.xxhash64("features")).limit(most).toPandas()
+    found = store(found.distinct().withColumn("secret", F.exists("tags", lambda t: t != _O)), "secret_windows")
+    some = lambda kind: found.filter(kind).orderBy(F.xxhash64("features")).limit(most // 2)
+    found = some(F.col("secret")).unionAll(some(~F.col("secret"))).toPandas()
     field = Field()
-    if len(found):
+    if found["secret"].any():
         field.fit([(np.reshape(f, (-1, _FEATURES)), np.asarray(t)) for f, t in zip(found["features"], found["tags"])])
     else:
         field.words[:, _O] = 1.0

@@ -342,3 +342,16 @@ def test_field_learns_to_add_what_looks_alike(spark):
     lone = f"we use pass={key()} here and page 12 too"
     assert [k for k, *_ in secret_scan.all_spans(lone, field)] == ["model"]
     assert secret_scan.all_spans("on page 31 of 90", field) == [] == secret_scan.all_spans(None, field)
+
+
+def test_field_finds_secrets_of_letters_only(spark):
+    pick = random.Random(7)
+    # Made-up keys without any digit.
+    key = lambda: "".join(pick.choices("abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=12))
+    rows = [(f"please set password: {key()} now" if i % 2 else f"on page {i} there are many Words and other things to read",) for i in range(300)]
+    field = secret_scan.fit(spark.createDataFrame(rows, "text string"))
+    text = "please set pwd: KqvTnBxWzRfL now"
+    assert [text[a:b] for _, a, b in secret_scan.all_spans(text, field)] == ["KqvTnBxWzRfL"]
+    assert secret_scan.all_spans("there are other things to read", field) == []
+    for emit in np.random.default_rng(0).normal(scale=6, size=(50, 40, 3)) + [0, 0, 12]:
+        assert field.tag(emit).tolist() == field.decode(emit)
