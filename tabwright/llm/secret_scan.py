@@ -24,6 +24,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -59,6 +60,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _shape(word: str) -> str:
+    if word.isascii() and word.isalpha() and word.islower():
+        return "a"
     return re.sub(r"(.)\1+", r"\1", re.sub(r"[A-Z]", "A", re.sub(r"[a-z]", "a", re.sub(r"\d", "9", word))))[:8]
 
 
@@ -70,12 +73,25 @@ def _traits(whole: str) -> list[int]:
     """Hashed features of a word: six for itself, then what it tells the next word, the one after that, and the one before."""
     word = whole.strip("\"'`,;.()[]{}<>")
     n = max(1, len(word))
-    entropy = -sum(c / n * math.log2(c / n) for c in Counter(word).values())
-    kinds = "".join(k for k, p in (("A", "[A-Z]"), ("a", "[a-z]"), ("x", "[g-z]"), ("9", r"\d"), (".", r"[^\w]")) if re.search(p, word))
-    return _hashed(
-        f"length {min(n, 64) // 4}", f"entropy {entropy:.0f}", f"kinds {kinds}", f"kinds {kinds} {min(n, 64) // 8}", f"shape {_shape(word)}",
-        f"digits {4 * sum(c.isdigit() for c in word) // n}", f"before {whole.lower()[-12:]}", f"second {whole.lower()[-12:]}", f"after {_shape(whole[:30])}",
-    )
+    entropy = _entropy(tuple(sorted(map(word.count, set(word)))) if n < 30 else tuple(Counter(word).values()))
+    if word.isascii() and word.isalpha() and word.islower():
+        kinds = "ax" if word.strip("abcdef") else "a"
+    else:
+        kinds = "".join(k for k, p in (("A", "[A-Z]"), ("a", "[a-z]"), ("x", "[g-z]"), ("9", r"\d"), (".", r"[^\w]")) if re.search(p, word))
+    digits = 0 if word.isalpha() else 4 * sum(c.isdigit() for c in word) // n
+    end = whole.lower()[-12:]
+    return [*_own_traits(min(n, 64) // 4, entropy, kinds, _shape(word), digits), *_hashed(f"before {end}", f"second {end}", f"after {_shape(whole[:30])}")]
+
+
+@lru_cache(1 << 14)
+def _entropy(counts: tuple[int, ...]) -> str:
+    n = sum(counts)
+    return f"{-sum(c / n * math.log2(c / n) for c in counts):.0f}"
+
+
+@lru_cache(1 << 14)
+def _own_traits(length: int, entropy: str, kinds: str, shape: str, digits: int) -> list[int]:
+    return _hashed(f"length {length}", f"entropy {entropy}", f"kinds {kinds}", f"kinds {kinds} {length // 2}", f"shape {shape}", f"digits {digits}")
 
 
 def _text_traits(text: str) -> list[int]:
@@ -118,10 +134,11 @@ class Field:
         if len(self._places) + len(new) > len(self._sums):
             new = set(words)
             self._forget(max(_REMEMBERED, len(new)))
-        for word in new:
-            weights = self.words[_traits(word)]
-            place = self._places[word] = len(self._places)
-            self._sums[place, 0], self._sums[place, 1:] = weights[:6].sum(axis=0), weights[6:]
+        if new:
+            first, weights = len(self._places), self.words[np.array([_traits(word) for word in new])]
+            self._places.update(zip(new, range(first, first + len(new))))
+            self._sums[first : first + len(new), 0] = weights[:, :6].sum(axis=1)
+            self._sums[first : first + len(new), 1:] = weights[:, 6:]
         sums = self._sums[[self._places[w] for w in words]]
         none, emit = self.words[_NO_WORD], sums[:, 0] + self.words[of_text].sum(axis=0)
         emit[1:] += sums[:-1, 1]
