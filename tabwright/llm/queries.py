@@ -11,16 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm import (
+    collocations,
     exact_dedup,
     mixing,
     neighbours,
     packing,
+    phrase_index,
     quality,
     secret_scan,
     sharding,
     simhash,
     toxicity,
     url_filter,
+    whitening,
 )
 from tabwright.llm.sampling import bounded_sample
 from tabwright.sources.tables import read_table
@@ -156,3 +159,28 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(told(F.filter("secrets", lambda s: s["kind"] != "model")), 256).alias("base_sha256"),
         told(F.col("secrets")).alias("spans"),
     )
+
+
+def document_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in the benchmark, in passages of ten words."""
+    index = phrase_index.build(read_table(spark, root, "documents"))
+    found = phrase_index.find(index, read_table(spark, root, "benchmark"), size=10, near=15)
+    return phrase_index.overlap(index, found).select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors along their eight main components, each with variance one."""
+    return whitening.whitened(read_table(spark, root, "embeddings"))
