@@ -208,7 +208,7 @@ def find(index: Index, items: DataFrame, size: int = 10, near: int = 0, text: st
     """
     terms, asked = _from_rarest(windows(items, size, text, key), index.postings)
     asked = store(asked, "test_windows")
-    terms = terms.unionByName(items.sparkSession.createDataFrame([(_START, 0)], "term string, code long"))
+    terms = terms.unionByName(items.sparkSession.range(1).select(F.lit(_START).alias("term"), F.col("id").alias("code")))
     lists = store(index.postings.join(terms, "term").select("block", "code", "places"), "test_postings")
     asked = asked.join(lists.select(F.col("block").alias("in_block"), F.col("code").alias("rarest")), F.col("codes")[0] == F.col("rarest")).drop("rarest")
 
