@@ -155,7 +155,8 @@ def _nearby(held: _Places, words: np.ndarray, place: np.ndarray, near: int) -> t
 
 def _search_block(held: _Places, starts: np.ndarray, asked: pd.DataFrame, near: int) -> Iterator[pd.DataFrame]:
     """All matches of the windows in one block, a bounded number of candidates at a time."""
-    asked = asked[[np.isin(c, held.words).all() for c in asked["codes"]]]
+    here = set(held.words.tolist())
+    asked = asked[[here.issuperset(c.tolist()) for c in asked["codes"]]]
     if asked.empty:
         return
     width = max(map(len, asked["codes"]))
