@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from tabwright.storage import store
 
 END_ID = 1
-# Words and signs whose ids a worker remembers, at most.
+# Words and signs whose ids a worker remembers for each vocabulary, at most.
 _MEMORY = 400_000
-_ids: dict[str, bytes] = {}
+_ids: dict[str, dict[str, bytes]] = {}
 # Letters up to an ASCII character that is none, or whatever is left before a space.
 _PART = re.compile(r"[^\W\d_]++(?=[\x00-\x7f]|\Z)|[^ \n]+")
 
@@ -84,7 +84,7 @@ def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     return chosen
 
 
-def _remember(tokenizer, words: list[str]) -> None:
+def _remember(tokenizer, known: dict[str, bytes], words: list[str]) -> None:
     """Encode new words together, which costs less than a call for each; their ids are told apart by where they begin."""
     for start in range(0, len(words), 10_000):
         some = words[start : start + 10_000]
@@ -92,22 +92,35 @@ def _remember(tokenizer, words: list[str]) -> None:
         ids = np.array(found.ids, "<u4").tobytes()
         ends = np.cumsum([len(w) + 1 for w in some])
         cuts = (4 * np.searchsorted([begin for begin, _ in found.offsets], ends)).tolist()
-        _ids.update((w, ids[a:b]) for w, a, b in zip(some, [0, *cuts], cuts))
+        known.update((w, ids[a:b]) for w, a, b in zip(some, [0, *cuts], cuts))
 
 
-def _token_bytes(tokenizer, text: str) -> bytes:
-    """The text's ids as little-endian 32-bit numbers.
+def _token_bytes(tokenizer, known: dict[str, bytes], texts: list[str]) -> Iterator[bytes]:
+    """Each text's ids as little-endian 32-bit numbers.
 
     The tokenizer never joins across white space, nor a letter to an ASCII
     sign after it, so its answer for each part between them is remembered.
     """
-    parts = _PART.findall(text)
-    new = set(parts).difference(_ids)
-    if len(_ids) + len(new) > _MEMORY:
-        _ids.clear()
-        new = set(parts)
-    _remember(tokenizer, list(new))
-    return b"".join(map(_ids.__getitem__, parts))
+    parts = [_PART.findall(t) for t in texts]
+    new = set().union(*parts).difference(known)
+    if len(known) + len(new) > _MEMORY:
+        known.clear()
+        new = set().union(*parts)
+    _remember(tokenizer, known, list(new))
+    return (b"".join(map(known.__getitem__, p)) for p in parts)
+
+
+def _together(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+    """Runs of texts with ``most`` characters at the utmost; a longer text comes alone."""
+    run, size = [], 0
+    for t in texts:
+        if run and size + len(t) > most:
+            yield run
+            run, size = [], 0
+        run.append(t)
+        size += len(t)
+    if run:
+        yield run
 
 
 def token_pieces(
@@ -124,11 +137,10 @@ def token_pieces(
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        end = np.array([END_ID], "<u4").tobytes()
+        end, known = np.array([END_ID], "<u4").tobytes(), _ids.setdefault(tokenizer_file, {})
         for b in batches:
-            rows = []
-            for k, t in zip(b["key"], b["text"]):
-                ids = _token_bytes(tokenizer, t or "") + end
+            rows, runs = [], _together([t or "" for t in b["text"]])
+            for k, ids in zip(b["key"], (ids + end for run in runs for ids in _token_bytes(tokenizer, known, run))):
                 for at in range(0, len(ids), 4 * width):
                     piece = ids[at : at + 4 * width]
                     rows.append((k, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
