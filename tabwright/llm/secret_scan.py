@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -42,9 +43,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _WORD = re.compile(r"\S+")
 _NUMBERED = re.compile(r"(?<!\S)[^\s\d]*\d", re.A)
 _CORE = re.compile(r"[A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_=-]")
+_PAST_F = re.compile("[g-z]")
 _SIZE, _FEATURES, _WINDOW = 1 << 12, 11, 8
 # Distinct words whose weights a task remembers.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _B, _I, _O = range(3)
 SPAN = "array<struct<kind:string,start:long,end:long>>"
 
@@ -59,10 +61,13 @@ def pattern_spans(text: str) -> list[Span]:
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def _shape(word: str) -> str:
-    if word.isascii() and word.isalpha() and word.islower():
-        return "a"
-    return re.sub(r"(.)\1+", r"\1", re.sub(r"[A-Z]", "A", re.sub(r"[a-z]", "a", re.sub(r"\d", "9", word))))[:8]
+# ASCII letters as A or a, decimal digits of all scripts as 9.
+_CLASSES = {c: "9" for c in range(sys.maxunicode + 1) if chr(c).isdecimal()} | {c: "Aa"[chr(c).islower()] for c in range(128) if chr(c).isalpha()}
+
+
+@lru_cache(1 << 16)
+def _shape(classes: str) -> str:
+    return re.sub(r"(.)\1+", r"\1", classes)[:8]
 
 
 def _hashed(*features: str) -> list[int]:
@@ -74,13 +79,16 @@ def _traits(whole: str) -> list[int]:
     word = whole.strip("\"'`,;.()[]{}<>")
     n = max(1, len(word))
     entropy = _entropy(tuple(sorted(map(word.count, set(word)))) if n < 30 else tuple(Counter(word).values()))
-    if word.isascii() and word.isalpha() and word.islower():
-        kinds = "ax" if word.strip("abcdef") else "a"
-    else:
-        kinds = "".join(k for k, p in (("A", "[A-Z]"), ("a", "[a-z]"), ("x", "[g-z]"), ("9", r"\d"), (".", r"[^\w]")) if re.search(p, word))
-    digits = 0 if word.isalpha() else 4 * sum(c.isdigit() for c in word) // n
-    end = whole.lower()[-12:]
-    return [*_own_traits(min(n, 64) // 4, entropy, kinds, _shape(word), digits), *_hashed(f"before {end}", f"second {end}", f"after {_shape(whole[:30])}")]
+    classes = word.translate(_CLASSES)
+    kinds = "".join(k for k in "Aa9" if k in classes)
+    if "a" in kinds and word.strip("abcdef") and _PAST_F.search(word):
+        kinds += "x"
+    if not (word.isalnum() or word.replace("_", "a").isalnum()):
+        kinds += "."
+    digits = 4 * sum(map(str.isdigit, word)) // n if "9" in kinds else 0
+    before = zlib.crc32(whole.lower()[-12:].encode("utf-8", "surrogatepass"))
+    after = _shape(classes if len(whole) == n <= 30 else whole[:30].translate(_CLASSES))
+    return [*_own_traits(min(n, 64) // 4, entropy, kinds, _shape(classes), digits), before % _SIZE, before // _SIZE % _SIZE, _after_trait(after)]
 
 
 @lru_cache(1 << 14)
@@ -94,6 +102,11 @@ def _own_traits(length: int, entropy: str, kinds: str, shape: str, digits: int)
     return _hashed(f"length {length}", f"entropy {entropy}", f"kinds {kinds}", f"kinds {kinds} {length // 2}", f"shape {shape}", f"digits {digits}")
 
 
+@lru_cache(1 << 14)
+def _after_trait(shape: str) -> int:
+    return _hashed(f"after {shape}")[0]
+
+
 def _text_traits(text: str) -> list[int]:
     return _hashed(f"crowd {min(len(_NUMBERED.findall(text)), 255).bit_length()}", f"text {'{' in text} {';' in text}")
 
@@ -130,7 +143,7 @@ class Field:
 
     def emissions(self, words: list[str], of_text: list[int]) -> np.ndarray:
         """How well each tag fits each word of a text."""
-        new = set(words) - self._places.keys()
+        new = set(words).difference(self._places)
         if len(self._places) + len(new) > len(self._sums):
             new = set(words)
             self._forget(max(_REMEMBERED, len(new)))
@@ -219,10 +232,13 @@ def all_spans(text: str | None, field: Field) -> list[Span]:
     """The patterns' spans and those that the model adds, by start."""
     text = text or ""
     fixed = pattern_spans(text)
-    places, own = [m.span() for m in _WORD.finditer(text)], []
-    if not places:
+    words = text.split()
+    if not words:
+        return fixed
+    tags, own = field.tag(field.emissions(words, _text_traits(text))), []
+    if (tags == _O).all():
         return fixed
-    tags = field.tag(field.emissions([text[a:b] for a, b in places], _text_traits(text)))
+    places = [m.span() for m in _WORD.finditer(text)]
     for i in np.flatnonzero(tags != _O):
         if tags[i] == _I:
             own[-1] = (own[-1][0], places[i][1])
@@ -255,7 +271,9 @@ def fit(docs: DataFrame, text: str = "text", rows: int = FIT_DOCS, most: int = F
             yield pd.DataFrame(out, columns=["features", "tags"])
 
     chosen = docs.filter(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.xxhash64(text).alias("place"))
-    found = bounded_sample(chosen, F.col("place"), rows).select("text").mapInPandas(work, "features array<long>, tags array<long>")
+    # Spread again, since the sample's limit leaves it in one partition.
+    chosen = bounded_sample(chosen, F.col("place"), rows).repartition(F.col("place"))
+    found = chosen.select("text").mapInPandas(work, "features array<long>, tags array<long>")
     found = store(found.distinct().withColumn("secret", F.exists("tags", lambda t: t != _O)), "secret_windows")
     some = lambda kind: found.filter(kind).orderBy(F.xxhash64("features")).limit(most // 2)
     found = some(F.col("secret")).unionAll(some(~F.col("secret"))).toPandas()
