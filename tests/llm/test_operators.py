@@ -17,6 +17,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from tabwright.llm import (
     exact_dedup,
@@ -252,6 +254,16 @@ def test_tokens_are_those_of_the_whole_text(spark):
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)}
 
 
+def test_each_vocabulary_has_its_own_ids(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "One two THREE one")], "doc_id long, text string").coalesce(1)
+    for words in (["one", "two", "THREE", "One"], ["two", "One", "one", "THREE"]):
+        tokenizer = Tokenizer(WordLevel({w: i for i, w in enumerate(words)}, unk_token="one"))
+        tokenizer.pre_tokenizer = Whitespace()
+        tokenizer.save(path := str(tmp_path / f"{words[0]}.json"))
+        (row,) = packing.token_pieces(docs, path, with_ids=True).collect()
+        assert struct.unpack("<5I", row.ids) == (*map(words.index, ["One", "two", "THREE", "one"]), packing.END_ID)
+
+
 @pytest.mark.parametrize("counts,room", [({5: 2, 7: 1}, 11), ({4: 3}, 3), ({}, 9), ({2: 9, 9: 1}, 13)])
 def test_closest_fill_is_the_best_there_is(counts, room):
     chosen = packing.closest_fill(counts, room)
@@ -260,6 +272,19 @@ def test_closest_fill_is_the_best_there_is(counts, room):
     assert all(k <= counts[n] for n, k in chosen.items())
 
 
+def test_chains_get_their_likeliest_tags():
+    """Against the sum of every possible tagging of short chains."""
+    random = np.random.default_rng(2)
+    for length in (1, 2, 5, 6):
+        field = secret_scan.Field()
+        field.steps = random.normal(size=(3, 3)) * 2
+        emit = random.normal(size=(length, 3)) * 3
+        steps = field._after()
+        score = lambda tags: sum(emit[i, t] + steps[tags[i - 1] if i else secret_scan._O, t] for i, t in enumerate(tags))
+        best = max(itertools.product(range(3), repeat=length), key=score)
+        assert tuple(field.decode(emit)) == best == tuple(field.tag(emit))
+
+
 def test_rules_judge_hosts_subdomains_and_paths(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = ["http://WWW.Example.com/en/1?x=/y", "https://a.example.com/en/", "http://example.com/de/", "http://notexample.org", None, "no scheme", "x://com#/a"]
