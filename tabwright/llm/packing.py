@@ -30,7 +30,7 @@ from tabwright.storage import store
 
 END_ID = 1
 # Words and signs whose ids a worker remembers for each vocabulary, at most.
-_MEMORY = 400_000
+_MEMORY = 550_000
 _ids: dict[str, dict[str, bytes]] = {}
 # Letters up to an ASCII character that is none, or whatever is left before a space.
 _PART = re.compile(r"[^\W\d_]++(?=[\x00-\x7f]|\Z)|[^ \n]+")
