@@ -115,12 +115,14 @@ def stat_percentile(
 def stat_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair of columns, in one aggregate pass.
 
-    NULL for a constant column instead of failing.
+    A pair counts the rows where both columns are present. NULL for a
+    constant column instead of failing.
     """
     pairs = [(a, b) for a in cols for b in cols]
     aggs = []
     for a, b in pairs:
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
         aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"{a}|{b}"))
     row = df.agg(*aggs)
     return row.select(

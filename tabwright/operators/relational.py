@@ -172,9 +172,15 @@ def join_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -
     return df.join(df.groupBy(*keys).agg(*aggs), list(keys), "inner")
 
 
+def _exact_count(c: str) -> Column:
+    return F.count(c).cast("decimal(20,0)")
+
+
 def subquery_above_average(df: DataFrame, c: str) -> DataFrame:
     """Rows above the overall mean of ``c``."""
-    return df.filter(F.col(c) > df.select(F.avg(c)).scalar())
+    # A mean is rounded; the sum is not.
+    n, total = df.select(_exact_count(c)).scalar(), df.select(F.sum(c)).scalar()
+    return df.filter(F.col(c) * n > total)
 
 
 def subquery_at_max(df: DataFrame, c: str) -> DataFrame:
@@ -184,8 +190,10 @@ def subquery_at_max(df: DataFrame, c: str) -> DataFrame:
 
 def subquery_correlated(df: DataFrame, keys: Sequence[str], c: str, op: str = "=") -> DataFrame:
     """Rows whose ``c`` compares with their own group's mean as ``op`` asks."""
-    means = df.groupBy(*keys).agg(F.avg(c).alias("__group_mean"))
-    return df.join(means, list(keys)).filter(_CMP[op](F.col(c), F.col("__group_mean"))).drop("__group_mean")
+    groups = df.groupBy(*keys).agg(F.sum(c).alias("__group_sum"), _exact_count(c).alias("__group_n"))
+    # The value times the count against the sum, since a mean is rounded.
+    kept = df.join(groups, list(keys)).filter(_CMP[op](F.col(c) * F.col("__group_n"), F.col("__group_sum")))
+    return kept.drop("__group_sum", "__group_n")
 
 
 # ------------------------------------------------------------------- aggregates

@@ -28,8 +28,13 @@ def source_rows(spark: SparkSession, rows, schema: StructType | str | None = Non
 
 
 def source_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """CSV files with a header; types from ``schema``, else inferred (an extra pass over the data)."""
+    """CSV files with a header; types from ``schema``, else inferred (an extra pass over the data).
+
+    An empty field is NULL, a quoted empty one is empty text.
+    """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    # No field holds this character, so only fields without quotes are NULL.
+    reader = reader.option("nullValue", "\x00")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

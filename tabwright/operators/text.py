@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.text import TERM_PATTERN
+from tabwright.functions.text import TERM_PATTERN, terms
+from tabwright.storage import write_version
 
 
 def _terms(df: DataFrame, c: str, lower: bool = True) -> DataFrame:
@@ -15,8 +18,8 @@ def _terms(df: DataFrame, c: str, lower: bool = True) -> DataFrame:
 
 def text_palindromes(df: DataFrame, c: str, min_length: int = 1) -> DataFrame:
     """Terms (lower-cased letter and digit runs) equal to their reverse, with how often they occur."""
-    terms = _terms(df, c).filter(F.char_length("term") >= min_length)
-    return terms.filter(F.col("term") == F.reverse("term")).groupBy("term").agg(F.count(F.lit(1)).alias("count"))
+    found = _terms(df, c).filter(F.char_length("term") >= min_length)
+    return found.filter(F.col("term") == F.reverse("term")).groupBy("term").agg(F.count(F.lit(1)).alias("count"))
 
 
 def text_anagram_groups(df: DataFrame, c: str) -> DataFrame:
@@ -30,7 +33,39 @@ def text_anagram_groups(df: DataFrame, c: str) -> DataFrame:
 
 def text_postings(df: DataFrame, id_col: str, c: str) -> DataFrame:
     """``(term, id, count)``: how often each lower-cased term occurs in each row's text."""
-    terms = df.select(
+    found = df.select(
         F.col(id_col), F.explode(F.regexp_extract_all(F.lower(F.col(c)), F.lit(TERM_PATTERN), 0)).alias("term")
     )
-    return terms.groupBy("term", id_col).agg(F.count(F.lit(1)).alias("count"))
+    return found.groupBy("term", id_col).agg(F.count(F.lit(1)).alias("count"))
+
+
+def text_index(df: DataFrame, id_col: str, c: str) -> DataFrame:
+    """Store where each lower-cased term stands in each row's text: ``(term, id, places)``.
+
+    Rows are written in the order of their terms, so that a lookup skips all
+    parts of the files that hold other terms. A term that very many rows
+    share is spread over tasks and files.
+    """
+    places = df.select(F.col(id_col).alias("id"), F.posexplode(terms(c)).alias("place", "term"))
+    lists = places.groupBy("term", "id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return write_version(lists.repartitionByRange("term", "id").sortWithinPartitions("term", "id"), "text_index")
+
+
+def text_search(index: DataFrame, searches: Sequence[str]) -> DataFrame:
+    """``(search, id, n_phrase)``: rows holding all terms of a search, and how often they stand together in order.
+
+    Only the index rows of the terms asked for are read. Searches without
+    terms find nothing; a search given twice counts once.
+    """
+    spark = index.sparkSession
+    asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches) if s is not None], "search string")
+    asked = asked.select("search", F.posexplode(terms("search")).alias("offset", "term"))
+    wanted = sorted({r["term"] for r in asked.select("term").distinct().collect()})
+    found = index.filter(F.col("term").isin(wanted)).join(F.broadcast(asked), "term")
+    starts = F.transform("places", lambda p: p - F.col("offset"))
+    lists = found.select("search", "id", "term", starts.alias("starts"))
+    needed = asked.groupBy("search").agg(F.countDistinct("term").alias("needed"))
+    held = lists.groupBy("search", "id").agg(F.countDistinct("term").alias("held"), F.collect_list("starts").alias("starts"))
+    together = F.aggregate(F.slice("starts", 2, F.greatest(F.size("starts") - 1, F.lit(0))), F.col("starts")[0], lambda both, s: F.array_intersect(both, s))
+    held = held.join(F.broadcast(needed), "search").filter("held = needed")
+    return held.select("search", "id", F.size(together).cast("long").alias("n_phrase"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.dates import year_range
 from tabwright.functions.numeric import share_percent
 from tabwright.functions.text import fold_key
+from tabwright.operators.hierarchy import team_totals
 from tabwright.operators.ordering import top_k
 from tabwright.operators.quality import check_foreign_key
 from tabwright.sources.tables import read_table
@@ -409,3 +410,29 @@ def distinct_job_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 DISTINCT_JOB_TITLES_SQL = "SELECT job_title, COUNT(*) AS n_employees FROM employees GROUP BY job_title"
+
+
+# ------------------------------------------------------------------ whole teams
+
+def manager_team_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Size, salaries and depth of everyone below each manager, through all levels."""
+    emp = _emp(spark, root)
+    totals = team_totals(emp, "emp_id", "manager_id", "salary")
+    return totals.join(emp.select("emp_id", "emp_name"), "emp_id").select(
+        "emp_id", "emp_name", "direct", "team_size", F.col("team_total").cast("decimal(20,2)").alias("team_salary"), "levels"
+    )
+
+
+MANAGER_TEAM_TOTALS_SQL = """
+WITH RECURSIVE above(member, manager, path) AS (
+  SELECT e.emp_id, m.emp_id, [e.emp_id, m.emp_id] FROM employees e JOIN employees m ON e.manager_id = m.emp_id
+  UNION ALL
+  SELECT a.member, m.emp_id, list_append(a.path, m.emp_id)
+  FROM above a JOIN employees e ON e.emp_id = a.manager JOIN employees m ON e.manager_id = m.emp_id
+  WHERE NOT list_contains(a.path, m.emp_id))
+SELECT m.emp_id, m.emp_name, COUNT(*) FILTER (e.manager_id = m.emp_id) AS direct, COUNT(*) AS team_size,
+       COALESCE(SUM(e.salary), 0) AS team_salary, MAX(len(path) - 1) AS levels
+FROM above JOIN employees e ON e.emp_id = member JOIN employees m ON m.emp_id = manager
+WHERE member <> manager
+GROUP BY m.emp_id, m.emp_name
+"""

@@ -16,6 +16,7 @@ from tabwright.functions.text import full_name
 from tabwright.operators.charts import chart_histogram
 from tabwright.operators.ordering import positions
 from tabwright.operators.sequences import Scan, chunked_scan, max_gain, record_breaks
+from tabwright.operators.summaries import KeptSummary
 from tabwright.sources.tables import read_table
 from tabwright.storage import write_version
 
@@ -453,3 +454,29 @@ c AS (SELECT CAST(LEAST(FLOOR((v - lo) / w) + 1, 10) AS INTEGER) AS bin, COUNT(*
 SELECT g.bin, lo + (g.bin - 1) * w AS bin_lo, lo + g.bin * w AS bin_hi, COALESCE(c.n, 0) AS n
 FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11)) g CROSS JOIN s LEFT JOIN c ON c.bin = g.bin
 """
+
+
+def student_marks_summary_upkeep(spark: SparkSession, root: str, since: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Each student's marks in short, stored before ``since`` and then mended from the later entries alone."""
+    marks = _marks(spark, root)
+    late = ~F.coalesce(F.col("entered_at") < F.lit(since).cast(marks.schema["entered_at"].dataType), F.lit(False))
+    before = KeptSummary("student_id", "exam_id", "marks", "entered_at").with_batch(marks.filter(~late))
+    after = before.with_batch(marks.filter(late))
+    arrived = marks.filter(late).select("student_id").distinct().withColumn("arrived", F.lit(True))
+    return after.summary.join(arrived, "student_id", "left").select(
+        "student_id",
+        F.col("n_items").alias("n_exams"),
+        F.col("n_values").alias("n_marks"),
+        F.col("total").alias("sum_marks"),
+        F.col("least").alias("min_marks"),
+        F.col("greatest").alias("max_marks"),
+        F.coalesce("arrived", F.lit(False)).alias("updated"),
+    )
+
+
+STUDENT_MARKS_SUMMARY_UPKEEP_SQL = f"""
+SELECT student_id, COUNT(*) AS n_exams, COUNT(marks) AS n_marks, COALESCE(SUM(marks), 0) AS sum_marks,
+       MIN(marks) AS min_marks, MAX(marks) AS max_marks,
+       student_id IN (SELECT student_id FROM exam_marks WHERE entered_at >= '2024-12-01') AS updated
+FROM ({LATEST_SQL}) GROUP BY student_id
+"""
