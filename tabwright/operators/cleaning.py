@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.operators.matrix import exact_percentiles
 from tabwright.operators.sequences import Scan, chunked_scan
 from tabwright.plans.profile import profile
 
@@ -19,11 +20,13 @@ def profile_schema(df: DataFrame) -> DataFrame:
 def profile_describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quartiles and maximum per column.
 
-    One aggregate pass; the quartiles are exact ``percentile`` values.
+    The quartiles are found by repeated counts, so memory doesn't grow with
+    the number of distinct values.
     """
     aggs = []
     for c in cols:
         v = F.col(c).cast("double")
+        quartile = {q: F.lit(value).cast("double") for q, value in exact_percentiles(df, c, [25, 50, 75]).items()}
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -31,9 +34,9 @@ def profile_describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("std"),
                 F.min(v).alias("min"),
-                F.percentile(v, 0.25).alias("q25"),
-                F.percentile(v, 0.5).alias("q50"),
-                F.percentile(v, 0.75).alias("q75"),
+                quartile[25].alias("q25"),
+                quartile[50].alias("q50"),
+                quartile[75].alias("q75"),
                 F.max(v).alias("max"),
             )
         )

@@ -8,6 +8,7 @@ Operations on whole rows group by ``i``; reshapes are pure arithmetic on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -100,11 +101,66 @@ def stat_spread(df: DataFrame, c: str, ddof: int = 0, keys: Sequence[str] = ())
     return df.groupBy(*keys).agg(var(c).alias("variance"), sd(c).alias("std"))
 
 
+def values_at(df: DataFrame, c: str, places: Sequence[int], accuracy: int = 10_000) -> dict[int, object]:
+    """The values at ``places``, from 0, of the column's ascending values without NULLs.
+
+    Values near each place are estimated from a sketch, then all rows below
+    and up to them are counted. Either one of them is the value asked for, or
+    the two nearest bound a range some thousand times narrower, which is
+    searched next. Memory doesn't grow with the column.
+    """
+    v, found = F.col(c), {}
+    rows = df.agg(F.count(c)).first()[0]
+    spans = {p: (None, None, 0, rows) for p in places if 0 <= p < rows}
+    while spans:
+        near = []
+        for p, (low, high, below, up_to) in spans.items():
+            inside = F.lit(True)
+            inside = inside if low is None else inside & (v > F.lit(low))
+            inside = inside if high is None else inside & (v < F.lit(high))
+            part = (p - below + 0.5) / (up_to - below)
+            parts = [min(max(part + d / accuracy, 0.0), 1.0) for d in (-2, 0, 2)]
+            near.append(F.percentile_approx(F.when(inside, v), parts, accuracy))
+        tried = sorted({x for xs in df.agg(*near).first() for x in xs})
+        counts = df.agg(*[f for x in tried for f in (F.count_if(v < F.lit(x)), F.count_if(v <= F.lit(x)))]).first()
+        for p, (low, high, below, up_to) in list(spans.items()):
+            for x, less, most in zip(tried, counts[::2], counts[1::2]):
+                if less <= p < most:
+                    found[p] = x
+                    del spans[p]
+                    break
+                if most <= p and most > below:
+                    low, below = x, most
+                elif less > p and less < up_to:
+                    high, up_to = x, less
+            else:
+                spans[p] = (low, high, below, up_to)
+    return found
+
+
+def exact_percentiles(df: DataFrame, c: str, qs: Sequence[float]) -> dict[float, float | None]:
+    """Percentiles (0 to 100) of the whole column, linearly interpolated; None without values."""
+    last = df.agg(F.count(c)).first()[0] - 1
+    if last < 0:
+        return dict.fromkeys(qs)
+    at = {q: q / 100.0 * last for q in qs}
+    found = values_at(df, c, sorted({f(p) for p in at.values() for f in (math.floor, math.ceil)}))
+    ends = {q: (float(found[math.floor(p)]), float(found[math.ceil(p)])) for q, p in at.items()}
+    return {q: low + (at[q] % 1) * (high - low) if high != low else low for q, (low, high) in ends.items()}
+
+
 def stat_percentile(
     df: DataFrame, c: str, qs: Sequence[float] = (50.0,), keys: Sequence[str] = (), exact: bool = True,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Linearly interpolated percentiles (``q`` in 0..100), exact or approximate."""
+    """Linearly interpolated percentiles (``q`` in 0..100), exact or approximate.
+
+    Exact ones of the whole column need no more memory for more values; with
+    ``keys``, one task counts the distinct values of a group.
+    """
+    if exact and not keys:
+        rows = [(float(q), value) for q, value in exact_percentiles(df, c, qs).items()]
+        return df.sparkSession.createDataFrame(rows, "q double, value double")
     fn = (lambda q: F.percentile(F.col(c), q / 100.0)) if exact else (
         lambda q: F.percentile_approx(F.col(c), q / 100.0, accuracy)
     )

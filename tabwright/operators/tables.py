@@ -121,6 +121,24 @@ def write_sorted(
     w.parquet(path)
 
 
+def write_interleaved(df: DataFrame, path: str, cols: Sequence[str], files: int | None = None) -> None:
+    """Store rows so that range lookups on any one of ``cols`` skip most files.
+
+    Each column is cut into ranges of about equally many rows, and rows go
+    along a curve that takes the bits of the range numbers in turn, so a
+    file covers a narrow range of every column. NULLs come first.
+    """
+    n = files or df.sparkSession.sparkContext.defaultParallelism
+    bits = -(-n.bit_length() // len(cols)) + 2
+    cuts = df.agg(*[F.percentile_approx(c, [i / 2**bits for i in range(1, 2**bits)]) for c in cols]).first()
+    place = F.lit(0).cast("long")
+    for i, (c, at) in enumerate(zip(cols, cuts)):
+        number = F.coalesce(F.size(F.filter(F.lit(sorted(set(at or []))), lambda x: x < F.col(c))), F.lit(0))
+        for b in range(bits):
+            place = place + F.shiftleft(F.shiftright(number, b).bitwiseAND(1).cast("long"), b * len(cols) + i)
+    df.withColumn("__place", place).repartitionByRange(n, "__place", *cols).sortWithinPartitions("__place", *cols).drop("__place").write.parquet(path)
+
+
 def write_partitioned(
     df: DataFrame, path: str, lead: str, rest: Sequence[str] = (), files: int | None = None
 ) -> None:

@@ -27,6 +27,7 @@ from tabwright.functions.dates import minute_number
 from tabwright.operators.ordering import head_tail
 from tabwright.operators.sequences import Scan, chunked_scan
 from tabwright.operators.tables import view_create
+from tabwright.operators.versions import store_version, version_changes
 from tabwright.sources.tables import read_table
 from tabwright.storage import append_rows, new_location, store, write_version
 
@@ -396,3 +397,24 @@ v AS (SELECT student_id, first_name, last_name, class_no, marks, NULL::TIMESTAMP
 SELECT student_id, row_number() OVER w - 1 AS version, first_name, last_name, class_no, marks, valid_from, lead(valid_from) OVER w AS valid_to
 FROM v WINDOW w AS (PARTITION BY student_id ORDER BY valid_from NULLS FIRST, change_id)
 """
+
+
+def students_versions_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What the change feed does to the students in all: who is added, removed or changed, and in which columns."""
+    old = store_version(read_table(spark, root, "students"), "student_id")
+    new = store_version(student_changes_apply(spark, root).select(*old.rows.columns[:-1]), "student_id")
+    return version_changes(old, new)
+
+
+_STUDENT_COLUMNS = ["first_name", "last_name", "email", "dob", "admission_date", "department_id", "department_name", "class_no", "marks"]
+
+STUDENTS_VERSIONS_DIFF_SQL = f"""
+WITH new AS ({STUDENT_CHANGES_APPLY_SQL})
+SELECT * FROM (
+  SELECT COALESCE(o.student_id, n.student_id) AS student_id,
+         CASE WHEN o.student_id IS NULL THEN 'INSERT' WHEN n.student_id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS action,
+         CASE WHEN o.student_id IS NOT NULL AND n.student_id IS NOT NULL THEN concat_ws(',',
+           {", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _STUDENT_COLUMNS)}) END AS changed
+  FROM students o FULL JOIN new n ON o.student_id = n.student_id)
+WHERE changed IS NULL OR changed <> ''
+"""

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.tables import write_interleaved
 from tabwright.sources.tables import RAW_TABLES, read_table
 from tabwright.storage import new_location
 
@@ -160,3 +161,23 @@ CATALOG_CREATE_LOAD_SQL = " UNION ALL ".join(
     f"(SELECT COUNT(*) FROM (DESCRIBE {t})) + {1 if t == 'students' else 0} AS n_columns FROM {t}"
     for t in RAW_TABLES
 )
+
+
+def invoices_two_way_layout(
+    spark: SparkSession, root: str, movie_from: int = 10, movie_to: int = 12, day_from: str = "2024-03-01", day_to: str = "2024-03-07"
+) -> DataFrame:
+    """Invoices of some films and those of some days, both read from one layout that skips files either way."""
+    invoices = read_table(spark, root, "invoices")
+    path = new_location(spark, "layouts", "invoices_two_way")
+    write_interleaved(invoices, path, ["movie_id", "issue_date"])
+    stored = spark.read.schema(invoices.schema).parquet(path)
+    lookup = lambda name, rows: rows.select(F.lit(name).alias("lookup"), *invoices.columns)
+    days = F.col("issue_date").between(F.lit(day_from).cast("date"), F.lit(day_to).cast("date"))
+    return lookup("movie", stored.filter(F.col("movie_id").between(movie_from, movie_to))).unionByName(lookup("day", stored.filter(days)))
+
+
+INVOICES_TWO_WAY_LAYOUT_SQL = """
+SELECT 'movie' AS lookup, * FROM invoices WHERE movie_id BETWEEN 10 AND 12
+UNION ALL
+SELECT 'day', * FROM invoices WHERE issue_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-07'
+"""

@@ -480,3 +480,22 @@ SELECT student_id, COUNT(*) AS n_exams, COUNT(marks) AS n_marks, COALESCE(SUM(ma
        student_id IN (SELECT student_id FROM exam_marks WHERE entered_at >= '2024-12-01') AS updated
 FROM ({LATEST_SQL}) GROUP BY student_id
 """
+
+
+def exam_day_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Exams of one day that have students in common, and how many."""
+    exams = read_table(spark, root, "exams").filter("exam_date is not null").select("exam_id", "exam_date")
+    # Only days with several exams can hold a clash, which leaves out most marks before the join.
+    shared = exams.groupBy("exam_date").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("exam_date")
+    taken = _marks(spark, root).join(exams.join(shared, "exam_date"), "exam_id").select("exam_date", "student_id", "exam_id").distinct()
+    first, second = taken.withColumnRenamed("exam_id", "exam_a"), taken.withColumnRenamed("exam_id", "exam_b")
+    pairs = first.join(second, ["exam_date", "student_id"]).filter("exam_a < exam_b")
+    return pairs.groupBy("exam_a", "exam_b", "exam_date").agg(F.count(F.lit(1)).alias("n_students"))
+
+
+EXAM_DAY_CLASHES_SQL = """
+WITH taken AS (SELECT DISTINCT exam_id, student_id, exam_date FROM exam_marks JOIN exams USING (exam_id) WHERE exam_date IS NOT NULL)
+SELECT a.exam_id AS exam_a, b.exam_id AS exam_b, a.exam_date, COUNT(*) AS n_students
+FROM taken a JOIN taken b ON a.student_id = b.student_id AND a.exam_date = b.exam_date AND a.exam_id < b.exam_id
+GROUP BY ALL
+"""

@@ -786,3 +786,30 @@ def renter_retention_purge(spark: SparkSession, root: str, cutoff: str | dt.date
         deleted = audit_delete(rows.join(gone, "renter_id", "left_semi"), F.lit(True), key, F.localtimestamp())
         audit.append(deleted.select(F.lit(table).alias("source"), F.col("key").cast("bigint").alias("row_id"), "action", F.col("at").alias("deleted_at")))
     return append_rows(audit[0].unionByName(audit[1]), "rental_deletes")
+
+
+def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """For renters by the month of their first rental: how many rent in each later month."""
+    month = lambda c: F.trunc(c, "month")
+    used = _t(spark, root, "invoices").filter("renter_id is not null and issue_date is not null")
+    active = used.select("renter_id", month("issue_date").alias("month")).distinct()
+    firsts = active.groupBy("renter_id").agg(F.min("month").alias("cohort"))
+    counts = active.join(firsts, "renter_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    counts = write_version(counts, "cohort_months")
+    sizes = counts.filter("month = cohort").select("cohort", F.col("n_active").alias("cohort_size"))
+    last = counts.agg(F.max("month").alias("last"))
+    grid = sizes.crossJoin(F.broadcast(last)).select("cohort", "cohort_size", F.explode(F.sequence("cohort", "last", F.expr("interval 1 month"))).alias("month"))
+    n = F.coalesce("n_active", F.lit(0))
+    return grid.join(counts, ["cohort", "month"], "left").select("cohort", "month", "cohort_size", n.alias("n_active"), (n / F.col("cohort_size")).alias("share"))
+
+
+RENTER_COHORT_RETENTION_SQL = """
+WITH used AS (SELECT DISTINCT renter_id, CAST(date_trunc('month', issue_date) AS DATE) AS month
+              FROM invoices WHERE renter_id IS NOT NULL AND issue_date IS NOT NULL),
+firsts AS (SELECT renter_id, MIN(month) AS cohort FROM used GROUP BY renter_id),
+sizes AS (SELECT cohort, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort),
+months AS (SELECT CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM used),
+counts AS (SELECT cohort, month, COUNT(*) AS n FROM used JOIN firsts USING (renter_id) GROUP BY cohort, month)
+SELECT s.cohort, m.month, cohort_size, COALESCE(n, 0) AS n_active, COALESCE(n, 0) / cohort_size AS share
+FROM sizes s JOIN months m ON m.month >= s.cohort LEFT JOIN counts c ON c.cohort = s.cohort AND c.month = m.month
+"""

@@ -8,16 +8,19 @@ from __future__ import annotations
 import random
 import re
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabwright.operators.hierarchy import team_totals
-from tabwright.operators.matrix import stat_correlation
+from tabwright.operators.matrix import exact_percentiles, stat_correlation, values_at
 from tabwright.operators.relational import subquery_above_average, subquery_correlated
 from tabwright.operators.summaries import KeptSummary
-from tabwright.operators.tables import source_csv
+from tabwright.operators.tables import source_csv, write_interleaved
 from tabwright.operators.text import text_index, text_search
-from tabwright.plans import articles, hr, marks
+from tabwright.operators.versions import differing_folders, store_version, version_changes
+from tabwright.plans import articles, changes, hr, layouts, marks, rental
 from tests.oracle import assert_same
 
 
@@ -97,6 +100,10 @@ def test_jobs_match_their_sql(spark, request, folder):
     assert_same(hr.manager_team_totals(spark, root), root, hr.MANAGER_TEAM_TOTALS_SQL)
     assert_same(articles.article_text_search(spark, root), root, articles.ARTICLE_TEXT_SEARCH_SQL)
     assert_same(marks.student_marks_summary_upkeep(spark, root), root, marks.STUDENT_MARKS_SUMMARY_UPKEEP_SQL)
+    assert_same(marks.exam_day_clashes(spark, root), root, marks.EXAM_DAY_CLASHES_SQL)
+    assert_same(changes.students_versions_diff(spark, root), root, changes.STUDENTS_VERSIONS_DIFF_SQL)
+    assert_same(layouts.invoices_two_way_layout(spark, root), root, layouts.INVOICES_TWO_WAY_LAYOUT_SQL)
+    assert_same(rental.renter_cohort_retention(spark, root), root, rental.RENTER_COHORT_RETENTION_SQL)
 
 
 def test_means_of_large_groups_are_compared_exactly(spark):
@@ -115,3 +122,40 @@ def test_csv_tells_null_from_empty_text(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('a,b,c\n1,"",x\n2,,\n3,"a ""b""",\n')
     got = source_csv(spark, str(tmp_path / "rows.csv"), "a int, b string, c string").collect()
     assert [tuple(r) for r in got] == [(1, "", "x"), (2, None, None), (3, 'a "b"', None)]
+
+
+def test_places_among_distinct_and_tied_values(spark):
+    df = spark.range(40_000).selectExpr("IF(id % 4 = 0, 7.0D, sin(id) * id) AS x").unionAll(spark.createDataFrame([(None,)], "x double"))
+    values = sorted(r.x for r in df.collect() if r.x is not None)
+    places = [0, 1, 9_999, 20_000, 25_000, 39_998, 39_999]
+    # A coarse sketch, so that ranges have to be narrowed several times.
+    assert values_at(df, "x", places, accuracy=20) == {p: values[p] for p in places}
+    got = exact_percentiles(df, "x", [0, 33.3, 50, 100])
+    at = 0.333 * 39_999
+    want = values[int(at)] + (at % 1) * (values[int(at) + 1] - values[int(at)])
+    assert got[33.3] == pytest.approx(want) and got[0] == values[0] and got[100] == values[-1]
+    assert exact_percentiles(df.filter("x is null"), "x", [50]) == {50: None}
+
+
+def test_lookups_on_either_column_skip_most_files(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id", "cast(rand(1) * 1000 AS int) AS a", "IF(id % 50 = 0, NULL, cast(rand(2) * 1000 AS int)) AS b")
+    write_interleaved(df, path := str(tmp_path / "rows"), ["a", "b"], files=64)
+    stored = spark.read.parquet(path)
+    assert stored.exceptAll(df).isEmpty() and stored.count() == 20_000
+    spans = [pq.ParquetFile(f).metadata.row_group(0) for f in Path(path).glob("*.parquet")]
+    for column, low, high in ((1, 400, 410), (2, 700, 710)):
+        stats = [g.column(column).statistics for g in spans]
+        read = sum(s.has_min_max and s.min <= high and s.max >= low for s in stats)
+        assert 0 < read <= len(spans) / 3
+
+
+def test_versions_are_compared_where_digests_differ(spark):
+    schema = "k int, a string, b string"
+    old = store_version(spark.createDataFrame([(1, "x", None), (2, "x", "y"), (3, None, "x"), (4, "", "z")], schema), "k", 64)
+    new = store_version(spark.createDataFrame([(1, None, "x"), (2, "x", "y"), (4, None, "Z"), (5, None, None)], schema), "k", 64)
+    want = {(1, "UPDATE", "a,b"), (3, "DELETE", None), (4, "UPDATE", "a,b"), (5, "INSERT", None)}
+    assert {tuple(r) for r in version_changes(old, new).collect()} == want
+    swap = {"INSERT": "DELETE", "DELETE": "INSERT", "UPDATE": "UPDATE"}
+    assert {tuple(r) for r in version_changes(new, old).collect()} == {(k, swap[a], c) for k, a, c in want}
+    assert differing_folders(old, old) == [] and version_changes(old, old).isEmpty()
+    assert len(differing_folders(old, new)) <= 4
