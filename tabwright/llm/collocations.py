@@ -21,12 +21,13 @@ columns named are read, so others may have any name.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.words import bytes_in, in_blocks, split_words
@@ -122,6 +123,18 @@ def _keep_frequent(relation: DataFrame, frequent: DataFrame, joined: bool) -> Da
     return relation.groupBy("block").cogroup(frequent.select(block.alias("block"), "own", "name").groupBy("block")).applyInArrow(work, _RELATION)
 
 
+@contextmanager
+def _files_go_with_their_step(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove what a step has shuffled as soon as its result is stored, not when memory is next tidied up."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, words, f) of all phrases that occur ``least`` times, and (lang, n), the words of each language."""
     blocks = store(_occurrences(docs, text, lang), "occurrences")
@@ -172,7 +185,8 @@ def scored(phrases: DataFrame, covered: int = 80) -> DataFrame:
 
 def collocations(docs: DataFrame, most: int = 2000, longest: int = 4, least: int = 30, covered: int = 80, text: str = "text", lang: str = "lang") -> DataFrame:
     """The ``most`` best phrases of each language: (lang, rank, phrase, a, l, r, n, score)."""
-    phrases, totals = frequent_phrases(docs, longest, least, text, lang)
+    with _files_go_with_their_step(docs.sparkSession):
+        phrases, totals = frequent_phrases(docs, longest, least, text, lang)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored(phrases, covered).withColumn("phrase", F.array_join("words", " ")).withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= most).join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
