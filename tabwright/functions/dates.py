@@ -59,6 +59,11 @@ def minute_number(ts: str | Column) -> Column:
     return day * 1440 + F.hour(_c(ts)) * 60 + F.minute(_c(ts))
 
 
+def micros_number(ts: str | Column) -> Column:
+    """Microseconds since 1970, by the timestamp's own clock like ``minute_number``."""
+    return minute_number(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), _c(ts)) * 1_000_000).cast("long")
+
+
 def clock12(ts: str | Column) -> Column:
     """Time of a timestamp without time zone as 'hh:mm:ssAM' or 'hh:mm:ssPM'."""
     hour, two = F.hour(_c(ts)), lambda n: F.lpad(n.cast("string"), 2, "0")

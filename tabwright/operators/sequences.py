@@ -14,8 +14,8 @@ to keep a hot key from landing in one task:
    is combined with the carry.
 
 The guarded balance is not associative (a declined withdrawal depends
-on every earlier decision), so it runs as a sorted per-key pass in
-``mapInPandas`` with bounded memory; see ``guarded_balance``.
+on every earlier decision), but most chunks can be shown to pass whole;
+only the others are replayed leg by leg, see ``seq_guarded_balance``.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -180,65 +179,67 @@ def record_breaks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
 
 # ---------------------------------------------------------------- guarded balance
 
+_CHUNK, _SUM, _START, _TOTAL = "__chunk", "__sum_here", "__start", "__total"
 
-def _guarded_batches(key: str, delta: str, opening: str, out_cols: list[str]):
-    """Walk rows sorted by (key, order); carry the balance across Arrow batches."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = None
-        balance = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key].to_numpy()
-            deltas = pdf[delta].to_numpy(dtype=np.int64)
-            start = pdf[opening].fillna(0).to_numpy(dtype=np.int64)
-            n = len(pdf)
-            accepted = np.empty(n, dtype=bool)
-            after = np.empty(n, dtype=np.int64)
-            for i in range(n):
-                k = keys[i]
-                if k != current_key:
-                    current_key = k
-                    balance = int(start[i])
-                d = int(deltas[i])
-                if d >= 0 or balance >= -d:
-                    balance += d
-                    accepted[i] = True
-                else:
-                    accepted[i] = False
-                after[i] = balance
-            out = pdf[[c for c in out_cols if c in pdf.columns]].copy()
-            out["accepted"] = accepted
-            out["balance_after"] = after
-            yield out
 
-    return run
+def chunk_doubts(summed: DataFrame, opening: DataFrame, key: str, c: str) -> DataFrame:
+    """Which chunks of a key may hold a withdrawal that its balance doesn't cover.
 
+    ``summed`` holds legs with their chunk and the sum of the chunk up to
+    each leg. A chunk passes whole if the balance before it is at least
+    what its withdrawals need. That balance is never below the one of an
+    account whose overdraws are cut off at zero, and the latter follows
+    from sums and minima alone, so no leg has to be replayed to find it.
 
-def guarded_balance(
-    legs: DataFrame,
-    key: str = "key",
-    order: Sequence[str] = ("ord_a", "ord_b", "ord_c"),
-    delta: str = "delta",
-    opening: str = "opening",
-) -> DataFrame:
-    """Accept a withdrawal only when the running balance covers it.
-
-    ``legs`` holds ``key``, the ``order`` columns (a total order per key),
-    ``delta`` and ``opening``, which is read from each key's first row
-    only. Rows are hash-partitioned by key and sorted within partitions,
-    so each key is one sequential pass; memory stays bounded by one Arrow
-    batch because the balance is carried across batches rather than
-    collecting a key's rows. Adds ``accepted`` and ``balance_after``.
+    One row per chunk of the keys in ``opening``: its total, the balance
+    before it if every leg so far counted, whether it is in ``doubt``, and
+    whether it or an earlier one is (``after_doubt``).
     """
-    keep = [c for c in legs.columns if c != opening]
-    out_schema = StructType(
-        [legs.schema[c] for c in keep]
-        + [StructField("accepted", BooleanType()), StructField("balance_after", LongType())]
+    chunks = summed.groupBy(key, _CHUNK).agg(
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(_TOTAL),
+        F.min(_SUM).alias("lowest"),
+        F.min(F.when(F.col(c) < 0, F.col(_SUM))).alias("need"),
+    )
+    upto = Window.partitionBy(key).orderBy(_CHUNK)
+    before = upto.rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("opening").cast("bigint")
+    known = chunks.join(opening.select(key, F.coalesce(first, F.lit(0).cast("bigint")).alias("opening")), key)
+    earlier = known.withColumn("moved", F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)))
+    lowest = F.min(F.col("moved") + F.col("lowest")).over(before)
+    at_least = F.greatest(F.col("opening") + F.col("moved"), F.least("opening", F.lit(0)) + F.col("moved") - lowest)
+    return (
+        earlier.withColumn("doubt", F.coalesce(at_least + F.col("need") < 0, F.lit(False)))
+        .withColumn("after_doubt", F.max("doubt").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(key, _CHUNK, _TOTAL, (F.col("opening") + F.col("moved")).alias(_START), "doubt", "after_doubt")
     )
-    ordered = legs.repartition(key).sortWithinPartitions(key, *order)
-    return ordered.mapInPandas(_guarded_batches(key, delta, opening, keep), out_schema)
+
+
+def _replay(key: str, delta: str):
+    """Walk whole chunks and single legs sorted by key and order, carrying the balance across Arrow batches.
+
+    A whole chunk gets the balance before it, a leg the one after it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, balance = None, 0
+        for batch in batches:
+            accepted, balances = [], []
+            for k, d, start, total in zip(*(batch.column(c).to_pylist() for c in (key, delta, _START, _TOTAL))):
+                if k != current:
+                    current, balance = k, start
+                if total is not None:
+                    accepted.append(True)
+                    balances.append(balance)
+                    balance += total
+                    continue
+                passes = not d or d > 0 or balance + d >= 0
+                balance += (d or 0) if passes else 0
+                accepted.append(passes)
+                balances.append(balance)
+            columns = [*batch.columns, pa.array(accepted, pa.bool_()), pa.array(balances, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "accepted", "balance_after"])
+
+    return run
 
 
 def seq_guarded_balance(
@@ -252,39 +253,35 @@ def seq_guarded_balance(
     """Per key in ``order_by``: accept a withdrawal (``c < 0``) only if the balance covers it.
 
     ``opening`` holds ``keys`` and ``opening`` (the starting balance);
-    keys absent from it are dropped. Until a key's first leg that would
-    overdraw, the guarded and the unguarded balances agree, so that
-    prefix comes from a parallel chunked prefix sum. A second chunked scan
-    marks the legs at or after the first overdraw; only those are
-    replayed sequentially per key, from the balance just before it. A key
-    that never overdraws never reaches the sequential pass. The marked
-    legs are checkpointed once, so the accepted prefix and the replayed
-    tail read them instead of repeating both scans. Adds ``accepted`` and
-    ``balance_after``.
+    keys absent from it are dropped. Adds ``accepted`` and
+    ``balance_after``. NULL amounts change nothing.
+
+    A declined withdrawal depends on every earlier decision, so a key has
+    to be walked in order, but not leg by leg: ``chunk_doubts`` tells which
+    chunks pass whole. From a key's first doubtful chunk on, one task walks
+    one row for each sure chunk and the legs of the doubtful ones. All
+    other legs get their balance from the one before their chunk, in
+    parallel. A key that never overdraws isn't walked at all.
     """
     key = keys
-    ch = chunk if chunk is not None else default_chunk(df, order_by[0])
-    order = [F.col(o).asc() for o in order_by]
-    seed = opening.select(key, F.col("opening").cast("bigint").alias("balance_after"))
-    run = chunked_scan(df, [key], order, ch, [Scan("balance_after", "sum", c, inclusive=True)], seed=seed)
-    run = run.withColumn("balance_after", F.col("balance_after").cast("bigint"))
-    run = run.withColumn("__bad", ((F.col(c) < 0) & (F.col("balance_after") < 0)).cast("int"))
-    marked = cut_lineage(
-        chunked_scan(
-            run, [key], order, ch,
-            [Scan("__bad_to_here", "max", "__bad", inclusive=True), Scan("__bad_before", "max", "__bad")],
-        )
-    )
-    cols = df.columns
-    head = marked.filter(F.col("__bad_to_here") == 0).select(
-        *cols, F.lit(True).alias("accepted"), "balance_after"
+    inside = Window.partitionBy(key, _CHUNK).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = df.withColumn(_CHUNK, chunk if chunk is not None else default_chunk(df, order_by[0]))
+    summed = cut_lineage(summed.withColumn(_SUM, F.coalesce(F.sum(c).over(inside), F.lit(0)).cast("bigint")))
+    chunks = chunk_doubts(summed, opening, key, c)
+    legs = summed.drop(_SUM).join(chunks.filter("doubt").select(key, _CHUNK, _START), [key, _CHUNK])
+    sure = chunks.filter("after_doubt and not doubt").select(key, _CHUNK, _START, _TOTAL)
+    steps = legs.unionByName(sure, allowMissingColumns=True)
+    schema = StructType([*steps.schema, StructField("accepted", BooleanType()), StructField("balance_after", LongType())])
+    in_order = steps.repartition(key).sortWithinPartitions(key, _CHUNK, *order_by)
+    walked = cut_lineage(in_order.mapInArrow(_replay(key, c), schema))
+    start = F.col("balance_after").alias(_START)
+    starts = chunks.filter("not after_doubt").select(key, _CHUNK, _START).unionByName(
+        walked.filter(F.col(_TOTAL).isNotNull()).select(key, _CHUNK, start)
     )
-    first = F.coalesce(F.col("__bad_before"), F.lit(0)) == 0
-    tail = marked.filter(F.col("__bad_to_here") == 1).select(
-        *cols, F.when(first, F.col("balance_after") - F.col(c)).alias("__opening")
+    passed = summed.join(starts, [key, _CHUNK]).select(
+        *df.columns, F.lit(True).alias("accepted"), (F.col(_START) + F.col(_SUM)).alias("balance_after")
     )
-    replayed = guarded_balance(tail, key, order_by, c, "__opening")
-    return head.unionByName(replayed)
+    return passed.unionByName(walked.filter(F.col(_TOTAL).isNull()).select(*df.columns, "accepted", "balance_after"))
 
 
 def default_chunk(df: DataFrame, first_order: str) -> Column:

@@ -158,11 +158,9 @@ FROM ({_EFFECTIVE_LEGS_SQL}) l JOIN accounts a ON a.account_id = l.account_id
 def guarded_withdrawals(legs: DataFrame, opening: DataFrame) -> DataFrame:
     """Replay legs per known account, declining a withdrawal the balance does not cover.
 
-    ``seq_guarded_balance`` keeps the work parallel up to each account's
-    first overdraw, so accounts that never overdraw (such as a
-    well-funded clearing account with a large share of all legs) never
-    reach the sequential pass, and no step joins all legs on the account
-    key alone.
+    ``seq_guarded_balance`` walks an account minute by minute, and leg by
+    leg only in minutes that may hold an overdraw, so the clearing account
+    with its large share of all legs never has them all in one task.
     """
     out = seq_guarded_balance(
         legs.select("txn_id", "seq", "account_id", "delta", "logged_at"),

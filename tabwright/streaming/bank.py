@@ -1,35 +1,66 @@
 """Guarded withdrawals over the transaction log read as a stream.
 
 Whether a leg counts depends on rows of its transaction that may arrive
-later (the COMMIT, a ROLLBACK, a ROLLBACK_TO), and a late leg changes
-every later decision of its account. So each micro-batch stores its
-arrivals, works out which accounts the batch's transactions touch, and
-re-decides only those accounts from the stored log, working out the
-effective legs only of the transactions that involve them (a leg's effect
-depends on its own transaction's rows alone). Decisions and the
-set of touched accounts are stored per batch; the current result takes,
-for each account, the rows of the latest batch that touched it.
+later (the COMMIT, a ROLLBACK, a ROLLBACK_TO), and a late leg changes later
+decisions of its account. Both are kept in Spark's keyed state: a
+transaction's statements, which tell the legs that begin or cease to count,
+and behind them each account's balances. A batch reads the state of the
+transactions and accounts that it touches, and its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tabwright.plans.bank import dedup_log, effective_legs, guarded_withdrawals
+from tabwright.functions.dates import micros_number
 from tabwright.sources.tables import read_table
-from tabwright.streaming.epochs import EpochStore, run_to_end, table_stream
+from tabwright.streaming.balances import guarded_balance_changes, keep_decisions
+from tabwright.streaming.epochs import EpochStore, table_stream
+
+_STATEMENT = ("op", "sp_name", "account_id", "delta", "at")
+_HOUR = 3_600_000_000
+
+
+def legs_that_count(statements: dict[int, tuple]) -> set[int]:
+    """Numbers of the legs of one transaction that are committed and not undone."""
+    ops = {s[0] for s in statements.values()}
+    if "COMMIT" not in ops or "ROLLBACK" in ops:
+        return set()
+    marks = [(seq, s[1]) for seq, s in statements.items() if s[0] == "SAVEPOINT" and s[1] is not None]
+    undone = [(a, b) for b, s in statements.items() if s[0] == "ROLLBACK_TO" for a, name in marks if name == s[1] and a < b]
+    legs = (seq for seq, s in statements.items() if s[0] == "UPDATE" and s[2] is not None and s[3] is not None)
+    return {seq for seq in legs if not any(a < seq < b for a, b in undone)}
+
+
+class TransactionLegs(StatefulProcessor):
+    """Per transaction: legs that a batch makes count (``live``) or cease to count."""
 
-_TOUCHED = StructType([StructField("account_id", LongType())])
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.statements = handle.getValueState(
+            "statements",
+            "seq array<int>, op array<string>, sp_name array<string>, account_id array<bigint>, "
+            "delta array<bigint>, at array<bigint>",
+        )
 
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        stored = self.statements.get() if self.statements.exists() else None
+        old = dict(zip(stored[0], zip(*stored[1:]))) if stored else {}
+        new = old | {row["seq"]: tuple(row[c] for c in _STATEMENT) for row in rows}
+        if len(new) == len(old):
+            return
+        self.statements.update((list(new), *[list(c) for c in zip(*new.values())]))
+        before, after = legs_that_count(old), legs_that_count(new)
+        for seq in before ^ after:
+            _, _, account, delta, at = new[seq]
+            yield Row(txn_id=key[0], seq=seq, account_id=account, delta=delta, at=at, live=seq in after)
 
-def latest_per_account(store: EpochStore, decided_schema: StructType, last: int) -> DataFrame:
-    """Rows of the latest batch that re-decided each account."""
-    touched = store.read_all("touched", _TOUCHED).filter(F.col("epoch") <= last)
-    newest = touched.groupBy("account_id").agg(F.max("epoch").alias("epoch"))
-    rows = store.read_all("decided", decided_schema).filter(F.col("epoch") <= last)
-    return rows.join(newest, ["account_id", "epoch"], "left_semi").select(*decided_schema.fieldNames())
+    def close(self) -> None:
+        pass
 
 
 def account_guarded_withdrawals_stream(
@@ -42,43 +73,27 @@ def account_guarded_withdrawals_stream(
 ) -> DataFrame:
     """Guarded withdrawals kept current while the log streams in; returns the current rows.
 
-    Restarting with the same ``checkpoint`` and ``out`` resumes after the
-    last finished batch; a retried batch replaces its own output.
+    Restarting with the same ``checkpoint`` and ``out`` resumes from the
+    stored state after the last finished batch; a retried batch replaces its
+    own output.
     """
-    store = EpochStore(spark, out, "guarded_withdrawals")
-    accounts = read_table(spark, root, "accounts")
-    opening = accounts.select(
-        "account_id", F.coalesce(F.col("balance").cast("bigint"), F.lit(0)).alias("opening")
+    opening = read_table(spark, root, "accounts").select("account_id", F.col("balance").alias("opening"))
+    log = table_stream(spark, source_root or root, "txn_log", max_files)
+    statements = log.filter("txn_id is not null and seq is not null").select(
+        "txn_id", "seq", "op", "sp_name", "account_id", "delta", micros_number("logged_at").alias("at")
+    )
+    legs = statements.groupBy("txn_id").transformWithState(
+        TransactionLegs(),
+        "txn_id bigint, seq int, account_id bigint, delta bigint, at bigint, live boolean",
+        "Append",
+        "None",
+    )
+    changes = guarded_balance_changes(
+        legs.filter("at is not null"), opening, "account_id", ["at", "txn_id", "seq"], "delta",
+        chunk=F.floor(F.col("at") / _HOUR), live=F.col("live"),
+    )
+    rows = keep_decisions(changes, EpochStore(spark, out, "guarded_withdrawals"), checkpoint)
+    return rows.select(
+        F.col("place1").alias("txn_id"), F.col("place2").cast("int").alias("seq"), F.col("key").alias("account_id"),
+        F.col("amount").alias("delta"), "accepted", "balance_after",
     )
-    log_schema = read_table(spark, source_root or root, "txn_log").schema
-    empty_legs = effective_legs(spark.createDataFrame([], log_schema))
-    decided_schema = guarded_withdrawals(empty_legs, opening).schema
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(dedup_log(batch), "log", epoch)
-        log = dedup_log(store.read_all("log", log_schema).filter(F.col("epoch") <= epoch).drop("epoch"))
-        txns = store.read("log", epoch, log_schema).select("txn_id").distinct()
-        touched = (
-            log.filter((F.col("op") == "UPDATE") & F.col("account_id").isNotNull())
-            .join(txns, "txn_id", "left_semi")
-            .select("account_id")
-            .distinct()
-        )
-        store.write(touched, "touched", epoch)
-        touched = store.read("touched", epoch, _TOUCHED)
-        relevant = (
-            log.filter(F.col("op") == "UPDATE")
-            .join(touched, "account_id", "left_semi")
-            .select("txn_id")
-            .distinct()
-        )
-        legs = effective_legs(log.join(relevant, "txn_id", "left_semi")).join(touched, "account_id", "left_semi")
-        store.write(guarded_withdrawals(legs, opening), "decided", epoch)
-        store.commit(epoch)
-
-    stream = table_stream(spark, source_root or root, "txn_log", max_files)
-    run_to_end(stream, handle, checkpoint or store.path("_checkpoint"))
-    last = store.last_epoch()
-    if last is None:
-        return spark.createDataFrame([], decided_schema)
-    return latest_per_account(store, decided_schema, last)

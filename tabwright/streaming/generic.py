@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.operators.sequences import seq_guarded_balance
+from tabwright.streaming.balances import guarded_balance_changes, keep_decisions
 from tabwright.streaming.epochs import EpochStore
 
 
@@ -92,34 +92,14 @@ def stream_guarded_balance(
 ) -> DataFrame:
     """Guarded balances over a stream of legs, exact under late and repeated arrivals.
 
-    Each batch's legs are stored; the keys the batch touches are decided
-    again from all their stored legs (a late leg changes every later
-    decision of its key), and those decisions are stored under the batch
-    id. The current result takes, per key, the rows of the latest batch
-    that touched it. Legs are identified by ``(key, *order_by)``.
+    Balances live in Spark's keyed state (see ``streaming.balances``), so a
+    batch reads that and its own rows only. Legs are identified by ``key``
+    and ``order_by``, which must be whole numbers. Returns these columns,
+    the amount ``c``, ``accepted`` and ``balance_after``.
     """
-    spark = stream.sparkSession
-    leg_schema = stream.schema
-    ids = [key, *order_by]
-    empty = spark.createDataFrame([], leg_schema)
-    decided_schema = seq_guarded_balance(empty, opening, key, order_by, c, chunk).schema
-    touched_schema = empty.select(key).schema
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(batch.dropDuplicates(ids), "legs", epoch)
-        legs = store.read_all("legs", leg_schema).filter(F.col("epoch") <= epoch).drop("epoch").dropDuplicates(ids)
-        store.write(store.read("legs", epoch, leg_schema).select(key).distinct(), "touched", epoch)
-        touched = store.read("touched", epoch, touched_schema).withColumnRenamed(key, "__key")
-        mine = legs.join(touched, F.col(key) == F.col("__key"), "left_semi")
-        store.write(seq_guarded_balance(mine, opening, key, order_by, c, chunk), "decided", epoch)
-        store.commit(epoch)
-
-    _start(stream.writeStream.foreachBatch(handle), checkpoint or store.path("_checkpoint"))
-    last = store.last_epoch()
-    if last is None:
-        return spark.createDataFrame([], decided_schema)
-    touched = store.read_all("touched", touched_schema).filter(F.col("epoch") <= last)
-    newest = touched.groupBy(key).agg(F.max("epoch").alias("__last")).withColumnRenamed(key, "__key")
-    rows = store.read_all("decided", decided_schema).filter(F.col("epoch") <= last)
-    cond = (F.col(key) == F.col("__key")) & (F.col("epoch") == F.col("__last"))
-    return rows.join(newest, cond, "left_semi").select(*decided_schema.fieldNames())
+    part = chunk if chunk is not None else F.floor(F.col(order_by[0]) / 4096)
+    changes = guarded_balance_changes(stream, opening, key, order_by, c, part)
+    rows = keep_decisions(changes, store, checkpoint)
+    names = {"key": key, "amount": c, **{f"place{i}": o for i, o in enumerate(order_by)}}
+    typed = [F.col(n).cast(stream.schema[o].dataType).alias(o) for n, o in names.items()]
+    return rows.select(*typed, "accepted", "balance_after")

@@ -11,12 +11,14 @@ import math
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import columns as C
 from tabwright.operators import charts, cleaning, matrix, quality, relational, routines, tables, text, windows
 from tabwright.operators.formats import math_safe_divide, time_normalize
 from tabwright.streaming.epochs import EpochStore
+from tabwright.operators.sequences import chunk_doubts
 from tabwright.streaming.generic import stream_guarded_balance, stream_summary
 
 ROWS = [
@@ -309,3 +311,13 @@ def test_stream_summary_and_guarded(spark):
     got = stream_guarded_balance(stream, opening, "k", ["t"], "d", EpochStore(spark, f"{base}/g", "g"))
     want = windows.seq_guarded_balance(spark.read.parquet(f"{base}/legs"), opening, "k", ["t"], "d")
     assert _set(got, "k", "t", "accepted", "balance_after") == _set(want, "k", "t", "accepted", "balance_after")
+
+
+def test_an_early_overdraw_leaves_later_chunks_whole(spark):
+    rows = [("a", 0, -100)] + [("a", t, 5 if t % 2 else -5) for t in range(1, 401)]
+    legs = spark.createDataFrame(rows, "k string, t int, d int").withColumn("__chunk", F.floor(F.col("t") / 10))
+    inside = Window.partitionBy("k", "__chunk").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    opening = spark.createDataFrame([("a", 50)], "k string, opening bigint")
+    chunks = chunk_doubts(legs.withColumn("__sum_here", F.sum("d").over(inside)), opening, "k", "d")
+    assert [r["__chunk"] for r in chunks.filter("doubt").collect()] == [0]
+    assert chunks.filter("after_doubt").count() == chunks.count() == 41

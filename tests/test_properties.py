@@ -50,7 +50,7 @@ def test_running_sum_and_run_sums(spark, rows):
 
 
 @SETTINGS
-@given(rows=legs, opening=st.integers(0, 60))
+@given(rows=legs, opening=st.integers(-20, 60))
 def test_guarded_balance_replay(spark, rows, opening):
     df, data = _frame(spark, rows)
     op = spark.createDataFrame([("a", opening), ("b", opening)], "k string, opening bigint")
