@@ -62,8 +62,8 @@ class GuardedBalances(StatefulProcessor):
         self.legs = handle.getMapState("legs", "chunk bigint", f"amount array<bigint>{columns}")
 
     def _stored(self, chunk: int) -> dict[tuple, int]:
-        found = self.legs.getValue((chunk,)) if self.legs.containsKey((chunk,)) else None
-        return dict(zip(zip(*found[1:]), found[0])) if found else {}
+        found = self.legs.getValue((chunk,))
+        return dict(zip(zip(*found[1:]), found[0]))
 
     def _store(self, chunk: int, legs: dict[tuple, int]) -> None:
         columns = [list(c) for c in zip(*legs)] or [[] for _ in range(self.places)]
@@ -82,7 +82,7 @@ class GuardedBalances(StatefulProcessor):
             if chunk not in arrived and known[chunk][0] == balance:
                 balance = known[chunk][1]
                 continue
-            before, legs = balance, self._stored(chunk)
+            before, legs = balance, self._stored(chunk) if chunk in known else {}
             old = set(decide(known[chunk][0], legs)[1]) if chunk in known else set()
             for place, (amount, live) in arrived.get(chunk, {}).items():
                 if live:

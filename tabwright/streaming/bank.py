@@ -22,8 +22,10 @@ from tabwright.sources.tables import read_table
 from tabwright.streaming.balances import guarded_balance_changes, keep_decisions
 from tabwright.streaming.epochs import EpochStore, table_stream
 
+# Transactions with neighbouring ids share one entry of state, as each entry costs a few calls.
+_BLOCK = 128
 _STATEMENT = ("op", "sp_name", "account_id", "delta", "at")
-_HOUR = 3_600_000_000
+_DAY = 86_400_000_000
 
 
 def legs_that_count(statements: dict[int, tuple]) -> set[int]:
@@ -38,26 +40,31 @@ def legs_that_count(statements: dict[int, tuple]) -> set[int]:
 
 
 class TransactionLegs(StatefulProcessor):
-    """Per transaction: legs that a batch makes count (``live``) or cease to count."""
+    """Per block of transactions: legs that a batch makes count (``live``) or cease to count."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.statements = handle.getValueState(
             "statements",
-            "seq array<int>, op array<string>, sp_name array<string>, account_id array<bigint>, "
-            "delta array<bigint>, at array<bigint>",
+            "txn_id array<bigint>, seq array<int>, op array<string>, sp_name array<string>, "
+            "account_id array<bigint>, delta array<bigint>, at array<bigint>",
         )
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        stored = self.statements.get() if self.statements.exists() else None
-        old = dict(zip(stored[0], zip(*stored[1:]))) if stored else {}
-        new = old | {row["seq"]: tuple(row[c] for c in _STATEMENT) for row in rows}
-        if len(new) == len(old):
-            return
-        self.statements.update((list(new), *[list(c) for c in zip(*new.values())]))
-        before, after = legs_that_count(old), legs_that_count(new)
-        for seq in before ^ after:
-            _, _, account, delta, at = new[seq]
-            yield Row(txn_id=key[0], seq=seq, account_id=account, delta=delta, at=at, live=seq in after)
+        known: dict[int, dict[int, tuple]] = {}
+        for txn, seq, *statement in zip(*(self.statements.get() or ())):
+            known.setdefault(txn, {})[seq] = tuple(statement)
+        arrived: dict[int, dict[int, tuple]] = {}
+        for row in rows:
+            arrived.setdefault(row["txn_id"], {})[row["seq"]] = tuple(row[c] for c in _STATEMENT)
+        for txn, statements in arrived.items():
+            old = known.get(txn, {})
+            new = known[txn] = old | statements
+            before, after = legs_that_count(old), legs_that_count(new)
+            for seq in before ^ after:
+                _, _, account, delta, at = new[seq]
+                yield Row(txn_id=txn, seq=seq, account_id=account, delta=delta, at=at, live=seq in after)
+        flat = [(txn, seq, *s) for txn, statements in known.items() for seq, s in statements.items()]
+        self.statements.update(tuple(list(column) for column in zip(*flat)))
 
     def close(self) -> None:
         pass
@@ -80,9 +87,10 @@ def account_guarded_withdrawals_stream(
     opening = read_table(spark, root, "accounts").select("account_id", F.col("balance").alias("opening"))
     log = table_stream(spark, source_root or root, "txn_log", max_files)
     statements = log.filter("txn_id is not null and seq is not null").select(
-        "txn_id", "seq", "op", "sp_name", "account_id", "delta", micros_number("logged_at").alias("at")
+        F.floor(F.col("txn_id") / _BLOCK).alias("block"),
+        "txn_id", "seq", "op", "sp_name", "account_id", "delta", micros_number("logged_at").alias("at"),
     )
-    legs = statements.groupBy("txn_id").transformWithState(
+    legs = statements.groupBy("block").transformWithState(
         TransactionLegs(),
         "txn_id bigint, seq int, account_id bigint, delta bigint, at bigint, live boolean",
         "Append",
@@ -90,7 +98,7 @@ def account_guarded_withdrawals_stream(
     )
     changes = guarded_balance_changes(
         legs.filter("at is not null"), opening, "account_id", ["at", "txn_id", "seq"], "delta",
-        chunk=F.floor(F.col("at") / _HOUR), live=F.col("live"),
+        chunk=F.floor(F.col("at") / _DAY), live=F.col("live"),
     )
     rows = keep_decisions(changes, EpochStore(spark, out, "guarded_withdrawals"), checkpoint)
     return rows.select(
