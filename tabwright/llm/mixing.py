@@ -13,7 +13,8 @@ what the first came out over or under.
 
 Defined cases: a null text has size zero; null is a source of its own; a
 source of size zero has target zero; rows equal in id share their hash, so
-they are taken or left together; an empty table gives an empty table.
+they are taken or left together; an empty table gives an empty table;
+``mixed`` keeps all columns of its input, whatever their names.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.clashes import whole_row
 from tabwright.storage import store
 
 _HASH, _SIZE = "mix_hash", "mix_size"
@@ -135,7 +137,7 @@ def with_times(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
     """``docs`` with every document as often as the mix takes it; columns as before."""
-    rows = measured(docs, seed=seed)
+    rows = measured(docs.select(whole_row(docs).alias("mix_document"), "doc_id", "source", "text"), seed=seed)
     plan = mix_plan(store(rows.select("source", _SIZE, _HASH), "mix_rows"), weights, max_epochs)
     taken = with_times(rows, plan).filter("mix_times > 0")
-    return taken.withColumn("mix_turn", F.explode(F.sequence(F.lit(1).cast("long"), "mix_times"))).select(*docs.columns)
+    return taken.withColumn("mix_turn", F.explode(F.sequence(F.lit(1).cast("long"), "mix_times"))).select("mix_document.*")

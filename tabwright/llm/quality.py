@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.clashes import make_room
 from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
@@ -87,7 +88,8 @@ def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.nda
 
 
 def with_quality(docs: DataFrame, text: str = "text", rows: int = FIT_ROWS) -> DataFrame:
-    """``docs`` with ``quality_votes`` (the labellers' probability of good) and ``quality_score``."""
+    """``docs`` with ``quality_votes`` (the labellers' probability of good) and ``quality_score``; input columns of these names are renamed."""
+    docs = make_room(docs, "quality_votes", "quality_score")
     whole = F.coalesce(F.col(text), F.lit(""))
     names = list(LABELLERS)
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("quality_row")

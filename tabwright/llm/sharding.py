@@ -9,11 +9,14 @@ and the interval between the two nearest candidates is searched next,
 until it holds less than the tolerance or a single row. Then the rows move
 once, each to its range.
 
-A shard is cut into several ranges when it has more rows than one task
-should number; the counts of the last histogram say where each begins.
+Slots are numbered in ranges of bounded rows: a second search cuts the
+sorted documents by rows alone, so that very many empty texts, which weigh
+a byte each, don't fall to one task. The counts of the last histogram say
+where each range begins.
 
 Defined cases: a null text has size 1 and CRC 0; rows equal in text and id
-have one key and stay together; an empty table gives an empty table.
+have one key and stay together; an empty table gives an empty table; a
+column named like one that is added is renamed (see ``clashes``).
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.clashes import make_room
 from tabwright.storage import store
 
 _KEY, _SIZE, _RANGE = "shard_key", "shard_size", "shard_range"
@@ -92,22 +96,24 @@ def into_shards(
     docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc_id", range_rows: int = 1_000_000
 ) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, the place in it from 0."""
+    docs = make_room(docs, "shard", "slot")
     order = F.shiftleft(text_crc(text), 31).bitwiseOR(F.xxhash64(key).bitwiseAND(F.lit((1 << 31) - 1)))
     rows = docs.withColumns({_KEY: order, _SIZE: text_size(text)})
     keys = store(rows.select(_KEY, _SIZE), "shard_keys")
-    per_shard = -(-keys.count() // (shards * range_rows)) or 1
-    at, below = find_splitters(keys, shards * per_shard)
-    starts = np.concatenate([[0], below])
-    starts -= np.repeat(starts[::per_shard], per_shard)
+    at, below = find_splitters(keys, shards)
+    by_rows = keys.withColumn(_SIZE, F.lit(1).cast("long"))
+    row_at, row_below = find_splitters(by_rows, -(-keys.count() // range_rows) or 1)
+    borders, first = np.unique(np.concatenate([at, row_at]), return_index=True)
+    begins = np.concatenate([[0], np.concatenate([below, row_below])[first]])
+    shard_of = np.concatenate([[0], np.searchsorted(at, borders, side="right")])
+    begins -= np.concatenate([[0], below])[shard_of]
 
     @F.pandas_udf("long")
     def range_of(k: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(at, k.to_numpy(), side="right"))
+        return pd.Series(np.searchsorted(borders, k.to_numpy(), side="right"))
 
-    start = F.element_at(F.array(*[F.lit(int(s)) for s in starts]), (F.col(_RANGE) + 1).cast("int"))
+    of_range = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values]), (F.col(_RANGE) + 1).cast("int"))
     place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(_KEY, key))
     return rows.withColumn(_RANGE, range_of(_KEY)).select(
-        *docs.columns,
-        F.floor(F.col(_RANGE) / per_shard).cast("int").alias("shard"),
-        (start + place - 1).alias("slot"),
+        *docs.columns, of_range(shard_of).cast("int").alias("shard"), (of_range(begins) + place - 1).cast("long").alias("slot")
     )

@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.clashes import whole_row
 from tabwright.llm.components import connected_components
 from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
@@ -212,11 +213,12 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text:
     """``docs`` with one document of each component: that with the smallest key.
 
     A document is known by its key and text; rows equal in both stay or go
-    together, so exact copies are dropped before.
+    together, so exact copies are dropped before. Columns may have any name.
     """
     found = store(near_components(docs, shingle, max_bits, text, key), "near_copies")
     document = F.struct(F.col(key).alias("near_key"), F.col("text_hash").alias("near_text"))
     stays = found.groupBy("component").agg(F.min(document).alias("stays"))
     goes = found.join(stays, "component").filter(document != F.col("stays")).select(document.alias("goes")).select("goes.*")
-    same = docs[key].eqNullSafe(F.col("near_key")) & (_text_hash(text) == F.col("near_text"))
-    return docs.join(store(goes.distinct(), "near_copies_out"), same, "left_anti")
+    own = docs.select(whole_row(docs).alias("near_document"), F.col(key).alias("own_key"), _text_hash(text).alias("own_text"))
+    same = F.col("own_key").eqNullSafe(F.col("near_key")) & (F.col("own_text") == F.col("near_text"))
+    return own.join(store(goes.distinct(), "near_copies_out"), same, "left_anti").select("near_document.*")

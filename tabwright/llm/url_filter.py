@@ -25,6 +25,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.clashes import make_room
 from tabwright.llm.sampling import bounded_sample
 from tabwright.storage import store
 
@@ -90,7 +91,8 @@ def _with_rates(urls: DataFrame, rates: dict[str, DataFrame], base: float) -> Da
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", rows: int = FIT_ROWS) -> DataFrame:
-    """``pages`` with url_host, url_path, url_rule and url_verdict."""
+    """``pages`` with url_host, url_path, url_rule and url_verdict; input columns of these names are renamed."""
+    pages = make_room(pages, "url_host", "url_path", "url_rule", "url_verdict")
     parts = pages.withColumns({"url_host": host_of(url), "url_path": path_of(url)})
     parts = parts.withColumn("url_match", matched_rule(F.col("url_host"), F.col("url_path"), rules))
     known = parts.filter("url_match is not null").select(url, "url_host", "url_path", (F.col("url_match.verdict") == "block").cast("double").alias("label"))
