@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.llm import exact_dedup, mixing, packing, queries, simhash, toxicity
 from tabwright.sources.tables import read_table
@@ -20,8 +21,8 @@ from tabwright.storage import store
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject; it learns from the table ``labels``."""
     model = queries.toxicity_model(spark, sf_dir)
-    scored = toxicity.with_scores(docs, model, name="toxicity_score")
-    return scored.filter(scored["toxicity_score"] < queries.TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.with_scores(docs.select(F.struct("*").alias("document"), "text"), model)
+    return scored.filter(F.col("toxicity") < queries.TOXIC_FROM).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
