@@ -1,15 +1,17 @@
 """The student change feed as a stream: students state, audit and class counts.
 
 Whether a change applies depends on its student's earliest INSERT, which
-may arrive later than the change itself. So each micro-batch stores its
-arrivals, and for every student the batch touches it rebuilds, from all
-of that student's stored changes, the summary (earliest INSERT, latest
-UPDATE), the student's current row and the audit rows of its applied
-changes. Arrivals are stored in buckets of student ids, so a batch reads
-only the buckets its students fall in. Those are stored under the batch id and replaced if the batch
-is retried. The current state takes, per student, the rows of the latest
-batch that touched it, so late and redelivered rows give exactly the
-batch job's result, and each batch writes only what it touched.
+may arrive later than the change itself. So a summary of every student
+(earliest INSERT, latest UPDATE) is kept between batches. A micro-batch
+merges its arrivals into the summaries of the students it touches, and
+writes their new rows. To the audit it adds each newly applied change
+once. When an earlier INSERT arrives late, it also adds the UPDATEs that
+had been refused for want of it, and takes back the later INSERT.
+
+Arrivals are stored in buckets of student ids. A batch looks there for
+redelivered copies, and for refused UPDATEs of late students. All output is
+stored under the batch id and replaced if the batch is retried, so late
+and redelivered rows give exactly the batch job's result.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from tabwright.plans.changes import (
     class_counts,
     decide_changes,
     dedup_changes,
+    merge_summaries,
     summarize_changes,
 )
 from tabwright.sources.tables import read_table
@@ -38,6 +41,9 @@ AUDIT_SCHEMA = StructType(
     ]
 )
 
+# Stored audit rows are added (1) or taken back (-1).
+_AUDIT_MOVES = StructType([*AUDIT_SCHEMA.fields, StructField("n", IntegerType())])
+
 _TOUCHED = StructType([StructField("student_id", LongType())])
 
 # Stored arrivals are split into this many buckets of student ids, so a
@@ -60,6 +66,44 @@ def _latest(store: EpochStore, table: str, schema: StructType, last: int) -> Dat
     return rows.join(newest, cond, "left_semi").select(*schema.fieldNames())
 
 
+def _audit_moves(arrived: DataFrame, stored: DataFrame, students: DataFrame, before: DataFrame, summary: DataFrame) -> DataFrame:
+    """Audit rows to add or take back for a batch of changes.
+
+    ``stored`` holds the changes of earlier batches; ``before`` and
+    ``summary`` sum up the students concerned without and with this batch.
+    """
+    known = stored.select(F.col("change_id").alias("__known"))
+    fresh = arrived.join(known, F.col("change_id").eqNullSafe(F.col("__known")), "left_anti")
+    order = lambda s: F.struct(f"{s}.changed_at", f"{s}.change_id")
+    moved = (
+        summary.select("student_id", F.col("first_insert").alias("now"))
+        .join(before.select("student_id", F.col("first_insert").alias("was")), "student_id")
+        .filter(F.col("now").isNotNull() & (F.col("was").isNull() | (order("now") < order("was"))))
+        .join(students, "student_id", "left_anti")
+    )
+    me = F.struct("changed_at", "change_id")
+    waited = (
+        stored.filter(F.col("op") == "UPDATE")
+        .join(moved, "student_id")
+        .filter((me > order("now")) & (F.col("was").isNull() | (me < order("was"))))
+        .select("change_id", "student_id", F.col("op").alias("action"), "changed_at")
+        .distinct()
+    )
+    replaced = moved.filter(F.col("was").isNotNull()).select(
+        "was.change_id", "student_id", F.lit("INSERT").alias("action"), "was.changed_at"
+    )
+    added = audit_rows(decide_changes(students, fresh, summary)).unionByName(waited)
+    return added.withColumn("n", F.lit(1)).unionByName(replaced.withColumn("n", F.lit(-1)))
+
+
+def _current_audit(spark: SparkSession, store: EpochStore, last: int | None) -> DataFrame:
+    """Audit rows that stand after batch ``last``."""
+    if last is None:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+    moves = store.read_all("audit", _AUDIT_MOVES).filter(F.col("epoch") <= last)
+    return moves.groupBy(*AUDIT_SCHEMA.fieldNames()).agg(F.sum("n").alias("n")).filter("n > 0").drop("n")
+
+
 def _run(
     spark: SparkSession,
     root: str,
@@ -75,22 +119,28 @@ def _run(
 
     stored_schema = StructType(list(raw_schema.fields) + [StructField("bucket", IntegerType())])
 
+    summary_schema = summarize_changes(read_table(spark, source_root or root, "student_changes")).schema
+
     def handle(batch: DataFrame, epoch: int) -> None:
         store.write(dedup_changes(batch).withColumn("bucket", _bucket()), "changes", epoch, ["bucket"])
-        arrived = store.read_all("changes", stored_schema).filter(F.col("epoch") == epoch)
-        store.write(arrived.select("student_id").distinct(), "touched", epoch)
-        touched = store.read("touched", epoch, _TOUCHED).withColumnRenamed("student_id", "__sid")
+        changes = store.read_all("changes", stored_schema)
+        arrived = changes.filter(F.col("epoch") == epoch)
+        # At most BUCKETS numbers.
         buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
-        history = store.read_all("changes", stored_schema).filter(
-            (F.col("epoch") <= epoch) & F.col("bucket").isin(buckets)
-        )
-        mine = dedup_changes(
-            history.drop("epoch", "bucket").join(touched, F.col("student_id") == F.col("__sid"), "left_semi")
-        )
-        summary = summarize_changes(mine)
-        base = students.join(touched, F.col("student_id") == F.col("__sid"), "left_semi")
+        stored = changes.filter((F.col("epoch") < epoch) & F.col("bucket").isin(buckets)).drop("epoch", "bucket")
+        arrived = arrived.drop("epoch", "bucket")
+        store.write(arrived.select("student_id").distinct(), "touched", epoch)
+        touched = store.read("touched", epoch, _TOUCHED)
+        prev = store.last_epoch(before=epoch)
+        if prev is None:
+            before = spark.createDataFrame([], summary_schema)
+        else:
+            before = _latest(store, "summary", summary_schema, prev).join(touched, "student_id", "left_semi")
+        store.write(merge_summaries(before, summarize_changes(arrived)), "summary", epoch)
+        summary = store.read("summary", epoch, summary_schema)
+        base = students.join(touched, "student_id", "left_semi")
         store.write(apply_summary(base, summary), "students", epoch)
-        store.write(audit_rows(decide_changes(students, mine, summary)), "audit", epoch)
+        store.write(_audit_moves(arrived, stored, base, before, summary), "audit", epoch)
         if with_counts:
             store.write(_next_counts(epoch), "class_summary", epoch)
         store.commit(epoch)
@@ -151,10 +201,7 @@ def student_changes_stream(
 def student_changes_stream_audit(spark: SparkSession, out: str) -> DataFrame:
     """Audit rows of every applied change, as of the latest finished batch stored below ``out``."""
     store = EpochStore(spark, out, "student_changes")
-    last = store.last_epoch()
-    if last is None:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    return _latest(store, "audit", AUDIT_SCHEMA, last)
+    return _current_audit(spark, store, store.last_epoch())
 
 
 def class_summary_stream(
@@ -189,10 +236,7 @@ def students_audit_stream(
 ) -> DataFrame:
     """Audit rows of every applied change, put right when late rows change which earlier ones were applied.
 
-    Each batch stores the audit of the students it touches anew; the latest holds.
+    Each batch stores only the audit rows that it adds or takes back.
     """
     store = EpochStore(spark, out, "student_changes")
-    last = _run(spark, root, store, checkpoint, source_root, max_files)
-    if last is None:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    return _latest(store, "audit", AUDIT_SCHEMA, last)
+    return _current_audit(spark, store, _run(spark, root, store, checkpoint, source_root, max_files))

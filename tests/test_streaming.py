@@ -91,3 +91,26 @@ def test_student_stream_audit_matches_batch(spark, sf001):
     want = rows_of_spark(changes.students_audit_trail(spark, sf001))
     assert rows_of_spark(got) == want
     assert rows_of_spark(students_audit_stream(spark, sf001, **kwargs)) == want
+
+
+def test_late_inserts_and_copies_change_the_audit_once(spark, tmp_path):
+    # Made-up students and changes: (change_id, op, student_id, minute).
+    students = "student_id long, first_name string, last_name string, class_no int, marks int"
+    spark.createDataFrame([(1, "A", "B", 1, 5)], students).write.parquet(f"{tmp_path}/students.parquet")
+    batches = [
+        [(1, "UPDATE", 1, 1), (2, "UPDATE", 2, 5), (3, "INSERT", 2, 8), (4, "UPDATE", 2, 9), (5, "UPDATE", 3, 4)],
+        [(2, "UPDATE", 2, 5), (6, "INSERT", 2, 3), (4, "UPDATE", 2, 9), (7, "UPDATE", 2, 2), (8, "DELETE", 1, 9)],
+        [(9, "INSERT", 2, 7), (10, "INSERT", 3, 1), (5, "UPDATE", 3, 4), (6, "INSERT", 2, 3)],
+    ]
+    moves = []
+    for rows in batches:
+        feed = spark.createDataFrame(rows, "change_id long, op string, student_id long, minute int").selectExpr(
+            "change_id", "op", "student_id", "'N' AS first_name", "'M' AS last_name", "1 AS class_no", "change_id::int AS marks",
+            "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, minute) AS changed_at",
+        )
+        feed.coalesce(1).write.mode("append").parquet(f"{tmp_path}/student_changes.parquet")
+        got = students_audit_stream(spark, str(tmp_path), checkpoint=f"{tmp_path}/cp", out=f"{tmp_path}/out")
+        assert rows_of_spark(got) == rows_of_spark(changes.students_audit_trail(spark, str(tmp_path)))
+        stored = spark.read.parquet(f"{tmp_path}/out/audit").filter(F.col("epoch") == len(moves))
+        moves.append({(r.change_id, r.n) for r in stored.collect()})
+    assert moves == [{(1, 1), (3, 1), (4, 1)}, {(6, 1), (2, 1), (3, -1)}, {(10, 1), (5, 1)}]
