@@ -32,6 +32,7 @@ from tabwright.functions.text import (
     title_runs,
     zero_pad_number,
 )
+from tabwright.operators.frequent import frequent_values, value_summary
 from tabwright.operators.ordering import positions
 from tabwright.operators.quality import audit_delete, check_foreign_key
 from tabwright.functions.dates import year_range
@@ -813,3 +814,27 @@ counts AS (SELECT cohort, month, COUNT(*) AS n FROM used JOIN firsts USING (rent
 SELECT s.cohort, m.month, cohort_size, COALESCE(n, 0) AS n_active, COALESCE(n, 0) / cohort_size AS share
 FROM sizes s JOIN months m ON m.month >= s.cohort LEFT JOIN counts c ON c.cohort = s.cohort AND c.month = m.month
 """
+
+
+def movies_popular_lately(spark: SparkSession, root: str, days: int = 90, top: int = 10) -> DataFrame:
+    """The most rented movies of the last ``days`` days, as of the end of each month.
+
+    The spans overlap, so invoices are counted once, into a stored summary
+    per day, and each span merges the summaries of its days.
+    """
+    summary = write_version(value_summary(_t(spark, root, "invoices"), "issue_date", "movie_id"), "movies_by_day")
+    ends = summary.select(F.last_day("day").alias("last")).distinct()
+    spans = ends.select(F.col("last").alias("span"), F.date_sub("last", days - 1).alias("first"), "last")
+    found = frequent_values(summary, spans, top)
+    return found.select(F.col("span").alias("until"), "rank", F.col("value").alias("movie_id"), "at_least", "at_most")
+
+
+# Exact counts, which the summaries give too while a day has under 1,000 invoices.
+MOVIES_POPULAR_LATELY_SQL = """
+WITH ends AS (SELECT DISTINCT last_day(issue_date) AS until FROM invoices WHERE issue_date IS NOT NULL AND movie_id IS NOT NULL),
+counts AS (
+  SELECT until, movie_id, COUNT(*) AS n FROM ends JOIN invoices ON issue_date BETWEEN until - 89 AND until
+  WHERE movie_id IS NOT NULL GROUP BY until, movie_id)
+SELECT until, ROW_NUMBER() OVER (PARTITION BY until ORDER BY n DESC, movie_id) AS rank, movie_id, n AS at_least, n AS at_most
+FROM counts QUALIFY rank <= 10
+"""
