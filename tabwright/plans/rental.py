@@ -34,6 +34,7 @@ from tabwright.functions.text import (
 )
 from tabwright.operators.frequent import frequent_values, value_summary
 from tabwright.operators.ordering import positions
+from tabwright.operators.patterns import like_any
 from tabwright.operators.quality import audit_delete, check_foreign_key
 from tabwright.functions.dates import year_range
 from tabwright.operators.relational import join_cross
@@ -838,3 +839,26 @@ counts AS (
 SELECT until, ROW_NUMBER() OVER (PARTITION BY until ORDER BY n DESC, movie_id) AS rank, movie_id, n AS at_least, n AS at_most
 FROM counts QUALIFY rank <= 10
 """
+
+
+def titles_within_titles(spark: SparkSession, root: str, most: int = 100_000) -> DataFrame:
+    """Movies whose title holds another title, ignoring case, to tell sequels and mix-ups in searches.
+
+    All titles are searched for at once, so every task holds them; more
+    than ``most`` of them are refused.
+    """
+    movies = _t(spark, root, "movies").select("movie_id", F.lower("title").alias("title"))
+    titles = [r[0] for r in movies.filter(F.trim("title") != "").select("title").distinct().limit(most + 1).collect()]
+    if len(titles) > most:
+        raise ValueError(f"more than {most} titles")
+    pattern = lambda t: "%" + t.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_") + "%"
+    found = movies.select("movie_id", "title", F.explode(like_any("title", [pattern(t) for t in titles])).alias("p"))
+    inner = F.regexp_replace(F.expr("substring(p, 2, length(p) - 2)"), r"\\(.)", "$1")
+    return found.select("movie_id", "title", inner.alias("holds")).filter("title <> holds").distinct()
+
+
+TITLES_WITHIN_TITLES_SQL = """
+SELECT DISTINCT m.movie_id, lower(m.title) AS title, lower(o.title) AS holds
+FROM movies m JOIN movies o ON contains(lower(m.title), lower(o.title)) AND lower(m.title) <> lower(o.title)
+WHERE trim(o.title) <> ''
+"""
