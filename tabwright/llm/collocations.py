@@ -124,7 +124,7 @@ def _keep_frequent(relation: DataFrame, frequent: DataFrame, joined: bool) -> Da
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, words, f) of all phrases that occur ``least`` times, and (lang, n), the words of each language."""
-    blocks = store(_occurrences(docs, text, lang), "occurrences")
+    blocks = store(_occurrences(docs, text, lang), "occurrences", large_rows=True)
     number = F.shiftleft("block", _PHRASE_BITS) + F.col("place") + 1
     words = blocks.select("block", F.posexplode("words").alias("place", "of")).select(number.alias("own"), "of.*")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
@@ -132,7 +132,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: s
     groups = [found.filter("own = name").select("name", "lang", F.array("word").alias("words"), "f")]
     relation = blocks
     for length in range(2, longest + 1):
-        relation = store(_keep_frequent(relation, found, joined=length > 2), f"relation_{length - 1}")
+        relation = store(_keep_frequent(relation, found, joined=length > 2), f"relation_{length - 1}", large_rows=True)
         found = store(_frequent(_pairs(relation), ["first", "last"], least), f"frequent_{length}")
         of = lambda end, *columns: groups[-1].select(F.col("name").alias(end), *columns)
         named = found.filter("own = name").select("name", "first", "last", "f")

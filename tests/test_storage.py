@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from tabwright.storage import append_rows, appended_rows, current_version, new_location, shared_root, store, write_version
+from tabwright.storage import append_rows, appended_rows, current_version, local_path, new_location, shared_root, store, write_version
 
 
 def test_locations_follow_the_session_setting(spark):
@@ -54,3 +55,11 @@ def test_calls_without_a_path_append_to_one_table(spark):
     assert append_rows(spark.range(2), "appended_test").count() == 2
     assert append_rows(spark.range(3), "appended_test").count() == 3
     assert appended_rows(spark, "appended_test").count() == 5
+
+
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    wide = spark.range(24, numPartitions=1).selectExpr("id", "transform(sequence(1, 500000), x -> hash(x, id)) AS places")
+    back = store(wide, "large_rows_test", large_rows=True)
+    groups = [pq.ParquetFile(local_path(f)).metadata for f in back.inputFiles()]
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 8
+    assert back.selectExpr("count(*)", "sum(size(places))").first() == (24, 12_000_000)
