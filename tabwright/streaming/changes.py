@@ -110,7 +110,7 @@ def _run(
     store: EpochStore,
     checkpoint: str | None,
     source_root: str | None,
-    max_files: int,
+    max_files: int | None,
     with_counts: bool = False,
 ) -> int | None:
     students = read_table(spark, root, "students")
@@ -232,7 +232,7 @@ def students_audit_stream(
     checkpoint: str | None = None,
     out: str | None = None,
     source_root: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Audit rows of every applied change, put right when late rows change which earlier ones were applied.
 

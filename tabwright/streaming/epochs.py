@@ -12,20 +12,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tabwright.sources.tables import table_path
 from tabwright.storage import local_path, new_location
 
+# Bytes of files that make up a micro-batch.
+_BATCH = 1 << 30
 _COMMITS = StructType([StructField("epoch", LongType())])
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """The raw table ``name`` below ``root`` as a file stream.
 
     A table stored as a folder streams its files as they arrive; a table
     stored as one local file streams that file from its folder. Paths on a
     remote store are read as folders of files, the layout Spark writes.
-    ``max_files`` bounds the files per micro-batch.
+    Files that wait are taken together, up to a gigabyte per micro-batch, as
+    each batch has fixed costs whatever its size; ``max_files`` bounds their
+    number instead.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    bound = ("maxBytesPerTrigger", _BATCH) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*bound)
     if os.path.isfile(local_path(path)):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -23,7 +23,7 @@ def exam_marks_stream_ingest(
     checkpoint: str | None = None,
     out: str | None = None,
     source_root: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Store arriving marks once per batch with an audit row each; return the stored table.
 

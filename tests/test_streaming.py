@@ -39,7 +39,7 @@ def _stage(spark, root: str, name: str, parts: int):
 def _run_twice(spark, job, root, name, parts=4):
     source, rest = _stage(spark, root, name, parts)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    kwargs = dict(source_root=source, out=f"{out}/out", checkpoint=f"{out}/cp")
+    kwargs = dict(source_root=source, out=f"{out}/out", checkpoint=f"{out}/cp", max_files=1)
     job(spark, root, **kwargs)
     rest()
     return job(spark, root, **kwargs)
@@ -80,10 +80,18 @@ def test_single_file_table_streams_as_one_batch(spark, sf0001):
     assert got.count() == read_table(spark, sf0001, "exam_marks").count()
 
 
+def test_small_files_that_wait_share_a_batch(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "exam_marks")
+    rows.repartition(6).write.parquet(f"{tmp_path}/exam_marks.parquet")
+    got = exam_marks_stream_ingest(spark, str(tmp_path), out=f"{tmp_path}/out")
+    assert got.count() == rows.count()
+    assert spark.read.parquet(f"{tmp_path}/out/_commits").count() == 1
+
+
 def test_student_stream_audit_matches_batch(spark, sf001):
     source, rest = _stage(spark, sf001, "student_changes", 4)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    kwargs = dict(source_root=source, out=f"{out}/out", checkpoint=f"{out}/cp")
+    kwargs = dict(source_root=source, out=f"{out}/out", checkpoint=f"{out}/cp", max_files=1)
     student_changes_stream(spark, sf001, **kwargs)
     rest()
     student_changes_stream(spark, sf001, **kwargs)
