@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +42,29 @@ def text_postings(df: DataFrame, id_col: str, c: str) -> DataFrame:
     return found.groupBy("term", id_col).agg(F.count(F.lit(1)).alias("count"))
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row of ``(id, terms)`` and each of its terms, where the term stands in it."""
+    for b in batches:
+        words, row = pc.list_flatten(b["terms"]).dictionary_encode(), pc.list_parent_indices(b["terms"]).to_numpy()
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        pair = row * max(1, len(words.dictionary)) + words.indices.to_numpy()
+        order = np.argsort(pair, kind="stable")
+        first = np.flatnonzero(np.diff(pair[order], prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(first, len(row)).astype(np.int32), place[order].astype(np.int32))
+        one = pa.array(order[first])
+        yield pa.RecordBatch.from_arrays([words.dictionary.take(words.indices.take(one)), b["id"].take(pa.array(row[order[first]])), lists], ["term", "id", "places"])
+
+
 def text_index(df: DataFrame, id_col: str, c: str) -> DataFrame:
     """Store where each lower-cased term stands in each row's text: ``(term, id, places)``.
 
     Rows are written in the order of their terms, so that a lookup skips all
     parts of the files that hold other terms. A term that very many rows
-    share is spread over tasks and files.
+    share is spread over tasks and files. Rows of ``df`` with the same id
+    have rows of their own; a search takes them together.
     """
-    places = df.select(F.col(id_col).alias("id"), F.posexplode(terms(c)).alias("place", "term"))
-    lists = places.groupBy("term", "id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    rows = df.select(F.col(id_col).alias("id"), terms(c).alias("terms"))
+    lists = rows.mapInArrow(_places, f"term string, id {rows.schema['id'].dataType.simpleString()}, places array<int>")
     return write_version(lists.repartitionByRange("term", "id").sortWithinPartitions("term", "id"), "text_index")
 
 
@@ -63,7 +80,7 @@ def text_search(index: DataFrame, searches: Sequence[str]) -> DataFrame:
     wanted = sorted({r["term"] for r in asked.select("term").distinct().collect()})
     found = index.filter(F.col("term").isin(wanted)).join(F.broadcast(asked), "term")
     starts = F.transform("places", lambda p: p - F.col("offset"))
-    lists = found.select("search", "id", "term", starts.alias("starts"))
+    lists = found.groupBy("search", "id", "term", "offset").agg(F.flatten(F.collect_list(starts)).alias("starts"))
     needed = asked.groupBy("search").agg(F.countDistinct("term").alias("needed"))
     held = lists.groupBy("search", "id").agg(F.countDistinct("term").alias("held"), F.collect_list("starts").alias("starts"))
     together = F.aggregate(F.slice("starts", 2, F.greatest(F.size("starts") - 1, F.lit(0))), F.col("starts")[0], lambda both, s: F.array_intersect(both, s))

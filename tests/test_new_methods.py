@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tabwright.operators import text
 from tabwright.operators.hierarchy import team_totals
 from tabwright.operators.matrix import exact_percentiles, stat_correlation, values_at
 from tabwright.operators.relational import subquery_above_average, subquery_correlated
@@ -70,6 +71,18 @@ def test_search_finds_words_and_phrases(spark):
     assert {tuple(r) for r in text_search(index, searches).collect()} == want
 
 
+def test_texts_are_indexed_in_one_shuffle(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(text, "write_version", lambda df, table: written.append(df) or df)
+    texts = [(1, "a b a"), (1, "b a"), (2, None), (3, "b, b a"), (None, "a")]
+    index = text_index(spark.createDataFrame(texts, "id long, t string"), "id", "t")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert {(r.term, r.id, tuple(r.places)) for r in index.collect()} == {
+        ("a", 1, (0, 2)), ("b", 1, (1,)), ("b", 1, (0,)), ("a", 1, (1,)), ("b", 3, (0, 1)), ("a", 3, (2,)), ("a", None, (0,)),
+    }
+
+
 def test_search_skips_other_terms(spark):
     index = text_index(spark.createDataFrame([(1, "a b c")], "id long, t string"), "id", "t")
     plan = text_search(index, ["b"])._jdf.queryExecution().toString()
