@@ -17,23 +17,27 @@ repeated rows are packed once each; an empty table gives an empty table.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.words import in_blocks
 from tabwright.storage import store
 
 END_ID = 1
 # Words and signs whose ids a worker remembers for each vocabulary, at most.
 _MEMORY = 550_000
 _ids: dict[str, dict[str, bytes]] = {}
-# Letters up to an ASCII character that is none, or whatever is left before a space.
-_PART = re.compile(r"[^\W\d_]++(?=[\x00-\x7f]|\Z)|[^ \n]+")
+# Bytes of text that are worked on at once.
+_AT_ONCE = 1 << 22
+_INSIDE = ~np.isin(np.arange(256), list(b" \n"))
 
 
 def fill_plan(counts: dict[int, int], width: int) -> pd.DataFrame:
@@ -95,32 +99,47 @@ def _remember(tokenizer, known: dict[str, bytes], words: list[str]) -> None:
         known.update((w, ids[a:b]) for w, a, b in zip(some, [0, *cuts], cuts))
 
 
-def _token_bytes(tokenizer, known: dict[str, bytes], texts: list[str]) -> Iterator[bytes]:
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
+
+
+def _parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All parts between spaces, each cut where an ASCII sign follows the letters it begins with, and their number up to the end of each text."""
+    texts = pc.fill_null(texts, "")
+    whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "\n")[0]
+    data = np.frombuffer(whole.as_buffer(), np.uint8)
+    within = _INSIDE[data]
+    begins = within & ~np.append(False, within)[:-1]
+    character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1
+    others = np.flatnonzero(~_letters()[np.frombuffer(whole.as_py().encode("utf-32-le"), "<u4")][character])
+    after = np.searchsorted(others, np.flatnonzero(begins))
+    after = others[after[after < len(others)]]
+    begins[after[data[after] < 0x80]] = True
+    begins &= within
+    edges = np.append(np.flatnonzero(begins[within]), np.count_nonzero(within)).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data[within]))
+    return parts, np.searchsorted(np.flatnonzero(begins), np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64))
+
+
+def _token_bytes(tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers.
 
     The tokenizer never joins across white space, nor a letter to an ASCII
     sign after it, so its answer for each part between them is remembered.
     """
-    parts = [_PART.findall(t) for t in texts]
-    new = set().union(*parts).difference(known)
+    parts, ends = _parts(texts)
+    parts = parts.dictionary_encode()
+    words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+    new = [w for w in words if w not in known]
     if len(known) + len(new) > _MEMORY:
+        again = {w: known[w] for w in words if w in known}
         known.clear()
-        new = set().union(*parts)
-    _remember(tokenizer, known, list(new))
-    return (b"".join(map(known.__getitem__, p)) for p in parts)
-
-
-def _together(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
-    """Runs of texts with ``most`` characters at the utmost; a longer text comes alone."""
-    run, size = [], 0
-    for t in texts:
-        if run and size + len(t) > most:
-            yield run
-            run, size = [], 0
-        run.append(t)
-        size += len(t)
-    if run:
-        yield run
+        known.update(again)
+    _remember(tokenizer, known, new)
+    ids = pa.array([known[w] for w in words], pa.large_binary()).take(parts.indices)
+    return pc.binary_join(pa.LargeListArray.from_arrays(np.append(0, ends), ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def token_pieces(
@@ -132,24 +151,26 @@ def token_pieces(
     """
     kind = docs.schema[key].dataType.simpleString()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         end, known = np.array([END_ID], "<u4").tobytes(), _ids.setdefault(tokenizer_file, {})
-        for b in batches:
-            rows, runs = [], _together([t or "" for t in b["text"]])
-            for k, ids in zip(b["key"], (ids + end for run in runs for ids in _token_bytes(tokenizer, known, run))):
+        for b in in_blocks(batches, "text", _AT_ONCE):
+            rows = []
+            for i, ids in enumerate(_token_bytes(tokenizer, known, b["text"])):
+                ids += end
                 for at in range(0, len(ids), 4 * width):
                     piece = ids[at : at + 4 * width]
-                    rows.append((k, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-            out = pd.DataFrame(rows, columns=["key", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-            out["key"] = out["key"].astype(b["key"].dtype if len(b) else object)
-            yield out if with_ids else out.drop(columns="ids")
+                    rows.append((i, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
+            row, *numbers, pieces = zip(*rows)
+            columns = [b["key"].take(pa.array(row)), *(pa.array(n, pa.int64()) for n in numbers), *[pa.array(pieces, pa.binary())] * with_ids]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
+    names = ["key", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
     schema = f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(cut, schema).withColumnRenamed("key", key)
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
 def pack(pieces: DataFrame, width: int = 2048, key: str = "doc_id", group_rows: int = 200_000) -> DataFrame:

@@ -13,6 +13,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -254,6 +255,26 @@ def test_tokens_are_those_of_the_whole_text(spark):
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)}
 
 
+def test_full_memory_keeps_the_words_at_hand(monkeypatch):
+    """Words are encoded again only if the texts at hand lack them when the memory fills."""
+    tokenizer, asked, known = Tokenizer(WordLevel({w: i for i, w in enumerate("abcdef")}, unk_token="a")), [], {}
+    tokenizer.pre_tokenizer = Whitespace()
+    remember = packing._remember
+    monkeypatch.setattr(packing, "_remember", lambda t, k, new: (asked.append(sorted(new)), remember(t, k, new)))
+    monkeypatch.setattr(packing, "_MEMORY", 4)
+    for text in ("a b c b", "b c d e", "b a"):
+        ids = b"".join(packing._token_bytes(tokenizer, known, pa.array([text])))
+        assert struct.unpack(f"<{len(text.split())}I", ids) == tuple(map("abcdef".index, text.split()))
+    assert asked == [["a", "b", "c"], ["d", "e"], ["a"]]
+
+
+def test_parts_end_where_a_sign_follows_letters():
+    texts = ["don't x_y a-b-c", None, "", "été, e\u0301, ½3.\n\nabc1", " <|endoftext|>x ", "山水。人,"]
+    parts, ends = packing._parts(pa.array(texts))
+    want = [["don", "'t", "x", "_y", "a", "-b-c"], [], [], ["été", ",", "e\u0301,", "½3.", "abc", "1"], ["<|endoftext|>x"], ["山水。人,"]]
+    assert [parts.to_pylist()[a:b] for a, b in zip([0, *ends], ends)] == want
+
+
 def test_each_vocabulary_has_its_own_ids(spark, tmp_path):
     docs = spark.createDataFrame([(1, "One two THREE one")], "doc_id long, text string").coalesce(1)
     for words in (["one", "two", "THREE", "One"], ["two", "One", "one", "THREE"]):
