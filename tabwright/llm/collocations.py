@@ -65,10 +65,10 @@ def _occurrences(docs: DataFrame, text: str, lang: str) -> DataFrame:
     return rows.mapInArrow(work, "block long, codes array<int>, words array<struct<lang:string,word:string,n:int>>")
 
 
-def _adjacent(codes: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where a phrase follows another in one block, the distinct pairs, and which pair stands where."""
+def _adjacent(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a phrase follows another in one block, the distinct pairs in order, and which pair stands where."""
     at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    pairs, which = np.unique(codes[at].astype(np.int64) * (len(names) + 1) + codes[at + 1], return_inverse=True)
+    pairs, which = np.unique(codes[at].astype(np.int64) << 32 | codes[at + 1], return_inverse=True)
     return at, pairs, which
 
 
@@ -83,8 +83,8 @@ def _pairs(relation: DataFrame) -> DataFrame:
         for b in batches:
             for row, block in enumerate(b["block"].to_pylist()):
                 names = _column(b, "names", row)
-                _, pairs, which = _adjacent(_column(b, "codes", row), names)
-                first, last = np.divmod(pairs, len(names) + 1)
+                _, pairs, which = _adjacent(_column(b, "codes", row))
+                first, last = pairs >> 32, pairs & 0xFFFFFFFF
                 own = (block << _PHRASE_BITS) + np.arange(1, len(pairs) + 1)
                 columns = [own, names[first - 1], names[last - 1], np.bincount(which, minlength=len(pairs))]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["own", "first", "last", "n"])
@@ -107,7 +107,7 @@ def _keep_frequent(relation: DataFrame, frequent: DataFrame, joined: bool) -> Da
             return pa.table({"block": pa.array([], pa.int64()), "codes": pa.array([], pa.list_(pa.int32())), "names": pa.array([], pa.list_(pa.int64()))})
         codes = _column(left, "codes")
         if joined:
-            at, pairs, which = _adjacent(codes, _column(left, "names"))
+            at, pairs, which = _adjacent(codes)
             codes = np.zeros(len(codes), np.int32)
             codes[at] = which + 1
         own = right["own"].to_numpy() & (1 << _PHRASE_BITS) - 1
@@ -119,7 +119,8 @@ def _keep_frequent(relation: DataFrame, frequent: DataFrame, joined: bool) -> Da
         return pa.table({"block": left["block"], "codes": _lists(codes), "names": _lists(right["name"].combine_chunks().to_numpy())})
 
     block = F.shiftright("own", _PHRASE_BITS)
-    return relation.groupBy("block").cogroup(frequent.select(block.alias("block"), "own", "name").groupBy("block")).applyInArrow(work, _RELATION)
+    # Words and names stay behind: all that the next length needs of this one is what stands where.
+    return relation.select("block", "codes").groupBy("block").cogroup(frequent.select(block.alias("block"), "own", "name").groupBy("block")).applyInArrow(work, _RELATION)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:

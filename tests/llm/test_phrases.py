@@ -152,6 +152,16 @@ def test_collocations_over_small_blocks(spark, monkeypatch):
     assert mined(docs.repartition(3), least=2) == phrases(TEXTS, 4, 2, 80, 2000)
 
 
+@pytest.mark.parametrize("held", ["words array<struct<lang:string,word:string,n:int>>", "names array<long>"])
+def test_only_places_are_shuffled_for_the_next_length(spark, held):
+    """Blocks also hold their words or names, which the next length does not need."""
+    relation = spark.createDataFrame([], f"block long, codes array<int>, {held}")
+    found = spark.createDataFrame([], "own long, name long")
+    plan = collocations._keep_frequent(relation, found, joined=True)._jdf.queryExecution().optimizedPlan().toString()
+    taken = re.search(r"work\((.*?)\)", plan)[1]
+    assert re.findall(r"(\w+)#", taken) == ["block", "codes", "block", "own", "name"]
+
+
 def test_collocations_of_nothing(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mined(docs) == []
