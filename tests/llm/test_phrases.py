@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 from math import inf
@@ -162,6 +163,19 @@ def test_only_places_are_shuffled_for_the_next_length(spark, held):
     assert re.findall(r"(\w+)#", taken) == ["block", "codes", "block", "own", "name"]
 
 
+def test_counting_sends_few_bytes_for_each_phrase(spark, monkeypatch):
+    """Most phrases are rare, and all of them are sent to be counted."""
+    draw = random.Random(7)
+    # Made-up words, a few of them frequent.
+    own = [f"w{int(draw.paretovariate(0.5)) % 3000}" for _ in range(60_000)]
+    sent, count = [], collocations._frequent
+    monkeypatch.setattr(collocations, "_frequent", lambda rows, *more: sent.append(rows) or count(rows, *more))
+    collocations.frequent_phrases(spark.createDataFrame([(1, " ".join(own), "en", "x")], DOCS), longest=2, least=2)
+    for length, rows in enumerate(sent, 1):
+        size = sum(len(v) if isinstance(v, (bytes, bytearray, str)) else 8 for r in rows.collect() for v in r)
+        assert size < 9 * len(set(zip(*(own[i:] for i in range(length)))))
+
+
 def test_collocations_of_nothing(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mined(docs) == []
