@@ -18,14 +18,13 @@ adds nothing.
 
 from __future__ import annotations
 
-import math
 import re
 import sys
 import zlib
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -40,13 +39,15 @@ FIT_DOCS, FIT_RUNS = 20_000, 4_000
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+# One of these stands in every assignment; looking for them is much faster than the pattern.
+_NAMES = ("passw", "secret", "token", "api")
 _WORD = re.compile(r"\S+")
-_NUMBERED = re.compile(r"(?<!\S)[^\s\d]*\d", re.A)
+_NUMBERED = re.compile(r"\d\S*", re.A)
 _CORE = re.compile(r"[A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_=-]")
-_PAST_F = re.compile("[g-z]")
+_MARKS = "\"'`,;.()[]{}<>"
 _SIZE, _FEATURES, _WINDOW = 1 << 12, 11, 8
-# Distinct words whose weights a task remembers.
-_REMEMBERED = 400_000
+# Distinct words whose weights a task remembers, and characters of the texts that it tags at once.
+_REMEMBERED, _BLOCK = 400_000, 1 << 18
 _B, _I, _O = range(3)
 SPAN = "array<struct<kind:string,start:long,end:long>>"
 
@@ -55,68 +56,94 @@ Span = tuple[str, int, int]
 
 def pattern_spans(text: str) -> list[Span]:
     """What the three patterns find, by start, then kind."""
-    found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    lower = text.lower()
+    found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6] if any(n in lower for n in _NAMES) else []
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(found)]
 
 
 # ASCII letters as A or a, decimal digits of all scripts as 9.
-_CLASSES = {c: "9" for c in range(sys.maxunicode + 1) if chr(c).isdecimal()} | {c: "Aa"[chr(c).islower()] for c in range(128) if chr(c).isalpha()}
-
-
-@lru_cache(1 << 16)
-def _shape(classes: str) -> str:
-    return re.sub(r"(.)\1+", r"\1", classes)[:8]
+_CLASSES = np.arange(sys.maxunicode + 1, dtype="<u4")
+_CLASSES[[c for c in range(sys.maxunicode + 1) if chr(c).isdecimal()]] = ord("9")
+_CLASSES[ord("A") : ord("Z") + 1], _CLASSES[ord("a") : ord("z") + 1] = ord("A"), ord("a")
 
 
 def _hashed(*features: str) -> list[int]:
     return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % _SIZE for f in features]
 
 
-def _traits(whole: str) -> list[int]:
-    """Hashed features of a word: six for itself, then what it tells the next word, the one after that, and the one before."""
-    word = whole.strip("\"'`,;.()[]{}<>")
-    n = max(1, len(word))
-    entropy = _entropy(tuple(sorted(map(word.count, set(word)))) if n < 30 else tuple(Counter(word).values()))
-    classes = word.translate(_CLASSES)
-    kinds = "".join(k for k in "Aa9" if k in classes)
-    if "a" in kinds and word.strip("abcdef") and _PAST_F.search(word):
-        kinds += "x"
-    if not (word.isalnum() or word.replace("_", "a").isalnum()):
-        kinds += "."
-    digits = 4 * sum(map(str.isdigit, word)) // n if "9" in kinds else 0
-    before = zlib.crc32(whole.lower()[-12:].encode("utf-8", "surrogatepass"))
-    after = _shape(classes if len(whole) == n <= 30 else whole[:30].translate(_CLASSES))
-    return [*_own_traits(min(n, 64) // 4, entropy, kinds, _shape(classes), digits), before % _SIZE, before // _SIZE % _SIZE, _after_trait(after)]
+def _traits(words: list[str]) -> np.ndarray:
+    """Hashed features of each word: six for itself, then what it tells the next word, the one after that, and the one before."""
+    # No word holds a line break, so all are worked on as one text.
+    whole, bare = "\n".join(words), "\n".join([w.strip(_MARKS) for w in words])
+    chars = _code_points(bare)
+    of_word = np.cumsum(chars == ord("\n"))
+    past_f = np.bincount(of_word, (chars >= ord("g")) & (chars <= ord("z")), len(words)) > 0
+    classes = _classes(bare)
+    own = chain.from_iterable(map(_own_traits, classes, _entropies(chars, of_word, len(words)), past_f.tolist()))
+    before = np.array([zlib.crc32(w[-12:].encode("utf-8", "surrogatepass")) for w in whole.lower().split("\n")])
+    # A lone mark tells the next word as little as no word.
+    after = [_after_trait(c[:30] if len(c) > 1 else b) for c, b in zip(_classes(whole), classes)]
+    return np.column_stack([np.fromiter(own, int).reshape(-1, 6), before % _SIZE, before // _SIZE % _SIZE, after])
 
 
-@lru_cache(1 << 14)
-def _entropy(counts: tuple[int, ...]) -> str:
-    n = sum(counts)
-    return f"{-sum(c / n * math.log2(c / n) for c in counts):.0f}"
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _classes(lines: str) -> list[str]:
+    return _CLASSES[_code_points(lines)].tobytes().decode("utf-32-le", "surrogatepass").split("\n")
+
+
+def _entropies(chars: np.ndarray, of_word: np.ndarray, n: int) -> list[str]:
+    """Bits a character in each word, rounded; -0 where all characters are the same."""
+    inside = chars != ord("\n")
+    kinds, counts = _runs(np.sort(of_word[inside] << 32 | chars[inside]))
+    share = counts / np.bincount(of_word[inside], minlength=n)[kinds >> 32]
+    bits = np.bincount(kinds >> 32, -share * np.log2(share), n).round(9).round().astype(int)
+    bits[(kinds >> 32)[share == 1]] = -1
+    return [str(b) if b >= 0 else "-0" for b in bits.tolist()]
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct value and how often it stands."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
+def _shape(classes: str) -> str:
+    return re.sub(r"(.)\1+", r"\1", classes)[:8]
+
+
+@lru_cache(1 << 16)
+def _own_traits(classes: str, entropy: str, past_f: bool) -> list[int]:
+    n = max(1, len(classes))
+    kinds = "".join(k for k in "Aa9" if k in classes) + "x" * past_f
+    if not classes.replace("_", "a").isalnum():
+        kinds += "."
+    digits = 4 * sum(map(str.isdigit, classes)) // n if "9" in kinds else 0
+    return _look_traits(min(n, 64) // 4, entropy, kinds, _shape(classes), digits)
 
 
 @lru_cache(1 << 14)
-def _own_traits(length: int, entropy: str, kinds: str, shape: str, digits: int) -> list[int]:
+def _look_traits(length: int, entropy: str, kinds: str, shape: str, digits: int) -> list[int]:
     return _hashed(f"length {length}", f"entropy {entropy}", f"kinds {kinds}", f"kinds {kinds} {length // 2}", f"shape {shape}", f"digits {digits}")
 
 
 @lru_cache(1 << 14)
-def _after_trait(shape: str) -> int:
-    return _hashed(f"after {shape}")[0]
+def _after_trait(classes: str) -> int:
+    return _hashed(f"after {_shape(classes)}")[0]
 
 
 def _text_traits(text: str) -> list[int]:
     return _hashed(f"crowd {min(len(_NUMBERED.findall(text)), 255).bit_length()}", f"text {'{' in text} {';' in text}")
 
 
-_NO_WORD = _traits("")
-
-
 def _window_features(words: list[str], start: int, end: int, of_text: list[int]) -> list[int]:
-    near = [_traits(words[i]) if 0 <= i < len(words) else _NO_WORD for i in range(start - 2, end + 1)]
-    return [f for i in range(2, len(near) - 1) for f in (*near[i][:6], near[i - 1][6], near[i - 2][7], near[i + 1][8], *of_text)]
+    near = _traits([words[i] if 0 <= i < len(words) else "" for i in range(start - 2, end + 1)])
+    rows = np.column_stack([near[2:-1, :6], near[1:-2, 6], near[:-3, 7], near[3:, 8], np.tile(of_text, (end - start, 1))])
+    return rows.ravel().tolist()
 
 
 def _tags(places: list[tuple[int, int]], text: str) -> np.ndarray:
@@ -129,6 +156,18 @@ def _tags(places: list[tuple[int, int]], text: str) -> np.ndarray:
     return tags
 
 
+# What a text's end is worth for each tag.
+_END = (0, 0, np.inf)
+
+
+class _Places(dict):
+    """Words numbered as they come."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class Field:
     """Weights of the features for each tag, and of each tag after another."""
 
@@ -137,40 +176,48 @@ class Field:
         self.steps = np.zeros((3, 3))
         self._forget(0)
 
-    def _forget(self, least: int) -> None:
-        self._places: dict[str, int] = {}
-        self._sums = np.zeros((least, 4, 3))
+    def _forget(self, room: int) -> None:
+        self._places, self._known = _Places(), 0
+        self._sums = np.zeros((room, 4, 3))
 
-    def emissions(self, words: list[str], of_text: list[int]) -> np.ndarray:
-        """How well each tag fits each word of a text."""
-        new = set(words).difference(self._places)
-        if len(self._places) + len(new) > len(self._sums):
-            new = set(words)
-            self._forget(max(_REMEMBERED, len(new)))
+    def emissions(self, words: list[str]) -> np.ndarray:
+        """How well each tag fits each word, by itself and its neighbours; an empty word stands for none."""
+        if len(self._places) + len(words) > len(self._sums):
+            self._forget(max(_REMEMBERED, len(words)))
+        places = np.fromiter(map(self._places.__getitem__, words), int, len(words))
+        new = len(self._places) - self._known
         if new:
-            first, weights = len(self._places), self.words[np.array([_traits(word) for word in new])]
-            self._places.update(zip(new, range(first, first + len(new))))
-            self._sums[first : first + len(new), 0] = weights[:, :6].sum(axis=1)
-            self._sums[first : first + len(new), 1:] = weights[:, 6:]
-        sums = self._sums[[self._places[w] for w in words]]
-        none, emit = self.words[_NO_WORD], sums[:, 0] + self.words[of_text].sum(axis=0)
+            weights = self.words[_traits(list(islice(reversed(self._places), new))[::-1])]
+            sums = self._sums[self._known : self._known + new]
+            sums[:, 0], sums[:, 1:] = weights[:, :6].sum(axis=1), weights[:, 6:]
+            self._known += new
+        sums = self._sums[places]
+        emit = sums[:, 0].copy()
         emit[1:] += sums[:-1, 1]
         emit[2:] += sums[:-2, 2]
         emit[:-1] += sums[1:, 3]
-        emit[0] += none[6]
-        emit[:2] += none[7]
-        emit[-1] += none[8]
         return emit
 
+    def tag_texts(self, texts: list[list[str]], of_texts: list[list[int]]) -> list[np.ndarray]:
+        """The likeliest tags of the words of each text."""
+        # Two empty words keep a text from the one before; they are surely outside.
+        emit = self.emissions([w for words in texts for w in ("", "", *words)] + [""])
+        sizes = [len(words) + 2 for words in texts]
+        emit[:-1] += np.repeat(self.words[of_texts].sum(axis=1), sizes, axis=0)
+        starts = np.cumsum([0, *sizes])
+        emit[starts], emit[starts[:-1] + 1] = _END, _END
+        return [part[2:] for part in np.split(self.tag(emit), starts[1:])[:-1]]
+
     def tag(self, emit: np.ndarray) -> np.ndarray:
-        """The likeliest tags of a whole text."""
+        """The likeliest tags of a whole text, or of several with ends between them."""
         # Another tag of one word changes three steps at most, and may turn an inside after it into a beginning.
         turn = np.append(np.maximum(emit[1:, _I] - emit[1:, _B], 0), 0)
-        unsure = emit[:, _O] - emit[:, [_B, _I]].max(axis=1) <= 3 * np.ptp(self.steps) + turn
+        unsure = emit[:, _O] - np.maximum(emit[:, _B], emit[:, _I]) <= 3 * np.ptp(self.steps) + turn
         tags, edges = np.full(len(emit), _O), np.flatnonzero(np.diff(np.concatenate([[False], unsure, [False]])))
         for start, end in zip(edges[::2], edges[1::2]):
-            # With the plain word that follows, for the step to it.
-            tags[start : end + 1] = self.decode(emit[start : end + 1])
+            # With the plain word that follows, if one does, for the step to it.
+            end += end < len(emit) and emit[end, _O] < np.inf
+            tags[start:end] = self.decode(emit[start:end])
         return tags
 
     def _after(self) -> np.ndarray:
@@ -230,12 +277,23 @@ class Field:
 
 def all_spans(text: str | None, field: Field) -> list[Span]:
     """The patterns' spans and those that the model adds, by start."""
-    text = text or ""
-    fixed = pattern_spans(text)
-    words = text.split()
-    if not words:
-        return fixed
-    tags, own = field.tag(field.emissions(words, _text_traits(text))), []
+    return spans_of_texts([text], field)[0]
+
+
+def spans_of_texts(texts: Iterable[str | None], field: Field) -> list[list[Span]]:
+    """All spans of each text; texts are tagged together, block by block."""
+    texts = [t or "" for t in texts]
+    sizes, found = accumulate(map(len, texts)), []
+    for _, block in groupby(texts, lambda _: next(sizes) // _BLOCK):
+        block = list(block)
+        tags = field.tag_texts([t.split() for t in block], [_text_traits(t) for t in block])
+        found += map(_with_tagged, block, tags)
+    return found
+
+
+def _with_tagged(text: str, tags: np.ndarray) -> list[Span]:
+    """The patterns' spans and the tagged ones that touch none of these."""
+    fixed, own = pattern_spans(text), []
     if (tags == _O).all():
         return fixed
     places = [m.span() for m in _WORD.finditer(text)]
@@ -289,6 +347,6 @@ def with_secrets(docs: DataFrame, field: Field, text: str = "text", name: str =
     """``docs`` with all spans of each text in column ``name``."""
 
     def work(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in all_spans(t, field)] for t in texts])
+        return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in spans_of_texts(texts, field)])
 
     return docs.withColumn(name, F.pandas_udf(work, SPAN)(F.col(text)))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import struct
@@ -390,6 +391,31 @@ def test_field_learns_to_add_what_looks_alike(spark):
     assert secret_scan.all_spans("on page 31 of 90", field) == [] == secret_scan.all_spans(None, field)
 
 
+def test_texts_are_tagged_together_as_they_are_alone(monkeypatch):
+    pick, weights = random.Random(5), np.random.default_rng(5)
+    # Made-up words, some like keys; the random weights call many of them secret.
+    words = ["".join(pick.choices("abcxyzAB019_.,:é", k=pick.randint(1, 14))) for _ in range(300)]
+    texts = [None, "", " "] + [" ".join(pick.choices(words, k=pick.randint(1, 30))) for _ in range(80)] + ["password=abcdef12", ""]
+    field = secret_scan.Field()
+    field.words, field.steps = weights.normal(size=field.words.shape) + [0, 0, 0.1], weights.normal(size=(3, 3)) / 4
+    alone = [secret_scan.all_spans(t, field) for t in texts]
+    calls, traits = [], secret_scan._traits
+    monkeypatch.setattr(secret_scan, "_traits", lambda new: calls.append(len(new)) or traits(new))
+    field._forget(0)
+    assert secret_scan.spans_of_texts(texts, field) == alone and sum(map(len, alone)) > 80
+    # New words are worked out together and once, however many texts hold them.
+    assert calls == [len({w for t in texts for w in (t or "").split()} | {""})]
+    monkeypatch.setattr(secret_scan, "_BLOCK", 50)
+    assert secret_scan.spans_of_texts(texts, field) == alone and secret_scan.spans_of_texts([], field) == []
+
+
+def test_words_have_the_entropy_of_their_characters():
+    words = ["a", "aaaa", "ab", "aabc", "aaaaaabbbccc", "", "aaaaaaaaaaab", "été", "0123456789abcdef"]
+    chars = secret_scan._code_points("\n".join(words))
+    got = secret_scan._entropies(chars, np.cumsum(chars == ord("\n")), len(words))
+    assert got == [f"{-sum(w.count(c) / len(w) * math.log2(w.count(c) / len(w)) for c in set(w)):.0f}" for w in words]
+
+
 def test_field_finds_secrets_of_letters_only(spark):
     pick = random.Random(7)
     # Made-up keys without any digit.
