@@ -24,8 +24,6 @@ from tabwright.streaming.epochs import EpochStore, table_stream
 
 # Transactions with neighbouring ids share one entry of state, as each entry costs a few calls.
 _BLOCK = 128
-_STATEMENT = ("op", "sp_name", "account_id", "delta", "at")
-_DAY = 86_400_000_000
 
 
 def legs_that_count(statements: dict[int, tuple]) -> set[int]:
@@ -54,8 +52,8 @@ class TransactionLegs(StatefulProcessor):
         for txn, seq, *statement in zip(*(self.statements.get() or ())):
             known.setdefault(txn, {})[seq] = tuple(statement)
         arrived: dict[int, dict[int, tuple]] = {}
-        for row in rows:
-            arrived.setdefault(row["txn_id"], {})[row["seq"]] = tuple(row[c] for c in _STATEMENT)
+        for _, txn, seq, *statement in rows:
+            arrived.setdefault(txn, {})[seq] = tuple(statement)
         for txn, statements in arrived.items():
             old = known.get(txn, {})
             new = known[txn] = old | statements
@@ -97,8 +95,7 @@ def account_guarded_withdrawals_stream(
         "None",
     )
     changes = guarded_balance_changes(
-        legs.filter("at is not null"), opening, "account_id", ["at", "txn_id", "seq"], "delta",
-        chunk=F.floor(F.col("at") / _DAY), live=F.col("live"),
+        legs.filter("at is not null"), opening, "account_id", ["at", "txn_id", "seq"], "delta", live=F.col("live")
     )
     rows = keep_decisions(changes, EpochStore(spark, out, "guarded_withdrawals"), checkpoint)
     return rows.select(

@@ -88,7 +88,6 @@ def stream_guarded_balance(
     c: str,
     store: EpochStore,
     checkpoint: str | None = None,
-    chunk: Column | None = None,
 ) -> DataFrame:
     """Guarded balances over a stream of legs, exact under late and repeated arrivals.
 
@@ -97,8 +96,7 @@ def stream_guarded_balance(
     and ``order_by``, which must be whole numbers. Returns these columns,
     the amount ``c``, ``accepted`` and ``balance_after``.
     """
-    part = chunk if chunk is not None else F.floor(F.col(order_by[0]) / 4096)
-    changes = guarded_balance_changes(stream, opening, key, order_by, c, part)
+    changes = guarded_balance_changes(stream, opening, key, order_by, c)
     rows = keep_decisions(changes, store, checkpoint)
     names = {"key": key, "amount": c, **{f"place{i}": o for i, o in enumerate(order_by)}}
     typed = [F.col(n).cast(stream.schema[o].dataType).alias(o) for n, o in names.items()]

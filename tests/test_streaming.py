@@ -9,12 +9,14 @@ adds the rest and restarts from the same checkpoint.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tabwright.plans import bank, changes
 from tabwright.sources.tables import read_table
+from tabwright.streaming.balances import GuardedBalances
 from tabwright.streaming.bank import account_guarded_withdrawals_stream
 from tabwright.streaming.changes import class_summary_stream, student_changes_stream, student_changes_stream_audit, students_audit_stream
 from tabwright.streaming.marks import exam_marks_stream_ingest
@@ -66,6 +68,67 @@ def test_guarded_stream_matches_batch(spark, sf001):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+class _State(dict):
+    """Keyed state in memory: one value, or values by key."""
+
+    get = lambda self: self.getValue(None)
+    update = lambda self, value: self.updateValue(None, value)
+    getValue = dict.get
+    updateValue = dict.__setitem__
+    removeKey = dict.pop
+
+    getValueState = lambda self, name, *schemas: self.setdefault(name, _State())
+    getMapState = lambda self, name, *schemas: self.setdefault(name, _State())
+
+
+def _replayed(opening, legs):
+    """Every leg's decision, from the opening balances and the legs by (key, place)."""
+    balances, found = dict(opening), {}
+    for (key, place), amount in sorted(legs.items()):
+        accepted = amount >= 0 or balances[key] + amount >= 0
+        balances[key] += amount if accepted else 0
+        found[key, place] = (amount, accepted, balances[key])
+    return found
+
+
+def test_balances_follow_late_repeated_and_withdrawn_legs():
+    rng, handle = random.Random(5), _State()
+    job = GuardedBalances("bigint", 1)
+    job.init(handle)
+    opening, used, legs, kept = {key: key * 10 for key in range(30)}, {}, {}, {}
+    for batch in range(12):
+        if batch == 8:
+            opening = {key: 5 for key in opening}  # keys without arrivals keep the balance they had
+        rows = {}
+        for _ in range(900 if batch < 2 else 5):
+            key = rng.choice([7, rng.randrange(30)])  # half of the legs are of one key
+            rows[key, rng.randrange(4000)] = (rng.randrange(-60, 50), True)
+        for leg in rng.sample(sorted(legs), min(len(legs), 4)):
+            rows[leg] = (legs[leg], rng.random() < 0.5)  # a copy, or taken back
+        for leg, (amount, live) in rows.items():
+            used[leg[0]] = opening[leg[0]]
+            legs[leg] = amount
+            if not live:
+                del legs[leg]
+        before = dict(kept)
+        for row in job.handleInputRows((1,), iter([(1, *leg, *move, opening[leg[0]]) for leg, move in rows.items()]), None):
+            leg = row.key, row.place0
+            kept.pop(leg, None)
+            if row.live:
+                kept[leg] = (row.amount, row.accepted, row.balance_after)
+                assert kept[leg] != before.get(leg)
+        assert kept == _replayed(used, legs)
+
+
+def test_keys_share_entries_of_balance_state():
+    handle = _State()
+    job = GuardedBalances("bigint", 1)
+    job.init(handle)
+    rows = [(1, key, place, 1, True, 0) for key in range(100) for place in range(0, 10**12, 10**11)]
+    assert len(list(job.handleInputRows((1,), iter(rows), None))) == 1000
+    assert sum(len(state) for state in handle.values()) < 10
+
+
 def test_marks_ingest_keeps_every_row_once(spark, sf001):
     got = _run_twice(spark, exam_marks_stream_ingest, sf001, "exam_marks")
     raw = read_table(spark, sf001, "exam_marks")
