Report cards: number and rank rows without shuffling them again

Symptom: course_report_cards wrote 205 MB and read 238 MB of shuffle for an input of 0.05 GB.
Evidence: Joins with the row counts of positions and with the ranks were planned as shuffles because the planner overrated those small tables, and the current marks travelled with two copies of their time and value.
Fix: Both small tables are stored before their joins, so the planner knows their size and broadcasts them below its usual limit only; the current mark is now the greatest (entered_at, marks), sent once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 545 -> 456 s, shuffle 2.05 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 585 -> 652 MB; at 6 GB of input CPU 2355 -> 2034 s, shuffle 12.36 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1225 -> 1225 MB; with hot keys, at 1 GB of input CPU 470 -> 377 s, shuffle 1.59 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 585 -> 518 MB.

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.storage import cut_lineage
+from tabwright.storage import cut_lineage, store
 
 _PID = "__pos_pid"
 _MID = "__pos_mid"
@@ -46,9 +46,9 @@ def positions(
     """
     keys = list(partition_by)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_as_col(c) for c in order]
-    ranged = df.repartitionByRange(*sort_exprs).sortWithinPartitions(*sort_exprs)
+    ranged = df.repartitionByRange(*sort_exprs)
     tagged = cut_lineage(
-        ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
+        ranged.sortWithinPartitions(*sort_exprs).withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
     )
     per_part = tagged.groupBy(_PID, *keys).agg(
         F.count(F.lit(1)).alias("__pos_n"), F.min(_MID).alias("__pos_first")
@@ -57,7 +57,7 @@ def positions(
     per_part = per_part.withColumn(
         "__pos_before", F.coalesce(F.sum("__pos_n").over(earlier), F.lit(0))
     ).drop("__pos_n")
-    p = per_part.alias("__pp")
+    p = store(per_part, "positions").alias("__pp")
     t = tagged.alias("__t")
     cond = [F.col(f"__t.{_PID}") == F.col(f"__pp.{_PID}")]
     cond += [F.col(f"__t.{k}").eqNullSafe(F.col(f"__pp.{k}")) for k in keys]

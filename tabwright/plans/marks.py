@@ -28,13 +28,11 @@ def _marks(spark: SparkSession, root: str) -> DataFrame:
 def latest_marks(marks: DataFrame) -> DataFrame:
     """Current mark per (exam_id, student_id): latest entry, then highest mark.
 
-    ``max_by`` is a partial aggregate, so repeated and corrected rows of a
-    pair are reduced before the shuffle.
+    The greatest ``(entered_at, marks)``, where NULL is lowest, is a partial
+    aggregate, so repeated and corrected rows of a pair are reduced before
+    the shuffle.
     """
-    order = F.struct(F.col("entered_at"), F.col("marks").isNotNull(), F.col("marks"))
-    return marks.groupBy("exam_id", "student_id").agg(
-        F.max_by(F.struct("marks", "entered_at"), order).alias("r")
-    ).select("exam_id", "student_id", "r.marks", "r.entered_at")
+    return marks.groupBy("exam_id", "student_id").agg(F.max(F.struct("entered_at", "marks")).alias("r")).select("exam_id", "student_id", "r.marks", "r.entered_at")
 
 
 def exam_marks_latest(spark: SparkSession, root: str) -> DataFrame:

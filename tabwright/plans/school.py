@@ -23,7 +23,7 @@ from tabwright.operators.routines import routine_table
 from tabwright.operators.tables import view_alter_drop, view_create
 from tabwright.plans.marks import LATEST_SQL, latest_marks
 from tabwright.sources.tables import read_table
-from tabwright.storage import write_version
+from tabwright.storage import store, write_version
 
 SQL_KEY = r"lower(regexp_replace({c}, '^\s+|\s+$', '', 'g'))"
 
@@ -474,7 +474,8 @@ def course_report_cards(spark: SparkSession, root: str) -> DataFrame:
 
     The rank (one plus students with a strictly higher mean) comes from
     range-spread positions: the rank of a tie group is the first position
-    of that group, so no window holds a whole course.
+    of that group, so no window holds a whole course. These first positions
+    are stored, so that the planner knows whether they can be broadcast.
     """
     cur = latest_marks(read_table(spark, root, "exam_marks")).filter(F.col("marks").isNotNull())
     exams = read_table(spark, root, "exams").select("exam_id", "course_id").filter(F.col("course_id").isNotNull())
@@ -485,7 +486,7 @@ def course_report_cards(spark: SparkSession, root: str) -> DataFrame:
     )
     placed = positions(per, [F.col("avg_marks").desc(), F.col("student_id").asc()], partition_by=["course_id"])
     first = placed.groupBy("course_id", "avg_marks").agg(F.min("position").alias("rank"))
-    ranked = placed.join(first, ["course_id", "avg_marks"])
+    ranked = placed.join(store(first, "report_card_ranks"), ["course_id", "avg_marks"])
     courses = read_table(spark, root, "courses").select("course_id", "course_name")
     return ranked.join(courses, "course_id", "left").select(
         "course_id",

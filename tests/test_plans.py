@@ -10,7 +10,8 @@ import pkgutil
 import pytest
 
 import tabwright.plans
-from tabwright.plans import layouts
+from tabwright.operators import ordering
+from tabwright.plans import layouts, school
 
 # Jobs whose result is a Cartesian grid by definition (every department with
 # every course, every genre with every month), both sides size-checked.
@@ -27,6 +28,13 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
+def _simple(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
 def _jobs():
     for info in pkgutil.iter_modules(tabwright.plans.__path__):
         mod = importlib.import_module(f"tabwright.plans.{info.name}")
@@ -70,3 +78,22 @@ def test_projection_is_pruned(spark, sf001):
 
     plan = _plan(rental.movie_price_to_int(spark, sf001))
     assert "ReadSchema: struct<movie_id:int,price:double>" in plan
+
+
+@contextlib.contextmanager
+def _broadcast_up_to(spark, size: str):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    with _broadcast_up_to(spark, "100KB"):
+        rows = spark.range(50_000).selectExpr("id", "id % 3 AS g")
+        assert "Exchange hashpartitioning" not in _simple(ordering.positions(rows, ["id"], partition_by=["g"]))
+
+
+def test_report_cards_meet_their_ranks_without_a_shuffle(spark, sf001):
+    with _broadcast_up_to(spark, "400KB"):
+        assert "Exchange hashpartitioning" not in _simple(school.course_report_cards(spark, sf001))
