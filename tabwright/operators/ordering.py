Seat admission: drop repeated requests in the shuffle that orders them

Symptom: exam_seat_admit wrote 185 MB and read 249 MB of shuffle for an input of 0.04 GB.
Evidence: All rows were shuffled three times: to drop repeats, to put them in order, and to join them with the row counts of each range.
Fix: Equal requests lie next to each other once the rows are in order, so repeats are dropped there; the join no longer shuffles since the row counts are stored first, which came with the previous change to positions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 410 -> 310 s, shuffle 1.83 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1604 -> 1047 s, shuffle 11.10 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 5.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 374 -> 282 s, shuffle 1.79 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.85 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -12,6 +12,9 @@ folder: partition ids and row ids are not deterministic expressions, so
 both branches that use them (the per-partition counts and the rows
 themselves) must read the same stored numbering rather than recompute
 the whole input, which would also repeat its scan and shuffle.
+
+The counts are stored too. The planner then knows their real size and
+shuffles the numbered rows again only if the counts are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -38,15 +41,22 @@ def positions(
     partition_by: Sequence[str] = (),
     name: str = "position",
     start: int = 1,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``name`` = place of each row in ``order`` within ``partition_by``.
 
     ``order`` must be a total order within each group. Groups may be few
-    and large: the work is spread by key range, not by group.
+    and large: the work is spread by key range, not by group. With
+    ``distinct``, equal rows count as one; ``order`` then names all columns
+    but the keys. Equal rows lie in the same range and come after each other
+    there, so that takes no shuffle or sort of its own.
     """
     keys = list(partition_by)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_as_col(c) for c in order]
     ranged = df.repartitionByRange(*sort_exprs)
+    if distinct:
+        copies = Window.partitionBy(*keys, *order).orderBy(order[-1])
+        ranged = ranged.withColumn("__pos_copy", F.row_number().over(copies)).filter("__pos_copy = 1").drop("__pos_copy")
     tagged = cut_lineage(
         ranged.sortWithinPartitions(*sort_exprs).withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
     )

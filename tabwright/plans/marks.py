@@ -32,7 +32,8 @@ def latest_marks(marks: DataFrame) -> DataFrame:
     aggregate, so repeated and corrected rows of a pair are reduced before
     the shuffle.
     """
-    return marks.groupBy("exam_id", "student_id").agg(F.max(F.struct("entered_at", "marks")).alias("r")).select("exam_id", "student_id", "r.marks", "r.entered_at")
+    latest = F.max(F.struct("entered_at", "marks")).alias("r")
+    return marks.groupBy("exam_id", "student_id").agg(latest).select("exam_id", "student_id", "r.marks", "r.entered_at")
 
 
 def exam_marks_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -281,9 +282,8 @@ SELECT exam_id, student_id, name, marks, rank FROM (
 
 def exam_seat_admit(spark: SparkSession, root: str, seats: int = 500) -> DataFrame:
     """Admit distinct requests per exam in arrival order until seats run out."""
-    req = _marks(spark, root).distinct()
-    order = [F.col("entered_at").asc(), F.col("student_id").asc(), F.col("marks").asc_nulls_first()]
-    placed = positions(req, order, partition_by=["exam_id"])
+    order = ["entered_at", "student_id", "marks"]
+    placed = positions(_marks(spark, root), order, partition_by=["exam_id"], distinct=True)
     return placed.select("exam_id", "student_id", "marks", "entered_at", (F.col("position") <= seats).alias("admitted"))
 
 

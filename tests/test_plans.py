@@ -11,7 +11,7 @@ import pytest
 
 import tabwright.plans
 from tabwright.operators import ordering
-from tabwright.plans import layouts, school
+from tabwright.plans import layouts, marks, school
 
 # Jobs whose result is a Cartesian grid by definition (every department with
 # every course, every genre with every month), both sides size-checked.
@@ -97,3 +97,18 @@ def test_numbered_rows_are_not_shuffled_again(spark):
 def test_report_cards_meet_their_ranks_without_a_shuffle(spark, sf001):
     with _broadcast_up_to(spark, "400KB"):
         assert "Exchange hashpartitioning" not in _simple(school.course_report_cards(spark, sf001))
+
+
+def test_seat_requests_are_shuffled_once(spark, tmp_path, monkeypatch):
+    rows = [(1, 5, 40, 1), (1, 5, None, 1), (1, 5, 40, 1), (1, 5, None, 1), (1, 4, 7, 2), (2, 5, 40, 1), (1, 3, 9, 1)]
+    entries = spark.createDataFrame(rows, "exam_id int, student_id long, marks int, hour int").selectExpr(
+        "exam_id", "student_id", "marks", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, hour) AS entered_at"
+    )
+    entries.repartition(3).write.parquet(f"{tmp_path}/exam_marks.parquet")
+    plans, keep = [], ordering.cut_lineage
+    monkeypatch.setattr(ordering, "cut_lineage", lambda df: plans.append(_simple(df)) or keep(df))
+    got = marks.exam_seat_admit(spark, str(tmp_path), seats=2).collect()
+    assert sorted((r.exam_id, r.student_id, r.marks or 0, r.admitted) for r in got) == [
+        (1, 3, 9, True), (1, 4, 7, False), (1, 5, 0, True), (1, 5, 40, False), (2, 5, 40, True)
+    ]
+    assert [(plan.count("Exchange"), plan.count("Sort ")) for plan in plans] == [(1, 1)]
